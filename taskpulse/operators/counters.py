@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
-from taskpulse.operators.tasks import closed_tasks, open_tasks
+from taskpulse.operators.tasks import COUNTED_TASKS_CTE, closed_tasks, open_tasks
 
 GROUP_KEYS = ("user_id", "project_id", "company_id")
 COUNTERS = ("nbr_open", "nbr_open_delay", "nbr_done_month", "nbr_done_lastwk")
@@ -86,3 +86,57 @@ def status_counters(counted: DataFrame, periods: ReportPeriods) -> DataFrame:
         F.count_if("c_month").alias("nbr_done_month"),
         F.count_if("c_week").alias("nbr_done_lastwk"),
     )
+
+
+# --- SQL statements of the same results, for tests ---------------------------
+
+_WITH_COUNTED = "WITH " + COUNTED_TASKS_CTE + "\n"
+_KEYS = "user_id, project_id, company_id"
+
+COUNT_OPEN_SQL = (
+    _WITH_COUNTED
+    + f"SELECT {_KEYS}, count(*) AS nbr_open FROM counted WHERE NOT is_closed GROUP BY {_KEYS}"
+)
+
+COUNT_DELAYED_SQL = (
+    _WITH_COUNTED
+    + f"SELECT {_KEYS}, count(*) AS nbr_open_delay FROM counted"
+    + " WHERE NOT is_closed AND date_deadline < DATE '{as_of}'"
+    + f" GROUP BY {_KEYS}"
+)
+
+COUNT_DONE_MONTH_SQL = (
+    _WITH_COUNTED
+    + f"SELECT {_KEYS}, count(*) AS nbr_done_month FROM counted, bounds"
+    + " WHERE is_closed AND coalesce(date_last_stage_update, today) BETWEEN month_lo AND month_hi"
+    + f" GROUP BY {_KEYS}"
+)
+
+COUNT_DONE_LAST_WEEK_SQL = (
+    _WITH_COUNTED
+    + f"SELECT {_KEYS}, count(*) AS nbr_done_lastwk FROM counted, bounds"
+    + " WHERE is_closed AND coalesce(date_last_stage_update, today) BETWEEN week_lo AND week_hi"
+    + f" GROUP BY {_KEYS}"
+)
+
+STACK_COUNTERS_SQL = (
+    f"SELECT {_KEYS}, nbr_open, 0::BIGINT AS nbr_open_delay, 0::BIGINT AS nbr_done_month,"
+    + " 0::BIGINT AS nbr_done_lastwk FROM ("
+    + COUNT_OPEN_SQL
+    + f") UNION ALL SELECT {_KEYS}, 0, nbr_open_delay, 0, 0 FROM ("
+    + COUNT_DELAYED_SQL
+    + f") UNION ALL SELECT {_KEYS}, 0, 0, nbr_done_month, 0 FROM ("
+    + COUNT_DONE_MONTH_SQL
+    + f") UNION ALL SELECT {_KEYS}, 0, 0, 0, nbr_done_lastwk FROM ("
+    + COUNT_DONE_LAST_WEEK_SQL
+    + ")"
+)
+
+MERGE_COUNTERS_SQL = (
+    f"SELECT {_KEYS}, CAST(sum(nbr_open) AS BIGINT) AS nbr_open,"
+    + " CAST(sum(nbr_open_delay) AS BIGINT) AS nbr_open_delay,"
+    + " CAST(sum(nbr_done_month) AS BIGINT) AS nbr_done_month,"
+    + " CAST(sum(nbr_done_lastwk) AS BIGINT) AS nbr_done_lastwk FROM ("
+    + STACK_COUNTERS_SQL
+    + f") GROUP BY {_KEYS}"
+)

@@ -17,6 +17,8 @@ reach.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,22 @@ class CheckpointDirMissing(RuntimeError):
 
 
 def require_checkpoint_dir(df: DataFrame) -> str:
+    """The session's checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``).
+    A session in local mode runs every task on this machine, so when nothing
+    is configured there a fresh folder under the system temp folder is used;
+    on a cluster a missing setting is an error.
+    """
     sc = df.sparkSession.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         conf = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if conf:
             sc.setCheckpointDir(conf)
-            path = sc.getCheckpointDir()
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="taskpulse-checkpoint-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise CheckpointDirMissing(
             "dense row ids need spark.checkpoint.dir set to a folder all executors share"

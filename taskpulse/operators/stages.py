@@ -114,3 +114,34 @@ def stage_rank(tables: TaskTables) -> DataFrame:
     return stage_project_links(tables).select(
         "project_id", "type_id", "sequence", F.row_number().over(w).cast("bigint").alias("rn")
     )
+
+
+# --- SQL statements of the same results, for tests ---------------------------
+
+STAGE_PROJECT_LINKS_SQL = """
+SELECT r.project_id, r.type_id, s.sequence
+FROM project_task_type_rel r
+JOIN project_project p ON p.id = r.project_id
+JOIN project_task_type s ON s.id = r.type_id"""
+
+CLOSING_STAGE_LINKS_SQL = """
+SELECT r.type_id, r.project_id, s.sequence
+FROM project_task_type_rel r
+JOIN project_project p ON p.id = r.project_id
+JOIN project_task_type s ON s.id = r.type_id
+WHERE r.type_id IN (7, 8) OR s.sequence >= 100"""
+
+CLOSED_STAGES_SQL = "SELECT DISTINCT type_id AS stage_id FROM (" + CLOSING_STAGE_LINKS_SQL + ")"
+
+STAGE_CLOSURE_FLAGS_SQL = (
+    "SELECT id AS stage_id, name, sequence, id IN ("
+    + CLOSED_STAGES_SQL
+    + ") AS is_closed FROM project_task_type"
+)
+
+STAGE_RANK_SQL = (
+    "SELECT project_id, type_id, sequence, CAST(row_number() OVER (PARTITION BY project_id"
+    " ORDER BY sequence DESC NULLS FIRST, type_id) AS BIGINT) AS rn FROM ("
+    + STAGE_PROJECT_LINKS_SQL
+    + ")"
+)

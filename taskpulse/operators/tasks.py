@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.functions.periods import ReportPeriods
+from taskpulse.functions.periods import ReportPeriods, last_week_bounds, month_bounds
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, closure_lookup, stage_table
 from taskpulse.sources.tables import TaskTables
 
@@ -71,6 +71,20 @@ def fill_defaults(tasks: DataFrame, periods: ReportPeriods) -> DataFrame:
     )
 
 
+def deadline_month_bounds(tasks: DataFrame) -> DataFrame:
+    """Each distinct deadline with the bounds of its month as the counters compare them."""
+    days = tasks.select(F.col("date_deadline").alias("d")).where(F.col("d").isNotNull()).distinct()
+    lo, hi = month_bounds(F.col("d"))
+    return days.select("d", lo.alias("lo"), hi.alias("hi"))
+
+
+def deadline_last_week_bounds(tasks: DataFrame) -> DataFrame:
+    """Each distinct deadline with the Monday and Sunday of the week before its week."""
+    days = tasks.select(F.col("date_deadline").alias("d")).where(F.col("d").isNotNull()).distinct()
+    lo, hi = last_week_bounds(F.col("d"))
+    return days.select("d", lo.alias("lo"), hi.alias("hi"))
+
+
 def owner_logins(tables: TaskTables) -> DataFrame:
     """Active tasks with their owner's login; unassigned and unknown owners kept."""
     users = tables.users.select(F.col("id").alias("user_id"), "login")
@@ -119,3 +133,115 @@ def stale_open_tasks(counted: DataFrame, periods: ReportPeriods, days: int) -> D
     return open_tasks(counted).where(periods.finish_time() < cutoff).select(
         "id", "user_id", "project_id", "stage_id", "date_last_stage_update"
     )
+
+
+# --- SQL statements of the same results, for tests ---------------------------
+
+# Counted tasks (active, known stage) and the global closed-stage set.
+COUNTED_TASKS_CTE = """
+closed AS (
+    SELECT DISTINCT r.type_id AS stage_id
+    FROM project_task_type_rel r
+    JOIN project_project p ON p.id = r.project_id
+    JOIN project_task_type s ON s.id = r.type_id
+    WHERE r.type_id IN (7, 8) OR s.sequence >= 100
+),
+counted AS (
+    SELECT t.*, t.stage_id IN (SELECT stage_id FROM closed) AS is_closed
+    FROM project_task t
+    JOIN project_task_type s ON s.id = t.stage_id
+    WHERE t.active
+),
+bounds AS (
+    SELECT CAST(date_trunc('month', DATE '{as_of}') AS TIMESTAMP) AS month_lo,
+           CAST(last_day(DATE '{as_of}') AS TIMESTAMP) AS month_hi,
+           CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - 7 AS TIMESTAMP) AS week_lo,
+           CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - 1 AS TIMESTAMP) AS week_hi,
+           CAST(DATE '{as_of}' AS TIMESTAMP) AS today
+)"""
+
+_WITH_COUNTED = "WITH " + COUNTED_TASKS_CTE + "\n"
+
+ACTIVE_TASKS_SQL = """
+SELECT id, user_id, project_id, company_id, stage_id FROM project_task WHERE active"""
+
+STAGED_TASKS_SQL = """
+SELECT t.id, t.stage_id, s.name AS stage_name, s.sequence
+FROM project_task t JOIN project_task_type s ON s.id = t.stage_id"""
+
+OPEN_TASKS_SQL = (
+    _WITH_COUNTED
+    + "SELECT id, user_id, project_id, company_id, stage_id, date_deadline FROM counted"
+    + " WHERE NOT is_closed"
+)
+
+CLOSED_TASKS_SQL = (
+    _WITH_COUNTED
+    + "SELECT id, user_id, project_id, company_id, stage_id, date_last_stage_update FROM counted"
+    + " WHERE is_closed"
+)
+
+PAST_DEADLINE_SQL = """
+SELECT id, date_deadline FROM project_task WHERE date_deadline < DATE '{as_of}'"""
+
+CHANGED_THIS_MONTH_SQL = """
+SELECT id, coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP)) AS finish_time
+FROM project_task
+WHERE coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP))
+      BETWEEN CAST(date_trunc('month', DATE '{as_of}') AS TIMESTAMP)
+          AND CAST(last_day(DATE '{as_of}') AS TIMESTAMP)"""
+
+CHANGED_LAST_WEEK_SQL = """
+SELECT id, coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP)) AS finish_time
+FROM project_task
+WHERE coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP))
+      BETWEEN CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - 7 AS TIMESTAMP)
+          AND CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - 1 AS TIMESTAMP)"""
+
+FILL_DEFAULTS_SQL = """
+SELECT id, coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP)) AS finish_time,
+       coalesce(date_deadline, DATE '{as_of}') AS deadline_or_today
+FROM project_task"""
+
+MONTH_BOUNDS_SQL = """
+SELECT DISTINCT date_deadline AS d,
+       CAST(date_trunc('month', date_deadline) AS TIMESTAMP) AS lo,
+       CAST(last_day(date_deadline) AS TIMESTAMP) AS hi
+FROM project_task WHERE date_deadline IS NOT NULL"""
+
+LAST_WEEK_BOUNDS_SQL = """
+SELECT DISTINCT date_deadline AS d,
+       CAST(CAST(date_trunc('week', date_deadline) AS DATE) - 7 AS TIMESTAMP) AS lo,
+       CAST(CAST(date_trunc('week', date_deadline) AS DATE) - 1 AS TIMESTAMP) AS hi
+FROM project_task WHERE date_deadline IS NOT NULL"""
+
+OWNER_LOGINS_SQL = """
+SELECT t.id, t.user_id, u.login
+FROM project_task t LEFT JOIN res_users u ON u.id = t.user_id WHERE t.active"""
+
+DELAYED_TASK_LIST_SQL = (
+    _WITH_COUNTED
+    + """SELECT id, user_id, project_id, company_id, stage_id, date_deadline,
+       CAST(DATE '{as_of}' - date_deadline AS BIGINT) AS days_overdue
+FROM counted WHERE NOT is_closed AND date_deadline < DATE '{as_of}'"""
+)
+
+FINISHED_TASK_LIST_SQL = (
+    _WITH_COUNTED
+    + """SELECT * FROM (
+    SELECT id, user_id, project_id, company_id, stage_id,
+           coalesce(date_last_stage_update, today) AS finish_time,
+           coalesce(date_last_stage_update, today) BETWEEN month_lo AND month_hi AS in_month,
+           coalesce(date_last_stage_update, today) BETWEEN week_lo AND week_hi AS in_last_week
+    FROM counted, bounds WHERE is_closed
+) WHERE in_month OR in_last_week"""
+)
+
+STALE_OPEN_TASKS_SQL = (
+    _WITH_COUNTED
+    + """SELECT id, user_id, project_id, stage_id, date_last_stage_update
+FROM counted
+WHERE NOT is_closed
+  AND coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP))
+      < CAST(DATE '{as_of}' - {days} AS TIMESTAMP)"""
+)

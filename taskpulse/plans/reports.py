@@ -25,7 +25,7 @@ from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS, status_counters
 from taskpulse.operators.numbering import with_dense_ids, with_window_ids
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
-from taskpulse.operators.tasks import active_tasks, counted_tasks
+from taskpulse.operators.tasks import COUNTED_TASKS_CTE, active_tasks, counted_tasks
 from taskpulse.sources.tables import TaskTables
 
 LINE_COLUMNS = ("id", "user_id", "project_id", *COUNTERS, "company_id")
@@ -204,29 +204,6 @@ def export_rows(
 
 # --- SQL statements of the same results, for tests ---------------------------
 
-# Counted tasks (active, known stage) and the global closed-stage set.
-COUNTED_TASKS_CTE = """
-closed AS (
-    SELECT DISTINCT r.type_id AS stage_id
-    FROM project_task_type_rel r
-    JOIN project_project p ON p.id = r.project_id
-    JOIN project_task_type s ON s.id = r.type_id
-    WHERE r.type_id IN (7, 8) OR s.sequence >= 100
-),
-counted AS (
-    SELECT t.*, t.stage_id IN (SELECT stage_id FROM closed) AS is_closed
-    FROM project_task t
-    JOIN project_task_type s ON s.id = t.stage_id
-    WHERE t.active
-),
-bounds AS (
-    SELECT CAST(date_trunc('month', DATE '{as_of}') AS TIMESTAMP) AS month_lo,
-           CAST(last_day(DATE '{as_of}') AS TIMESTAMP) AS month_hi,
-           CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - 7 AS TIMESTAMP) AS week_lo,
-           CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - 1 AS TIMESTAMP) AS week_hi,
-           CAST(DATE '{as_of}' AS TIMESTAMP) AS today
-)"""
-
 # Status lines without id: each counter counted on its own, then combined.
 STATUS_COUNTERS_CTE = (
     COUNTED_TASKS_CTE
@@ -350,3 +327,37 @@ SELECT l.user_id, l.project_id, l.company_id, pp.analytic_account_id, aa.name AS
 FROM lines l JOIN project_project pp ON pp.id = l.project_id
 JOIN account_analytic_account aa ON aa.id = pp.analytic_account_id"""
 )
+
+STATUS_LINES_CALENDAR_SQL = (
+    "WITH "
+    + COUNTED_TASKS_CTE
+    + """,
+whole_days AS (
+    SELECT month_lo, CAST(CAST(date_trunc('month', DATE '{as_of}') AS DATE)
+                          + INTERVAL 1 MONTH AS TIMESTAMP) AS month_end,
+           week_lo, CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) AS TIMESTAMP) AS week_end,
+           today
+    FROM bounds
+),
+lines AS (
+    SELECT user_id, project_id, company_id,
+           count(*) FILTER (WHERE NOT is_closed) AS nbr_open,
+           count(*) FILTER (WHERE NOT is_closed AND date_deadline < DATE '{as_of}') AS nbr_open_delay,
+           count(*) FILTER (WHERE is_closed AND coalesce(date_last_stage_update, today) >= month_lo
+                            AND coalesce(date_last_stage_update, today) < month_end) AS nbr_done_month,
+           count(*) FILTER (WHERE is_closed AND coalesce(date_last_stage_update, today) >= week_lo
+                            AND coalesce(date_last_stage_update, today) < week_end) AS nbr_done_lastwk
+    FROM counted, whole_days
+    GROUP BY user_id, project_id, company_id
+    HAVING nbr_open + nbr_done_month + nbr_done_lastwk > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY user_id NULLS LAST, project_id NULLS LAST,
+                               company_id NULLS LAST) AS BIGINT) AS id,
+       user_id, project_id, nbr_open, nbr_open_delay, nbr_done_month, nbr_done_lastwk, company_id
+FROM lines"""
+)
+
+DISTINCT_OWNER_STAGES_SQL = """
+SELECT p.user_id, p.stage_id, u.login
+FROM (SELECT DISTINCT user_id, stage_id FROM project_task WHERE active) p
+LEFT JOIN res_users u ON u.id = p.user_id"""
