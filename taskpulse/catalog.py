@@ -18,11 +18,18 @@ from taskpulse.functions.periods import CALENDAR, ReportPeriods
 from taskpulse.operators import stages as S
 from taskpulse.operators import tasks as T
 from taskpulse.operators import counters as C
-from taskpulse.operators.numbering import with_dense_ids
+from taskpulse.operators import feed as FD
+from taskpulse.operators import quality as QA
+from taskpulse.operators.numbering import with_dense_ids, work_dir
 from taskpulse.plans import reports as R
 from taskpulse.plans import search as Q
 from taskpulse.plans import totals as A
-from taskpulse.sources.tables import read_task_tables
+from taskpulse.plans.export import export_json_pages as _export_json_pages
+from taskpulse.plans.history import point_in_time_status_lines as _point_in_time
+from taskpulse.plans.snapshot import status_report_snapshot as _snapshot
+from taskpulse.plans.views import published_lines
+from taskpulse.sources.tables import read_task_tables, table_path
+from taskpulse.streaming import feed as ST
 from taskpulse.sources.tables import scan_sources as _scan_sources
 
 # The catalogue's standard parameters.
@@ -344,3 +351,88 @@ def lines_change_between_dates(spark: SparkSession, location: str) -> DataFrame:
 
 def status_lines_over_dates(spark: SparkSession, location: str) -> DataFrame:
     return A.status_lines_over_dates(read_task_tables(spark, location), RANGE_START, RANGE_END)
+
+
+# --- change feed -----------------------------------------------------------
+
+
+def task_log_dedup(spark: SparkSession, location: str) -> DataFrame:
+    return FD.task_log_dedup(read_task_tables(spark, location).task_log)
+
+
+def task_latest_change(spark: SparkSession, location: str) -> DataFrame:
+    return FD.task_latest_change(read_task_tables(spark, location).task_log)
+
+
+def task_snapshot_upsert(spark: SparkSession, location: str) -> DataFrame:
+    tables = read_task_tables(spark, location)
+    return FD.task_snapshot_upsert(tables.task_rows, tables.task_log)
+
+
+def task_deletions(spark: SparkSession, location: str) -> DataFrame:
+    tables = read_task_tables(spark, location)
+    return FD.task_deletions(tables.task_rows, tables.task_log)
+
+
+def point_in_time_status_lines(spark: SparkSession, location: str) -> DataFrame:
+    return _point_in_time(read_task_tables(spark, location), REPORT_DATE)
+
+
+def feed_lateness_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return FD.feed_lateness_by_day(read_task_tables(spark, location).task_log, LATE_AFTER)
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def validate_task_tables(spark: SparkSession, location: str) -> DataFrame:
+    return QA.validate_task_tables(read_task_tables(spark, location))
+
+
+def quarantine_dangling_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Flag dangling tasks, store them as the quarantine table and read it back."""
+    path = work_dir(spark, "quarantine")
+    QA.write_quarantine(QA.quarantine_dangling_tasks(read_task_tables(spark, location)), path)
+    return spark.read.parquet(path)
+
+
+# --- publishing ------------------------------------------------------------
+
+
+def export_json_pages(spark: SparkSession, location: str) -> DataFrame:
+    return _export_json_pages(R.export_rows(read_task_tables(spark, location), _periods()), PAGE_SIZE)
+
+
+def publish_views(spark: SparkSession, location: str) -> DataFrame:
+    return published_lines(read_task_tables(spark, location), _periods())
+
+
+def status_report_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    return _snapshot(read_task_tables(spark, location), _periods(), work_dir(spark, "snapshot"))
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def _feed(location: str) -> str:
+    return table_path(location, "project_task_log")
+
+
+def status_lines_stream(spark: SparkSession, location: str) -> DataFrame:
+    tables = read_task_tables(spark, location)
+    return ST.status_lines_stream(tables, _feed(location), work_dir(spark, "lines-stream"), _periods())
+
+
+def status_overview_stream(spark: SparkSession, location: str) -> DataFrame:
+    tables = read_task_tables(spark, location)
+    return ST.status_overview_stream(tables, _feed(location), work_dir(spark, "overview-stream"))
+
+
+def stage_changes_per_day(spark: SparkSession, location: str) -> DataFrame:
+    return ST.stage_changes_per_day(spark, _feed(location), work_dir(spark, "stage-moves"))
+
+
+def status_lines_merge(spark: SparkSession, location: str) -> DataFrame:
+    tables = read_task_tables(spark, location)
+    state = work_dir(spark, "lines-merge")
+    return ST.status_lines_merge(tables, _feed(location), state, f"{state}/lines", _periods())

@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id() puts the partition index above bit 33.
@@ -30,7 +32,7 @@ class CheckpointDirMissing(RuntimeError):
     """Numbering needs a shared checkpoint folder and none is configured."""
 
 
-def require_checkpoint_dir(df: DataFrame) -> str:
+def require_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``).
@@ -38,10 +40,10 @@ def require_checkpoint_dir(df: DataFrame) -> str:
     is configured there a fresh folder under the system temp folder is used;
     on a cluster a missing setting is an error.
     """
-    sc = df.sparkSession.sparkContext
+    sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
-        conf = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
             sc.setCheckpointDir(conf)
         elif sc.master.startswith("local"):
@@ -54,6 +56,12 @@ def require_checkpoint_dir(df: DataFrame) -> str:
     return path
 
 
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder path for one run's output, inside the shared checkpoint folder."""
+    base = require_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/taskpulse-{purpose}-{uuid.uuid4().hex}"
+
+
 def with_dense_ids(
     df: DataFrame,
     order: list[Column],
@@ -65,8 +73,8 @@ def with_dense_ids(
     ``order`` holds sort expressions such as ``F.asc_nulls_last("user_id")``.
     The id column comes first, followed by the columns of ``df``.
     """
-    require_checkpoint_dir(df)
     spark = df.sparkSession
+    require_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     saved = laid_out.checkpoint(eager=True)

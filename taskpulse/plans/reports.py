@@ -361,3 +361,7 @@ DISTINCT_OWNER_STAGES_SQL = """
 SELECT p.user_id, p.stage_id, u.login
 FROM (SELECT DISTINCT user_id, stage_id FROM project_task WHERE active) p
 LEFT JOIN res_users u ON u.id = p.user_id"""
+
+STATUS_REPORT_SNAPSHOT_SQL = (
+    "SELECT DATE '{as_of}' AS report_date, * FROM (" + STATUS_LINES_SQL + ")"
+)
