@@ -244,3 +244,10 @@ def scan_sources(tables: TaskTables) -> DataFrame:
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# --- SQL statement of the same result, for tests -----------------------------
+
+SCAN_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS row_count FROM {name}" for name in REPORT_TABLES
+)

@@ -15,9 +15,11 @@ import pytest
 from taskpulse import catalog
 from taskpulse.operators import counters, feed, quality, stages, tasks
 from taskpulse.plans import history, reports, search, totals
+from taskpulse.sources.tables import SCAN_SOURCES_SQL
 from tests.conftest import assert_same, duck
 
 CASES = {
+    "scan_sources": SCAN_SOURCES_SQL,
     "stage_project_links": stages.STAGE_PROJECT_LINKS_SQL,
     "closing_stage_links": stages.CLOSING_STAGE_LINKS_SQL,
     "closed_stages": stages.CLOSED_STAGES_SQL,
