@@ -220,7 +220,10 @@ class TaskTables:
                 return conform(tasks, table, cols)
             return parent.table(table, cols)
 
-        return TaskTables(load)
+        child = TaskTables(load)
+        # Facts about the other tables (such as size checks) still hold.
+        child.memo = self.memo
+        return child
 
 
 def read_task_tables(spark: SparkSession, location: str) -> TaskTables:

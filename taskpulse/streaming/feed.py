@@ -1,20 +1,26 @@
 """Keeping reports current while the task change feed arrives as a stream.
 
-The feed is read with Structured Streaming. Every micro-batch goes through
-``foreachBatch`` and is handled idempotently, so the stream's own checkpoint
-gives exactly-once results across stops and restarts:
-
-1. The batch's changes are reduced to one winning version per task (the
-   merge rule of :mod:`taskpulse.operators.feed`, a maximum, so repeated
-   deliveries and replays cannot change anything) and written to
-   ``<state>/applied/batch_id=<n>``, replacing that batch's folder if the
-   batch is replayed after a failure.
-2. The current task table is the stored task snapshot merged with every
-   applied batch up to ``n``; the report is computed from it and written to
-   ``<state>/<report>/batch_id=<n>``, again replacing on replay.
-
-The current report is the one of the highest batch id. Late changes need no
-special care: the merge orders versions by commit time, not arrival.
+The feed is read with Structured Streaming and every micro-batch goes through
+``foreachBatch``. Reports are kept as *tallies*, counts per key (the status
+counters per owner, project and company; active tasks per stage and owner),
+and each micro-batch only adds what its changes move:
+
+1. The batch's changes are reduced to one version per task (the merge rule
+   of :mod:`taskpulse.operators.feed` is a maximum, so repeated deliveries
+   cannot change anything) and stored as ``<state>/applied/batch_id=<n>``.
+2. The touched tasks' earlier versions are read from the task snapshot and
+   the earlier applied batches through a broadcast semi-join on the touched
+   ids (size-checked; the big task table is scanned but never shuffled).
+3. The tally of the touched tasks after the batch minus their tally before
+   it is added to the previous tally version, and the result is stored as
+   ``<state>/<report>/batch_id=<n>``.
+
+Every write of batch ``n`` is a pure function of the stored inputs and of the
+versions before ``n``, and replaces that batch's own folder. A batch that is
+replayed after a failure (Spark re-runs a batch whose commit it has not
+recorded) therefore rewrites the same files, so results are exactly-once
+across stops and restarts. Late changes need no special care: versions are
+ordered by commit time, not arrival.
 
 ``stage_changes_per_day`` instead is a streaming aggregation by event day:
 copies of a change are dropped with ``dropDuplicatesWithinWatermark`` on the
@@ -25,21 +31,24 @@ the per-day counts live in Spark's checkpointed state store.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
-from taskpulse.operators.counters import COUNTERS, GROUP_KEYS
+from taskpulse.operators.counters import COUNTERS, GROUP_KEYS, status_counters
 from taskpulse.operators.feed import (
     TASK_COLUMNS,
     change_versions,
     row_versions,
     winning_versions,
 )
+from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_count_at_most
 from taskpulse.operators.numbering import with_dense_ids
-from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule
-from taskpulse.plans.reports import line_order, overview_order, stage_owners, status_lines
+from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
+from taskpulse.operators.tasks import active_tasks, counted_tasks
+from taskpulse.plans.reports import line_order, overview_order, with_logins
 from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in DECLARED_COLUMNS["project_task_log"].items())
@@ -77,12 +86,75 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The stored version with the highest batch id below ``batch_id``, if any."""
+    if not _path_exists(spark, path):
+        return None
+    stored = spark.read.parquet(path)
+    last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return stored.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     last = stored.agg(F.max("batch_id")).first()[0]
     return stored.where(F.col("batch_id") == last).drop("batch_id")
 
 
+@dataclass(frozen=True)
+class Tally:
+    """A report kept as counts per key.
+
+    ``count`` counts the live tasks of the given tables (keys plus count
+    columns); a key whose summed counts are all zero is dropped.
+    """
+
+    keys: tuple[str, ...]
+    counts: tuple[str, ...]
+    count: Callable[[TaskTables], DataFrame]
+
+    def signed(self, df: DataFrame, sign: int) -> DataFrame:
+        return df.select(*self.keys, *[(F.col(c) * sign).alias(c) for c in self.counts])
+
+    def add(self, *parts: DataFrame) -> DataFrame:
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part)
+        summed = stacked.groupBy(*self.keys).agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in self.counts]
+        )
+        nonzero: Column = F.lit(False)
+        for c in self.counts:
+            nonzero = nonzero | (F.col(c) != 0)
+        return summed.where(nonzero)
+
+
+def lines_tally(periods: ReportPeriods, rule: ClosingRule = DEFAULT_RULE) -> Tally:
+    """The status counters per owner, project and company."""
+    return Tally(
+        GROUP_KEYS, COUNTERS, lambda t: status_counters(counted_tasks(t, rule), periods)
+    )
+
+
+def owner_stage_tally() -> Tally:
+    """Active tasks per (stage, owner); the overview is the keys with a known stage."""
+    return Tally(
+        ("stage_id", "user_id"),
+        ("tasks",),
+        lambda t: active_tasks(t.tasks).groupBy("stage_id", "user_id").agg(
+            F.count(F.lit(1)).alias("tasks")
+        ),
+    )
+
+
 class FeedState:
     """The applied change batches under ``state_dir`` on top of a task snapshot."""
 
@@ -91,8 +163,12 @@ class FeedState:
         self.state_dir = state_dir.rstrip("/")
         self.applied_path = f"{self.state_dir}/applied"
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the batch's winning version per task (replaces a replayed batch)."""
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables.tasks.sparkSession
+
+    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's winning version per task and return it as stored."""
         versions = change_versions(changes)
         per_task = versions.groupBy("id").agg(
             F.max_by(F.struct(*[c for c in versions.columns if c != "id"]), "key").alias("v"),
@@ -101,39 +177,74 @@ class FeedState:
         collapsed = per_task.select("id", "v.*", "_first").drop("first_change")
         collapsed = collapsed.withColumnRenamed("_first", "first_change")
         _overwrite_batch(collapsed.select(*versions.columns), self.applied_path, batch_id)
+        applied = self.spark.read.parquet(self.applied_path)
+        return applied.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def versions_before(self, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The versions of the tasks in ``ids`` from the snapshot and earlier batches."""
+        rows = row_versions(self.tables.task_rows.join(ids, "id", "left_semi"))
+        applied = self.spark.read.parquet(self.applied_path)
+        earlier = applied.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return rows.unionByName(earlier.join(ids, "id", "left_semi"))
 
     def tasks(self, upto_batch: int) -> DataFrame:
-        """The task table with every applied batch up to ``upto_batch`` merged in."""
-        spark = self.tables.tasks.sparkSession
-        rows = row_versions(self.tables.task_rows)
-        applied = spark.read.parquet(self.applied_path).where(F.col("batch_id") <= upto_batch)
-        versions = rows.unionByName(applied.drop("batch_id"))
-        won = winning_versions(versions)
-        return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
+        """The whole task table with every applied batch up to ``upto_batch`` merged in."""
+        applied = self.spark.read.parquet(self.applied_path)
+        versions = row_versions(self.tables.task_rows).unionByName(
+            applied.where(F.col("batch_id") <= upto_batch).drop("batch_id")
+        )
+        return live_tasks(versions)
+
+
+def live_tasks(versions: DataFrame) -> DataFrame:
+    """Tasks whose winning version is not an unlink, as task rows."""
+    won = winning_versions(versions)
+    return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
 
 
 def run_feed_stream(
     tables: TaskTables,
     feed_path: str,
     state_dir: str,
-    reports: dict[str, Callable[[TaskTables], DataFrame]],
+    tallies: dict[str, Tally],
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    on_batch: Callable[[dict[str, DataFrame], int], None] | None = None,
 ):
-    """Apply the feed under ``feed_path`` and keep each report current.
+    """Apply the feed under ``feed_path`` and keep each tally current.
 
-    ``reports`` maps an output name to a function of the merged tables. With
-    ``available_now`` the call processes what is there and returns once done;
-    otherwise it returns the running query.
+    ``tallies`` maps an output name to the tally kept under
+    ``<state_dir>/<name>``; ``on_batch`` receives each batch's new tallies.
+    With ``available_now`` the call processes what is there and returns when
+    done; otherwise it returns the running query.
     """
     spark = tables.tasks.sparkSession
     state = FeedState(tables, state_dir)
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
-        state.apply(changes, batch_id)
-        current = tables.with_tasks(state.tasks(batch_id))
-        for name, build in reports.items():
-            _overwrite_batch(build(current), f"{state.state_dir}/{name}", batch_id)
+        batch = state.apply(changes, batch_id)
+        ids = batch.select("id")
+        ids = broadcast_if(ids, row_count_at_most(ids, BROADCAST_ROW_LIMIT))
+        before = state.versions_before(ids, batch_id)
+        old = tables.with_tasks(live_tasks(before))
+        new = tables.with_tasks(live_tasks(before.unionByName(batch)))
+        current = {}
+        for name, tally in tallies.items():
+            path = f"{state.state_dir}/{name}"
+            previous = _version_before(spark, path, batch_id)
+            if previous is None:
+                previous = tally.count(tables)
+            moved = tally.add(
+                previous.select(*tally.keys, *tally.counts),
+                tally.signed(tally.count(new), 1),
+                tally.signed(tally.count(old), -1),
+            )
+            # Saved first: the new version is written into the table it reads.
+            moved = moved.checkpoint(eager=True)
+            _overwrite_batch(moved, path, batch_id)
+            current[name] = moved
+        if on_batch is not None:
+            on_batch(current, batch_id)
 
     writer = (
         read_feed_stream(spark, feed_path, max_files_per_trigger)
@@ -148,7 +259,7 @@ def run_feed_stream(
 
 
 def current_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """The report of the latest processed batch."""
+    """The tally of the latest processed batch."""
     return _latest_batch(spark, f"{state_dir.rstrip('/')}/{name}")
 
 
@@ -162,11 +273,7 @@ def status_lines_stream(
 ) -> DataFrame:
     """Run the feed stream keeping status lines current; return the current lines."""
     run_feed_stream(
-        tables,
-        feed_path,
-        state_dir,
-        {"status_lines": lambda t: status_lines(t, periods, rule, with_id=False)},
-        **stream_options,
+        tables, feed_path, state_dir, {"status_lines": lines_tally(periods, rule)}, **stream_options
     )
     current = current_report(tables.tasks.sparkSession, state_dir, "status_lines")
     return with_dense_ids(current, line_order()).select(
@@ -174,14 +281,25 @@ def status_lines_stream(
     )
 
 
+def overview_from_tally(tally: DataFrame, tables: TaskTables) -> DataFrame:
+    """Overview rows from active-task counts per (stage, owner): known stages only."""
+    pairs = tally.where(F.col("tasks") > 0).select("stage_id", "user_id")
+    staged = pairs.join(stage_table(tables), "stage_id")
+    return with_logins(staged, tables).select(
+        "stage_id", F.col("stage_name").alias("name"), "sequence", "user_id", "login"
+    )
+
+
 def status_overview_stream(
     tables: TaskTables, feed_path: str, state_dir: str, **stream_options
 ) -> DataFrame:
     """Run the feed stream keeping the overview current; return the current overview."""
-
-    run_feed_stream(tables, feed_path, state_dir, {"status_overview": stage_owners}, **stream_options)
-    current = current_report(tables.tasks.sparkSession, state_dir, "status_overview")
-    return with_dense_ids(current, overview_order()).select(
+    run_feed_stream(
+        tables, feed_path, state_dir, {"owner_stage_tasks": owner_stage_tally()}, **stream_options
+    )
+    tally = current_report(tables.tasks.sparkSession, state_dir, "owner_stage_tasks")
+    rows = overview_from_tally(tally, tables)
+    return with_dense_ids(rows, overview_order()).select(
         "id", "stage_id", "name", "user_id", "login"
     )
 
@@ -320,20 +438,16 @@ def status_lines_merge(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep a stored lines table current: each micro-batch upserts changed groups."""
-    spark = tables.tasks.sparkSession
-    state = FeedState(tables, state_dir)
 
-    def each_batch(changes: DataFrame, batch_id: int) -> None:
-        state.apply(changes, batch_id)
-        current = tables.with_tasks(state.tasks(batch_id))
-        merge_lines(stored_path, status_lines(current, periods, rule, with_id=False))
+    def upsert(current: dict[str, DataFrame], batch_id: int) -> None:
+        merge_lines(stored_path, current["status_lines"])
 
-    query = (
-        read_feed_stream(spark, feed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{state.state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    run_feed_stream(
+        tables,
+        feed_path,
+        state_dir,
+        {"status_lines": lines_tally(periods, rule)},
+        max_files_per_trigger=max_files_per_trigger,
+        on_batch=upsert,
     )
-    query.awaitTermination()
-    return read_stored_lines(spark, stored_path)
+    return read_stored_lines(tables.tasks.sparkSession, stored_path)
