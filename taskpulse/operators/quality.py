@@ -1,10 +1,11 @@
 """Reference checks between the task tables, and setting aside dangling tasks.
 
-Source columns are first reduced to their distinct values with row counts (a
-two-phase aggregation that collapses a heavy value such as the shared support
-login), and only those values meet the target table in an anti join. Where a
-target is small, adaptive execution turns that join into a broadcast once the
-aggregated side's real size is known.
+Each source table is scanned once for all of its references: every row is
+turned into (reference, value) pairs, which a two-phase aggregation reduces
+to distinct values with row counts (collapsing a heavy value such as the
+shared support login on the map side). Only those distinct values meet the
+target ids, tagged by reference, in one join; where the distinct values are
+few, adaptive execution turns it into a broadcast once their size is known.
 """
 
 from __future__ import annotations
@@ -37,64 +38,100 @@ TASK_REFERENCES = (
 )
 
 
-def _target_ids(tables: TaskTables, target: str) -> DataFrame:
-    return tables.table(target, ["id"]).select(F.col("id").alias("_ref"))
+def _ref_name(table: str, column: str) -> str:
+    return f"{table}.{column}"
 
 
-def dangling_values(tables: TaskTables, table: str, column: str, target: str) -> DataFrame:
-    """Distinct non-NULL values of ``table.column`` with no ``target`` row, with row counts."""
-    values = (
-        tables.table(table, [column])
-        .where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("_ref"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    return values.join(_target_ids(tables, target), "_ref", "left_anti")
+def _pairs(tables: TaskTables, table: str, columns: list[str], keep: list[str] | None = None):
+    """One row per (row, reference) of ``table``: ref name and value (plus ``keep``)."""
+    keep = keep or []
+    src = tables.table(table, [*keep, *columns])
+    pair = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(_ref_name(table, c)).alias("ref"), F.col(c).cast("bigint").alias("value")
+                )
+                for c in columns
+            ]
+        )
+    ).alias("p")
+    return src.select(*keep, pair).select(*keep, "p.ref", "p.value")
 
 
-def validate_task_tables(tables: TaskTables) -> DataFrame:
-    """Per reference: rows with NULL, rows whose value has no target, and such values."""
-    parts = []
-    for table, column, target in REFERENCES:
-        values = tables.table(table, [column]).groupBy(F.col(column).alias("_ref")).agg(
-            F.count(F.lit(1)).alias("_rows")
-        )
-        found = _target_ids(tables, target).withColumn("_found", F.lit(True))
-        marked = values.join(found, "_ref", "left")
-        dangling = F.col("_ref").isNotNull() & F.col("_found").isNull()
-        parts.append(
-            marked.groupBy().agg(
-                F.lit(f"{table}.{column}").alias("ref"),
-                F.lit(f"{target}.id").alias("target"),
-                F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_rows"))), F.lit(0))
-                .cast("bigint")
-                .alias("null_rows"),
-                F.coalesce(F.sum(F.when(dangling, F.col("_rows"))), F.lit(0))
-                .cast("bigint")
-                .alias("dangling_rows"),
-                F.count_if(dangling).alias("dangling_values"),
-            )
+def _target_ids(tables: TaskTables, refs: list[tuple[str, str, str]]) -> DataFrame:
+    """The ids each reference may point to, tagged with the reference name."""
+    parts = [
+        tables.table(target, ["id"]).select(
+            F.lit(_ref_name(table, column)).alias("ref"), F.col("id").alias("value")
         )
+        for table, column, target in refs
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _value_counts(tables: TaskTables, refs) -> DataFrame:
+    """(ref, value, rows): distinct values of every reference, one scan per table."""
+    by_table: dict[str, list[str]] = {}
+    for table, column, _ in refs:
+        by_table.setdefault(table, []).append(column)
+    parts = [
+        _pairs(tables, table, columns).groupBy("ref", "value").agg(F.count(F.lit(1)).alias("rows"))
+        for table, columns in by_table.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dangling_pairs(tables: TaskTables, refs) -> DataFrame:
+    """(ref, value, rows) for non-NULL values that match no target id."""
+    counts = _value_counts(tables, refs).where(F.col("value").isNotNull())
+    return counts.join(_target_ids(tables, refs), ["ref", "value"], "left_anti")
+
+
+def validate_task_tables(tables: TaskTables) -> DataFrame:
+    """Per reference: rows with NULL, rows whose value has no target, and such values."""
+    counts = _value_counts(tables, REFERENCES)
+    found = _target_ids(tables, REFERENCES).withColumn("_found", F.lit(True))
+    marked = counts.join(found, ["ref", "value"], "left")
+    dangling = F.col("value").isNotNull() & F.col("_found").isNull()
+    per_ref = marked.groupBy("ref").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("null_rows"),
+        F.coalesce(F.sum(F.when(dangling, F.col("rows"))), F.lit(0)).cast("bigint").alias("dangling_rows"),
+        F.count_if(dangling).alias("dangling_values"),
+    )
+    # One row per reference even when its table is empty.
+    names = per_ref.sparkSession.createDataFrame(
+        [(_ref_name(t, c), f"{target}.id") for t, c, target in REFERENCES], "ref string, target string"
+    )
+    return names.join(per_ref, "ref", "left").select(
+        "ref",
+        "target",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("null_rows", "dangling_rows", "dangling_values")
+        ],
+    )
+
+
 def quarantine_dangling_tasks(tables: TaskTables) -> DataFrame:
     """Tasks pointing to a stage, owner, project or company that does not exist.
 
-    NULL references are not faults. The dangling values of each column are
-    few, so each flag is a join of the tasks with a small set that adaptive
-    execution broadcasts after measuring it.
+    NULL references are not faults. The dangling (reference, value) pairs
+    are found from distinct values; the tasks are then scanned once more and
+    only their dangling pairs survive the join, so the final grouping by task
+    id sees the flagged tasks alone.
     """
-    tasks = tables.tasks.select("id", *[c for c, _, _ in TASK_REFERENCES])
-    flagged = tasks
-    for column, target, flag in TASK_REFERENCES:
-        bad = dangling_values(tables, "project_task", column, target).select(
-            F.col("_ref").alias(column), F.lit(True).alias(flag)
-        )
-        flagged = flagged.join(bad, column, "left")
-    flags = [F.coalesce(F.col(flag), F.lit(False)).alias(flag) for _, _, flag in TASK_REFERENCES]
-    out = flagged.select("id", *flags)
-    return out.where(reduce(lambda a, b: a | b, [F.col(f) for _, _, f in TASK_REFERENCES]))
+    refs = [("project_task", column, target) for column, target, _ in TASK_REFERENCES]
+    bad = dangling_pairs(tables, refs).select("ref", "value")
+    pairs = _pairs(tables, "project_task", [c for c, _, _ in TASK_REFERENCES], keep=["id"])
+    hits = pairs.join(bad, ["ref", "value"])
+    flags = [
+        F.max(F.col("ref") == _ref_name("project_task", column)).alias(flag)
+        for column, _, flag in TASK_REFERENCES
+    ]
+    return hits.groupBy("id").agg(*flags)
 
 
 def write_quarantine(flagged: DataFrame, path: str) -> None:
