@@ -365,8 +365,11 @@ def task_latest_change(spark: SparkSession, location: str) -> DataFrame:
 
 
 def task_snapshot_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the feed into the task table, store the merged table and read it back."""
     tables = read_task_tables(spark, location)
-    return FD.task_snapshot_upsert(tables.task_rows, tables.task_log)
+    path = work_dir(spark, "merged-tasks")
+    FD.write_task_table(FD.task_snapshot_upsert(tables.task_rows, tables.task_log), path)
+    return spark.read.parquet(path)
 
 
 def task_deletions(spark: SparkSession, location: str) -> DataFrame:

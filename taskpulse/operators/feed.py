@@ -142,6 +142,15 @@ def task_snapshot_upsert(tasks: DataFrame, log: DataFrame) -> DataFrame:
     return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
 
 
+def write_task_table(tasks: DataFrame, path: str) -> None:
+    """Store a merged task table as Parquet, replacing what an earlier run stored there.
+
+    The merge is a pure function of the stored rows and the feed, so a rerun
+    or a restart after a stop writes the same table.
+    """
+    tasks.write.mode("overwrite").parquet(path)
+
+
 def task_deletions(tasks: DataFrame, log: DataFrame) -> DataFrame:
     """Tasks whose winning version is an unlink, with the time of removal."""
     won = winning_versions(task_versions(tasks, log))

@@ -293,12 +293,26 @@ def overview_from_tally(tally: DataFrame, tables: TaskTables) -> DataFrame:
 def status_overview_stream(
     tables: TaskTables, feed_path: str, state_dir: str, **stream_options
 ) -> DataFrame:
-    """Run the feed stream keeping the overview current; return the current overview."""
+    """Run the feed stream keeping the overview current; return the current overview.
+
+    Each micro-batch stores the active-task counts per (stage, owner) and the
+    overview rows derived from them under ``<state_dir>/status_overview``.
+    """
+    base = state_dir.rstrip("/")
+
+    def store_overview(current: dict[str, DataFrame], batch_id: int) -> None:
+        rows = overview_from_tally(current["owner_stage_tasks"], tables)
+        _overwrite_batch(rows, f"{base}/status_overview", batch_id)
+
     run_feed_stream(
-        tables, feed_path, state_dir, {"owner_stage_tasks": owner_stage_tally()}, **stream_options
+        tables,
+        feed_path,
+        state_dir,
+        {"owner_stage_tasks": owner_stage_tally()},
+        on_batch=store_overview,
+        **stream_options,
     )
-    tally = current_report(tables.tasks.sparkSession, state_dir, "owner_stage_tasks")
-    rows = overview_from_tally(tally, tables)
+    rows = current_report(tables.tasks.sparkSession, state_dir, "status_overview")
     return with_dense_ids(rows, overview_order()).select(
         "id", "stage_id", "name", "user_id", "login"
     )
