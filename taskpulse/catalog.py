@@ -345,6 +345,10 @@ def approx_overdue_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return A.approx_overdue_quantiles(read_task_tables(spark, location), _periods())
 
 
+def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
+    return A.overdue_aging_bands(read_task_tables(spark, location), _periods())
+
+
 def lines_change_between_dates(spark: SparkSession, location: str) -> DataFrame:
     return A.lines_change_between_dates(read_task_tables(spark, location), COMPARE_FROM, REPORT_DATE)
 

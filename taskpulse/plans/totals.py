@@ -130,6 +130,27 @@ def approx_overdue_quantiles(
     )
 
 
+# Bands of days overdue used for triage: 1-7, 8-30, 31-90 and more than 90.
+OVERDUE_BANDS = ((1, 7), (8, 30), (31, 90), (91, None))
+
+
+def _band_name(lo: int, hi: int | None) -> str:
+    return f"overdue_{lo}_{hi}" if hi is not None else f"overdue_over_{lo - 1}"
+
+
+def overdue_aging_bands(
+    tables: TaskTables, periods: ReportPeriods, rule: ClosingRule = DEFAULT_RULE
+) -> DataFrame:
+    """Delayed tasks per project, counted in bands of days overdue, with the total."""
+    late = delayed_task_list(counted_tasks(tables, rule), periods)
+    days = F.col("days_overdue")
+    bands = []
+    for lo, hi in OVERDUE_BANDS:
+        inside = days >= lo if hi is None else days.between(lo, hi)
+        bands.append(F.count_if(inside).alias(_band_name(lo, hi)))
+    return late.groupBy("project_id").agg(*bands, F.count(F.lit(1)).alias("delayed"))
+
+
 def lines_change_between_dates(
     tables: TaskTables,
     d1: dt.date | str,
@@ -394,3 +415,20 @@ APPROX_OWNERS_EXACT_SQL = """
 SELECT t.stage_id, any_value(s.name) AS name, CAST(count(DISTINCT t.user_id) AS BIGINT) AS approx_owners
 FROM project_task t JOIN project_task_type s ON s.id = t.stage_id
 WHERE t.active GROUP BY t.stage_id"""
+
+OVERDUE_AGING_BANDS_SQL = (
+    "WITH "
+    + COUNTED_TASKS_CTE
+    + """,
+late AS (
+    SELECT project_id, DATE '{as_of}' - date_deadline AS days
+    FROM counted WHERE NOT is_closed AND date_deadline < DATE '{as_of}'
+)
+SELECT project_id,
+       count(*) FILTER (WHERE days BETWEEN 1 AND 7) AS overdue_1_7,
+       count(*) FILTER (WHERE days BETWEEN 8 AND 30) AS overdue_8_30,
+       count(*) FILTER (WHERE days BETWEEN 31 AND 90) AS overdue_31_90,
+       count(*) FILTER (WHERE days >= 91) AS overdue_over_90,
+       count(*) AS delayed
+FROM late GROUP BY project_id"""
+)

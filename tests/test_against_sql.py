@@ -71,6 +71,7 @@ CASES = {
     "top_owners_by_open": totals.TOP_OWNERS_BY_OPEN_SQL,
     "stage_funnel": totals.STAGE_FUNNEL_SQL,
     "unassigned_open_by_project": totals.UNASSIGNED_OPEN_BY_PROJECT_SQL,
+    "overdue_aging_bands": totals.OVERDUE_AGING_BANDS_SQL,
     "lines_change_between_dates": totals.LINES_CHANGE_BETWEEN_DATES_SQL,
     "status_lines_over_dates": totals.STATUS_LINES_OVER_DATES_SQL,
     "task_log_dedup": feed.TASK_LOG_DEDUP_SQL,
