@@ -8,7 +8,8 @@ Two ways to bound a period are offered:
 
 * ``"midnight"`` (default): the period ends at 00:00 of its last day,
   inclusive. A stage change later on that last day falls outside. This is
-  how the original report compares dates and what its users are used to.
+  how the status report has always compared dates, so figures stay
+  comparable with earlier ones.
 * ``"calendar"``: the period takes whole days and ends just before 00:00 of
   the day after its last day.
 """

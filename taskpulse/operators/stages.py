@@ -19,7 +19,7 @@ from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_cou
 from taskpulse.sources.tables import TaskTables
 
 # Stage ids that always close tasks, and the sequence from which any linked
-# stage closes tasks: the rule of the original status report.
+# stage closes tasks: the default closing rule of the status report.
 CLOSED_STAGE_IDS = (7, 8)
 CLOSED_MIN_SEQUENCE = 100
 
