@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskpulse.operators.joins import row_count_at_most
 from taskpulse.sources.tables import TaskTables
 
 # Columns a version carries from the task table or a change.
@@ -35,6 +36,10 @@ VALUE_COLUMNS = (
 )
 TASK_COLUMNS = ("id", *VALUE_COLUMNS, "create_date", "write_date")
 
+# Up to this many distinct touched task ids (16 MB of ids) are broadcast to
+# split the task table into tasks the feed changed and tasks it did not.
+TOUCHED_BROADCAST_ROWS = 2_000_000
+
 _EARLIEST = dt.datetime(1, 1, 1)
 _NO_CHANGE = -(2**63)
 
@@ -133,13 +138,41 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def merge_feed(tasks: DataFrame, log: DataFrame, before: Column | None = None) -> DataFrame:
+    """The live task table after the feed's changes (only versions ``before`` a time, if given).
+
+    Only tasks the feed touches need the merge. When their ids fit the
+    broadcast bound (checked by counting), the untouched tasks pass through
+    a broadcast anti-join without being shuffled, and only the touched
+    tasks' rows meet their changes in the ``max_by`` aggregation. Otherwise
+    every task goes through the aggregation.
+    """
+    changes = change_versions(log)
+    rows = tasks
+    if before is not None:
+        changes = changes.where(F.col("time") < before)
+        rows = rows.where(F.col("write_date") < before)
+    touched = changes.select("id").distinct()
+    if not row_count_at_most(touched, TOUCHED_BROADCAST_ROWS):
+        return live_versions(row_versions(rows).unionByName(changes))
+    touched = F.broadcast(touched)
+    untouched = rows.join(touched, "id", "left_anti").select(*TASK_COLUMNS)
+    merged = live_versions(row_versions(rows.join(touched, "id", "left_semi")).unionByName(changes))
+    return untouched.unionByName(merged)
+
+
+def live_versions(versions: DataFrame) -> DataFrame:
+    """Tasks whose winning version is not an unlink, as task rows."""
+    won = winning_versions(versions)
+    return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
+
+
 def task_snapshot_upsert(tasks: DataFrame, log: DataFrame) -> DataFrame:
     """The task table after applying the feed: created, updated, unlinked tasks.
 
     Repeats, late arrivals and arrival order do not change the result.
     """
-    won = winning_versions(task_versions(tasks, log))
-    return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
+    return merge_feed(tasks, log)
 
 
 def write_task_table(tasks: DataFrame, path: str) -> None:
@@ -165,9 +198,7 @@ def tasks_as_of(tasks: DataFrame, log: DataFrame, as_of: dt.date | str) -> DataF
     """
     day = dt.date.fromisoformat(str(as_of)) if not isinstance(as_of, dt.date) else as_of
     cutoff = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-    versions = task_versions(tasks, log).where(F.col("time") < cutoff)
-    won = winning_versions(versions)
-    return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
+    return merge_feed(tasks, log, before=cutoff)
 
 
 def merged_tables(tables: TaskTables) -> TaskTables:

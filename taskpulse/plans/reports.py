@@ -176,9 +176,13 @@ def export_totals(
     names alone do not. Names depend on the ids, so they ride along as
     ``any_value`` instead of widening the grouping key.
     """
-    lines = status_lines(tables, periods, rule, with_id=False)
+    return totals_of_lines(status_lines(tables, periods, rule, with_id=False), tables)
+
+
+def totals_of_lines(lines: DataFrame, tables: TaskTables) -> DataFrame:
+    """Export totals from status lines already computed (with or without ids)."""
     return (
-        named_lines(lines, tables)
+        named_lines(lines.select(*GROUP_KEYS, *COUNTERS), tables)
         .groupBy("partner_id", "analytic_account_id", "company_id")
         .agg(
             F.any_value("User").alias("User"),
@@ -195,7 +199,11 @@ def export_rows(
     with_id: bool | str = True,
 ) -> DataFrame:
     """The export: counters by person and project name, under report labels."""
-    totals = export_totals(tables, periods, rule)
+    return export_of_totals(export_totals(tables, periods, rule), with_id)
+
+
+def export_of_totals(totals: DataFrame, with_id: bool | str = True) -> DataFrame:
+    """Number export totals and give them their report labels."""
     numbered = _number(totals, export_order(), with_id)
     labelled = [F.col(c).alias(label) for c, label in EXPORT_LABELS.items()]
     cols = [F.col("id")] if with_id else []

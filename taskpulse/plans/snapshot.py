@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule
-from taskpulse.plans.reports import export_rows, status_lines, status_overview
+from taskpulse.operators.numbering import with_dense_ids
+from taskpulse.plans.reports import (
+    LINE_COLUMNS,
+    export_of_totals,
+    line_order,
+    status_lines,
+    status_overview,
+    totals_of_lines,
+)
 from taskpulse.sources.tables import TaskTables
 
 SNAPSHOT_TABLES = ("status_overview", "status_lines", "export_rows")
@@ -42,10 +50,12 @@ def status_report_snapshot(
     if periods.as_of is None:
         raise ValueError("a snapshot needs an explicit report date")
     base = location.rstrip("/")
+    # The counters are computed once and saved; lines and export both use them.
+    counters = status_lines(tables, periods, rule, with_id=False).checkpoint(eager=True)
     reports = {
         "status_overview": status_overview(tables),
-        "status_lines": status_lines(tables, periods, rule),
-        "export_rows": export_rows(tables, periods, rule),
+        "status_lines": with_dense_ids(counters, line_order()).select(*LINE_COLUMNS),
+        "export_rows": export_of_totals(totals_of_lines(counters, tables)),
     }
     for name, df in reports.items():
         _write_partition(df, periods, f"{base}/{name}")

@@ -38,12 +38,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS, status_counters
-from taskpulse.operators.feed import (
-    TASK_COLUMNS,
-    change_versions,
-    row_versions,
-    winning_versions,
-)
+from taskpulse.operators.feed import change_versions, live_versions, row_versions
 from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_count_at_most
 from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
@@ -198,8 +193,7 @@ class FeedState:
 
 def live_tasks(versions: DataFrame) -> DataFrame:
     """Tasks whose winning version is not an unlink, as task rows."""
-    won = winning_versions(versions)
-    return won.where(F.col("op") != "unlink").select(*TASK_COLUMNS)
+    return live_versions(versions)
 
 
 def run_feed_stream(

@@ -117,3 +117,13 @@ def test_period_bounds_are_fixed_timestamps(spark):
         p.in_month(F.lit(None).cast("timestamp_ntz")).alias("f"),
     ).first()
     assert tuple(row) == (True, False, True, False, False, True)
+
+
+def test_feed_merge_paths_agree(tables, monkeypatch):
+    from taskpulse.operators import feed
+
+    split = rows_of(feed.task_snapshot_upsert(tables.task_rows, tables.task_log))
+    past = rows_of(feed.tasks_as_of(tables.task_rows, tables.task_log, "2024-11-15"))
+    monkeypatch.setattr(feed, "TOUCHED_BROADCAST_ROWS", 0)
+    assert rows_of(feed.task_snapshot_upsert(tables.task_rows, tables.task_log)) == split
+    assert rows_of(feed.tasks_as_of(tables.task_rows, tables.task_log, "2024-11-15")) == past
