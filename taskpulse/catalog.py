@@ -24,7 +24,9 @@ from taskpulse.operators.numbering import with_dense_ids, work_dir
 from taskpulse.plans import reports as R
 from taskpulse.plans import search as Q
 from taskpulse.plans import totals as A
+from taskpulse.plans.export import export_json_files as _export_json_files
 from taskpulse.plans.export import export_json_pages as _export_json_pages
+from taskpulse.plans.export import read_export_json
 from taskpulse.plans.history import point_in_time_status_lines as _point_in_time
 from taskpulse.plans.snapshot import status_report_snapshot as _snapshot
 from taskpulse.plans.views import published_lines
@@ -410,6 +412,17 @@ def export_json_pages(spark: SparkSession, location: str) -> DataFrame:
     return _export_json_pages(R.export_rows(read_task_tables(spark, location), _periods()), PAGE_SIZE)
 
 
+def export_labels(spark: SparkSession, location: str) -> DataFrame:
+    return R.export_labels(R.export_totals(read_task_tables(spark, location), _periods()))
+
+
+def export_json_files(spark: SparkSession, location: str) -> DataFrame:
+    """Write the export as JSON Lines files and read them back."""
+    path = work_dir(spark, "export-json")
+    _export_json_files(R.export_rows(read_task_tables(spark, location), _periods()), path)
+    return read_export_json(spark, path)
+
+
 def publish_views(spark: SparkSession, location: str) -> DataFrame:
     return published_lines(read_task_tables(spark, location), _periods())
 

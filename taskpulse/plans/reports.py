@@ -202,6 +202,12 @@ def export_rows(
     return export_of_totals(export_totals(tables, periods, rule), with_id)
 
 
+def export_labels(totals: DataFrame) -> DataFrame:
+    """Export totals under their report labels: User, Project and the four counters."""
+    labelled = [F.col(c).alias(label) for c, label in EXPORT_LABELS.items()]
+    return totals.select("User", "Project", *labelled)
+
+
 def export_of_totals(totals: DataFrame, with_id: bool | str = True) -> DataFrame:
     """Number export totals and give them their report labels."""
     numbered = _number(totals, export_order(), with_id)
@@ -373,3 +379,12 @@ LEFT JOIN res_users u ON u.id = p.user_id"""
 STATUS_REPORT_SNAPSHOT_SQL = (
     "SELECT DATE '{as_of}' AS report_date, * FROM (" + STATUS_LINES_SQL + ")"
 )
+
+EXPORT_LABELS_SQL = (
+    "WITH "
+    + EXPORT_TOTALS_CTE
+    + """
+SELECT "User", "Project", nbr_open AS "Open", nbr_open_delay AS "Delay",
+       nbr_done_month AS "Finish-Month", nbr_done_lastwk AS "Finish-Week"
+FROM totals"""
+)

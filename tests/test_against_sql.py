@@ -82,6 +82,8 @@ CASES = {
     "feed_lateness_by_day": feed.FEED_LATENESS_BY_DAY_SQL,
     "validate_task_tables": quality.VALIDATE_TASK_TABLES_SQL,
     "quarantine_dangling_tasks": quality.QUARANTINE_DANGLING_TASKS_SQL,
+    "export_json_files": reports.EXPORT_ROWS_SQL,
+    "export_labels": reports.EXPORT_LABELS_SQL,
     "publish_views": reports.STATUS_LINES_SQL,
     "status_report_snapshot": reports.STATUS_REPORT_SNAPSHOT_SQL,
     "status_lines_stream": history.MERGED_STATUS_LINES_SQL,
