@@ -38,8 +38,13 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS, status_counters
-from taskpulse.operators.feed import change_versions, live_versions, row_versions
-from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_count_at_most
+from taskpulse.operators.feed import (
+    TOUCHED_BROADCAST_ROWS,
+    change_versions,
+    live_versions,
+    row_versions,
+)
+from taskpulse.operators.joins import broadcast_if, row_count_at_most
 from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
 from taskpulse.operators.tasks import active_tasks, counted_tasks
@@ -150,13 +155,32 @@ def owner_stage_tally() -> Tally:
     )
 
 
+def collapse_changes(versions: DataFrame) -> DataFrame:
+    """One version per task from change versions: the winner, with the earliest change time."""
+    per_task = versions.groupBy("id").agg(
+        F.max_by(F.struct(*[c for c in versions.columns if c != "id"]), "key").alias("v"),
+        F.min("first_change").alias("_first"),
+    )
+    collapsed = per_task.select("id", "v.*", "_first").drop("first_change")
+    return collapsed.withColumnRenamed("_first", "first_change").select(*versions.columns)
+
+
 class FeedState:
-    """The applied change batches under ``state_dir`` on top of a task snapshot."""
+    """The applied change batches under ``state_dir`` on top of a task snapshot.
 
-    def __init__(self, tables: TaskTables, state_dir: str):
+    ``applied/batch_id=<n>`` holds batch ``n`` collapsed to one version per
+    task. Every ``compact_every`` batches, the batches so far are folded into
+    ``compacted/upto=<n>`` (again one version per task, since the merge rule
+    is associative), so reading the earlier versions of a batch's tasks costs
+    one compacted folder plus at most ``compact_every`` recent batches.
+    """
+
+    def __init__(self, tables: TaskTables, state_dir: str, compact_every: int = 50):
         self.tables = tables
         self.state_dir = state_dir.rstrip("/")
         self.applied_path = f"{self.state_dir}/applied"
+        self.compacted_path = f"{self.state_dir}/compacted"
+        self.compact_every = compact_every
 
     @property
     def spark(self) -> SparkSession:
@@ -164,31 +188,54 @@ class FeedState:
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's winning version per task and return it as stored."""
-        versions = change_versions(changes)
-        per_task = versions.groupBy("id").agg(
-            F.max_by(F.struct(*[c for c in versions.columns if c != "id"]), "key").alias("v"),
-            F.min("first_change").alias("_first"),
-        )
-        collapsed = per_task.select("id", "v.*", "_first").drop("first_change")
-        collapsed = collapsed.withColumnRenamed("_first", "first_change")
-        _overwrite_batch(collapsed.select(*versions.columns), self.applied_path, batch_id)
+        _overwrite_batch(collapse_changes(change_versions(changes)), self.applied_path, batch_id)
         applied = self.spark.read.parquet(self.applied_path)
         return applied.where(F.col("batch_id") == batch_id).drop("batch_id")
 
+    def _compaction_before(self, batch_id: int) -> tuple[int, DataFrame | None]:
+        """The newest compaction covering only batches before ``batch_id``."""
+        if not _path_exists(self.spark, self.compacted_path):
+            return -1, None
+        stored = self.spark.read.parquet(self.compacted_path)
+        upto = stored.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
+        if upto is None:
+            return -1, None
+        return upto, stored.where(F.col("upto") == upto).drop("upto")
+
+    def changes_before(self, batch_id: int) -> DataFrame:
+        """Collapsed or per-batch change versions of every batch before ``batch_id``."""
+        upto, compacted = self._compaction_before(batch_id)
+        applied = self.spark.read.parquet(self.applied_path)
+        recent = applied.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id))
+        recent = recent.drop("batch_id")
+        return recent if compacted is None else compacted.unionByName(recent)
+
+    def compact(self, batch_id: int) -> None:
+        """Fold every batch up to ``batch_id`` into ``compacted/upto=<batch_id>``."""
+        applied = self.spark.read.parquet(self.applied_path)
+        this = applied.where(F.col("batch_id") == batch_id).drop("batch_id")
+        folded = collapse_changes(self.changes_before(batch_id).unionByName(this))
+        (
+            folded.withColumn("upto", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(self.compacted_path)
+        )
+
     def versions_before(self, ids: DataFrame, batch_id: int) -> DataFrame:
         """The versions of the tasks in ``ids`` from the snapshot and earlier batches."""
         rows = row_versions(self.tables.task_rows.join(ids, "id", "left_semi"))
-        applied = self.spark.read.parquet(self.applied_path)
-        earlier = applied.where(F.col("batch_id") < batch_id).drop("batch_id")
-        return rows.unionByName(earlier.join(ids, "id", "left_semi"))
+        return rows.unionByName(self.changes_before(batch_id).join(ids, "id", "left_semi"))
 
     def tasks(self, upto_batch: int) -> DataFrame:
         """The whole task table with every applied batch up to ``upto_batch`` merged in."""
         applied = self.spark.read.parquet(self.applied_path)
+        this = applied.where(F.col("batch_id") == upto_batch).drop("batch_id")
         versions = row_versions(self.tables.task_rows).unionByName(
-            applied.where(F.col("batch_id") <= upto_batch).drop("batch_id")
+            self.changes_before(upto_batch).unionByName(this)
         )
-        return live_tasks(versions)
+        return live_versions(versions)
 
 
 def live_tasks(versions: DataFrame) -> DataFrame:
@@ -204,6 +251,7 @@ def run_feed_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     on_batch: Callable[[dict[str, DataFrame], int], None] | None = None,
+    compact_every: int = 50,
 ):
     """Apply the feed under ``feed_path`` and keep each tally current.
 
@@ -213,12 +261,12 @@ def run_feed_stream(
     done; otherwise it returns the running query.
     """
     spark = tables.tasks.sparkSession
-    state = FeedState(tables, state_dir)
+    state = FeedState(tables, state_dir, compact_every)
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
         batch = state.apply(changes, batch_id)
         ids = batch.select("id")
-        ids = broadcast_if(ids, row_count_at_most(ids, BROADCAST_ROW_LIMIT))
+        ids = broadcast_if(ids, row_count_at_most(ids, TOUCHED_BROADCAST_ROWS))
         before = state.versions_before(ids, batch_id)
         old = tables.with_tasks(live_tasks(before))
         new = tables.with_tasks(live_tasks(before.unionByName(batch)))
@@ -239,6 +287,8 @@ def run_feed_stream(
             current[name] = moved
         if on_batch is not None:
             on_batch(current, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id)
 
     writer = (
         read_feed_stream(spark, feed_path, max_files_per_trigger)

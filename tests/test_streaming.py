@@ -135,3 +135,22 @@ def test_merge_rewrites_only_changed_buckets(spark, tables, scratch_dir):
     assert rows_of(ST.read_stored_lines(spark, stored)) == rows_of(fewer)
     assert ST.merge_lines(stored, lines)["inserted"] == dropped
     assert rows_of(ST.read_stored_lines(spark, stored)) == rows_of(lines)
+
+
+def test_lines_stream_with_compaction(spark, tables, small_location, scratch_dir):
+    con = duck(small_location)
+    parts = split_feed(con, f"{scratch_dir}/staging", 5)
+    feed_dir = f"{scratch_dir}/feed"
+    os.makedirs(feed_dir)
+    state = f"{scratch_dir}/state"
+    periods = ReportPeriods(AS_OF)
+    for i, part in enumerate(parts[:3]):
+        os.rename(part, f"{feed_dir}/part-{i}.parquet")
+    ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
+    for i, part in enumerate(parts[3:], start=3):
+        os.rename(part, f"{feed_dir}/part-{i}.parquet")
+    ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
+    replay_last_batch(state)
+    final = ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{state}/compacted/upto=1") and os.path.isdir(f"{state}/compacted/upto=3")
+    assert_same(final, con, history.MERGED_STATUS_LINES_SQL.format(as_of=AS_OF))
