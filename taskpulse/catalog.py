@@ -347,6 +347,10 @@ def approx_overdue_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return A.approx_overdue_quantiles(read_task_tables(spark, location), _periods())
 
 
+def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:
+    return A.stage_dwell_times(read_task_tables(spark, location))
+
+
 def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
     return A.overdue_aging_bands(read_task_tables(spark, location), _periods())
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.operators.joins import row_count_at_most
+from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.sources.tables import TaskTables
 
 # Columns a version carries from the task table or a change.
@@ -206,6 +207,45 @@ def merged_tables(tables: TaskTables) -> TaskTables:
     return tables.with_tasks(task_snapshot_upsert(tables.task_rows, tables.task_log))
 
 
+def stage_moves(log: DataFrame) -> DataFrame:
+    """Distinct changes that moved a task's stage: created or written with the
+    stage-change time equal to the commit time."""
+    distinct = task_log_dedup(
+        log.select("change_id", "task_id", "op", "write_date", "stage_id", "date_last_stage_update")
+    )
+    return distinct.where(
+        F.col("op").isin("create", "write")
+        & (F.col("date_last_stage_update") == F.col("write_date"))
+    ).select("change_id", "task_id", "write_date", "stage_id")
+
+
+def stage_stays(log: DataFrame) -> DataFrame:
+    """Each stay in a stage between two consecutive stage moves of a task.
+
+    Moves are numbered 1..n in (task, commit time, change id) order by the
+    distributed dense numbering, whose range partitioning splits even a task
+    with a huge share of all moves; each move then meets the next number in an
+    equi-join on unique ids. Pairs of one task give a stay in the earlier
+    move's stage, lasting until the later move. No window groups a task's
+    moves in one partition.
+    """
+    order = [F.asc("task_id"), F.asc("write_date"), F.asc("change_id")]
+    numbered = with_dense_ids(stage_moves(log), order, id_col="seq")
+    following = numbered.select(
+        (F.col("seq") - 1).alias("seq"),
+        F.col("task_id").alias("next_task"),
+        F.col("write_date").alias("left_at"),
+    )
+    pairs = numbered.join(following, "seq").where(F.col("task_id") == F.col("next_task"))
+    return pairs.select(
+        "task_id",
+        "stage_id",
+        F.col("write_date").alias("entered_at"),
+        "left_at",
+        lag_micros(F.col("write_date"), F.col("left_at")).alias("stay_us"),
+    )
+
+
 def lag_micros(earlier: Column, later: Column) -> Column:
     """Microseconds from ``earlier`` to ``later`` (TIMESTAMP_NTZ, no zone shift)."""
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("bigint")
@@ -292,3 +332,17 @@ SELECT CAST(write_date AS DATE) AS day, stage_id, count(*) AS moves
 FROM (SELECT DISTINCT * FROM project_task_log)
 WHERE op IN ('create', 'write') AND date_last_stage_update = write_date
 GROUP BY CAST(write_date AS DATE), stage_id"""
+
+STAGE_STAYS_SQL = """
+WITH moves AS (
+    SELECT DISTINCT change_id, task_id, write_date, stage_id FROM project_task_log
+    WHERE op IN ('create', 'write') AND date_last_stage_update = write_date
+),
+paired AS (
+    SELECT task_id, stage_id, write_date,
+           lead(write_date) OVER (PARTITION BY task_id ORDER BY write_date, change_id) AS left_at
+    FROM moves
+)
+SELECT task_id, stage_id, write_date AS entered_at, left_at,
+       date_diff('microsecond', write_date, left_at) AS stay_us
+FROM paired WHERE left_at IS NOT NULL"""

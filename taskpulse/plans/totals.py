@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import CALENDAR, MIDNIGHT, ReportPeriods, to_date
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS
+from taskpulse.operators.feed import stage_stays
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, closure_lookup, stage_table
 from taskpulse.operators.tasks import active_tasks, counted_tasks, delayed_task_list, open_tasks
 from taskpulse.plans.reports import (
@@ -151,6 +152,32 @@ def overdue_aging_bands(
     return late.groupBy("project_id").agg(*bands, F.count(F.lit(1)).alias("delayed"))
 
 
+def stage_dwell_times(tables: TaskTables, accuracy: int = 10_000) -> DataFrame:
+    """How long tasks stay in each stage, from consecutive stage moves in the feed.
+
+    Per stage moved into: the number of completed stays, their average in
+    days, and approximate median and 90th-percentile stays in days. A task's
+    last move has no end yet and is not counted.
+    """
+    stays = stage_stays(tables.task_log).withColumn(
+        "days", F.col("stay_us") / F.lit(86_400_000_000.0)
+    )
+    per_stage = stays.groupBy("stage_id").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg("days").alias("avg_days"),
+        F.percentile_approx("days", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    names = stage_table(tables).select("stage_id", F.col("stage_name").alias("name"))
+    return per_stage.join(names, "stage_id", "left").select(
+        "stage_id",
+        "name",
+        "stays",
+        "avg_days",
+        F.col("_q")[0].alias("p50_days"),
+        F.col("_q")[1].alias("p90_days"),
+    )
+
+
 def lines_change_between_dates(
     tables: TaskTables,
     d1: dt.date | str,

@@ -15,7 +15,7 @@ import pytest
 from taskpulse import catalog
 from taskpulse.operators import counters, feed, quality, stages, tasks
 from taskpulse.plans import history, reports, search, totals
-from taskpulse.sources.tables import SCAN_SOURCES_SQL
+from taskpulse.sources.tables import SCAN_SOURCES_SQL, read_task_tables
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -160,3 +160,28 @@ def test_overdue_quantiles_within_rank_error(spark, small_location):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(rank - target) <= max(1, 0.01 * n) for rank in ranks)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stage_stays_pair_consecutive_moves(spark, small_location, odd_location, which):
+    loc = small_location if which == "small" else odd_location
+    stays = feed.stage_stays(read_task_tables(spark, loc).task_log)
+    assert_same(stays, duck(loc), feed.STAGE_STAYS_SQL)
+
+
+def test_stage_dwell_times_against_exact_figures(spark, small_location):
+    got = {r.stage_id: r for r in catalog.stage_dwell_times(spark, small_location).collect()}
+    con = duck(small_location)
+    per_stage: dict = {}
+    for stage, stay_us in con.execute(f"SELECT stage_id, stay_us FROM ({feed.STAGE_STAYS_SQL})").fetchall():
+        per_stage.setdefault(stage, []).append(stay_us / 86_400_000_000)
+    assert set(got) == set(per_stage)
+    for stage, values in per_stage.items():
+        values.sort()
+        r = got[stage]
+        assert r.stays == len(values)
+        assert math.isclose(r.avg_days, sum(values) / len(values), rel_tol=1e-9)
+        for q, v in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-12)]
+            assert any(abs(rank - target) <= max(1, 0.01 * len(values)) for rank in ranks)
