@@ -2,10 +2,11 @@
 
 The views are lazy plans over the input tables: querying them reads the
 tables as they are at that moment (a new file added to a table folder is seen
-once the table is refreshed, as with any Spark file table). Their ids come
-from a row-number window so that they stay lazy, which sorts all rows of a
-view in one task; reports that are stored or exported use the distributed
-numbering instead.
+once the table is refreshed, as with any Spark file table). Their ids are
+numbered lazily per owner (lines) or per stage (overview): rows are counted
+per group, offsets come from a running sum over the groups, and rows are
+numbered within their group, so nothing is saved and no task sorts a whole
+view.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def publish_views(
     lines_name: str = LINES_VIEW,
 ) -> tuple[str, str]:
     """Register (or replace) the overview and lines as session temp views."""
-    status_overview(tables, with_id="window").createOrReplaceTempView(overview_name)
-    status_lines(tables, periods, rule, with_id="window").createOrReplaceTempView(lines_name)
+    status_overview(tables, with_id="lazy").createOrReplaceTempView(overview_name)
+    status_lines(tables, periods, rule, with_id="lazy").createOrReplaceTempView(lines_name)
     return overview_name, lines_name
 
 

@@ -81,6 +81,17 @@ def test_dense_ids_equal_a_global_row_number(spark):
     assert rows_of(dense) == rows_of(window)
 
 
+@pytest.mark.parametrize("report", ["lines", "overview", "export"])
+def test_lazy_ids_equal_saved_ids(tables, report):
+    p = ReportPeriods("2024-12-04")
+    build = {
+        "lines": lambda w: R.status_lines(tables, p, with_id=w),
+        "overview": lambda w: R.status_overview(tables, with_id=w),
+        "export": lambda w: R.export_rows(tables, p, with_id=w),
+    }[report]
+    assert rows_of(build("lazy")) == rows_of(build(True))
+
+
 def test_dense_ids_on_empty_input(spark):
     empty = spark.range(0).select(F.col("id").alias("a"))
     assert with_dense_ids(empty, [F.asc("a")]).count() == 0
