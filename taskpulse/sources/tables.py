@@ -154,6 +154,18 @@ class TaskTables:
     def read(cls, spark: SparkSession, location: str) -> TaskTables:
         return cls(lambda table, cols: read_table(spark, location, table, cols))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> TaskTables:
+        """Tables registered in the session catalog (or temp views), by their names."""
+
+        def load(table: str, cols: tuple[str, ...] | None) -> DataFrame:
+            name = f"{database}.{table}" if database else table
+            if not spark.catalog.tableExists(name):
+                raise SourceSchemaError(f"{table}: no table or view named {name}")
+            return conform(spark.table(name), table, cols)
+
+        return cls(load)
+
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> TaskTables:
         def load(table: str, cols: tuple[str, ...] | None) -> DataFrame:
