@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_count_at_most
+from taskpulse.operators.numbering import require_checkpoint_dir
 from taskpulse.sources.tables import TaskTables
 
 # Every reference between the tables: (table, column, target table).
@@ -119,12 +121,15 @@ def quarantine_dangling_tasks(tables: TaskTables) -> DataFrame:
     """Tasks pointing to a stage, owner, project or company that does not exist.
 
     NULL references are not faults. The dangling (reference, value) pairs
-    are found from distinct values; the tasks are then scanned once more and
-    only their dangling pairs survive the join, so the final grouping by task
-    id sees the flagged tasks alone.
+    are found from distinct values and saved; when they fit the broadcast
+    bound they are broadcast, so the tasks, scanned once more, are joined
+    without being shuffled. Only their dangling pairs survive the join, so the
+    final grouping by task id sees the flagged tasks alone.
     """
+    require_checkpoint_dir(tables.tasks.sparkSession)
     refs = [("project_task", column, target) for column, target, _ in TASK_REFERENCES]
-    bad = dangling_pairs(tables, refs).select("ref", "value")
+    bad = dangling_pairs(tables, refs).select("ref", "value").checkpoint(eager=True)
+    bad = broadcast_if(bad, row_count_at_most(bad, BROADCAST_ROW_LIMIT))
     pairs = _pairs(tables, "project_task", [c for c, _, _ in TASK_REFERENCES], keep=["id"])
     hits = pairs.join(bad, ["ref", "value"])
     flags = [
