@@ -302,9 +302,12 @@ def run_feed_stream(
     return writer.start()
 
 
-def current_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """The tally of the latest processed batch."""
-    return _latest_batch(spark, f"{state_dir.rstrip('/')}/{name}")
+def current_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    """The output of the latest processed batch, or None before the first batch."""
+    path = f"{state_dir.rstrip('/')}/{name}"
+    if not _path_exists(spark, path):
+        return None
+    return _latest_batch(spark, path)
 
 
 def status_lines_stream(
@@ -316,10 +319,11 @@ def status_lines_stream(
     **stream_options,
 ) -> DataFrame:
     """Run the feed stream keeping status lines current; return the current lines."""
-    run_feed_stream(
-        tables, feed_path, state_dir, {"status_lines": lines_tally(periods, rule)}, **stream_options
-    )
+    tally = lines_tally(periods, rule)
+    run_feed_stream(tables, feed_path, state_dir, {"status_lines": tally}, **stream_options)
     current = current_report(tables.tasks.sparkSession, state_dir, "status_lines")
+    if current is None:
+        current = tally.count(tables)
     return with_dense_ids(current, line_order()).select(
         "id", "user_id", "project_id", *COUNTERS, "company_id"
     )
@@ -357,6 +361,8 @@ def status_overview_stream(
         **stream_options,
     )
     rows = current_report(tables.tasks.sparkSession, state_dir, "status_overview")
+    if rows is None:
+        rows = overview_from_tally(owner_stage_tally().count(tables), tables)
     return with_dense_ids(rows, overview_order()).select(
         "id", "stage_id", "name", "user_id", "login"
     )
@@ -508,4 +514,7 @@ def status_lines_merge(
         max_files_per_trigger=max_files_per_trigger,
         on_batch=upsert,
     )
-    return read_stored_lines(tables.tasks.sparkSession, stored_path)
+    spark = tables.tasks.sparkSession
+    if not _path_exists(spark, stored_path):
+        merge_lines(stored_path, lines_tally(periods, rule).count(tables))
+    return read_stored_lines(spark, stored_path)

@@ -154,3 +154,16 @@ def test_lines_stream_with_compaction(spark, tables, small_location, scratch_dir
     final = ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
     assert os.path.isdir(f"{state}/compacted/upto=1") and os.path.isdir(f"{state}/compacted/upto=3")
     assert_same(final, con, history.MERGED_STATUS_LINES_SQL.format(as_of=AS_OF))
+
+
+def test_streams_before_any_change(spark, tables, scratch_dir):
+    feed_dir = f"{scratch_dir}/feed"
+    os.makedirs(feed_dir)
+    periods = ReportPeriods(AS_OF)
+    lines = ST.status_lines_stream(tables, feed_dir, f"{scratch_dir}/a", periods)
+    assert rows_of(lines) == rows_of(status_lines(tables, periods))
+    overview = ST.status_overview_stream(tables, feed_dir, f"{scratch_dir}/b")
+    assert rows_of(overview) == rows_of(status_overview(tables))
+    stored = ST.status_lines_merge(tables, feed_dir, f"{scratch_dir}/c", f"{scratch_dir}/lines", periods)
+    expected = status_lines(tables, periods, with_id=False).select(*GROUP_KEYS, *COUNTERS)
+    assert rows_of(stored) == rows_of(expected)
