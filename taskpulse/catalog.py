@@ -83,6 +83,7 @@ def _counted(spark: SparkSession, location: str) -> DataFrame:
 
 
 def scan_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Row count of each of the seven report tables, read with their declared types."""
     return _scan_sources(read_task_tables(spark, location))
 
 
@@ -90,22 +91,27 @@ def scan_sources(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stage_project_links(spark: SparkSession, location: str) -> DataFrame:
+    """Which stages each existing project uses, with the stage's sequence."""
     return S.stage_project_links(read_task_tables(spark, location))
 
 
 def closing_stage_links(spark: SparkSession, location: str) -> DataFrame:
+    """Links of existing projects to stages that close tasks by id or sequence."""
     return S.closing_stage_links(read_task_tables(spark, location))
 
 
 def closed_stages(spark: SparkSession, location: str) -> DataFrame:
+    """The stage ids that count as closed for every project."""
     return S.closed_stages(read_task_tables(spark, location))
 
 
 def stage_closure_flags(spark: SparkSession, location: str) -> DataFrame:
+    """Every stage with its closed flag."""
     return S.stage_closure_flags(read_task_tables(spark, location))
 
 
 def stage_rank(spark: SparkSession, location: str) -> DataFrame:
+    """Each project's stages ranked from last to first by sequence."""
     return S.stage_rank(read_task_tables(spark, location))
 
 
@@ -113,63 +119,77 @@ def stage_rank(spark: SparkSession, location: str) -> DataFrame:
 
 
 def active_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks whose active flag is true."""
     tasks = read_task_tables(spark, location).tasks
     return T.active_tasks(tasks).select("id", "user_id", "project_id", "company_id", "stage_id")
 
 
 def staged_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks whose stage exists, with the stage's name and sequence."""
     return T.staged_tasks(read_task_tables(spark, location))
 
 
 def open_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Counted tasks (active, known stage) in an open stage."""
     return T.open_tasks(_counted(spark, location)).select(
         "id", "user_id", "project_id", "company_id", "stage_id", "date_deadline"
     )
 
 
 def closed_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Counted tasks in a closed stage."""
     return T.closed_tasks(_counted(spark, location)).select(
         "id", "user_id", "project_id", "company_id", "stage_id", "date_last_stage_update"
     )
 
 
 def past_deadline(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks due before the report date."""
     return T.past_deadline(read_task_tables(spark, location).tasks, _periods())
 
 
 def changed_this_month(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks whose finish time falls in the report month."""
     return T.changed_this_month(read_task_tables(spark, location).tasks, _periods())
 
 
 def changed_last_week(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks whose finish time falls in the week before the report week."""
     return T.changed_last_week(read_task_tables(spark, location).tasks, _periods())
 
 
 def fill_defaults(spark: SparkSession, location: str) -> DataFrame:
+    """Each task's finish time and deadline with missing values set to the report date."""
     return T.fill_defaults(read_task_tables(spark, location).tasks, _periods())
 
 
 def month_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Each deadline with the bounds of its month as the month counter compares them."""
     return T.deadline_month_bounds(read_task_tables(spark, location).tasks)
 
 
 def last_week_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Each deadline with the Monday and Sunday of the week before its week."""
     return T.deadline_last_week_bounds(read_task_tables(spark, location).tasks)
 
 
 def owner_logins(spark: SparkSession, location: str) -> DataFrame:
+    """Active tasks with their owner's login, unassigned tasks kept."""
     return T.owner_logins(read_task_tables(spark, location))
 
 
 def delayed_task_list(spark: SparkSession, location: str) -> DataFrame:
+    """The open tasks behind the delayed counter, with days overdue."""
     return T.delayed_task_list(_counted(spark, location), _periods())
 
 
 def finished_task_list(spark: SparkSession, location: str) -> DataFrame:
+    """The closed tasks behind the two finished counters, with both period flags."""
     return T.finished_task_list(_counted(spark, location), _periods())
 
 
 def stale_open_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Open tasks whose stage has not changed for the standard number of days."""
     return T.stale_open_tasks(_counted(spark, location), _periods(), STALE_DAYS)
 
 
@@ -177,18 +197,22 @@ def stale_open_tasks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def count_open(spark: SparkSession, location: str) -> DataFrame:
+    """Open counted tasks per owner, project and company."""
     return C.count_open(_counted(spark, location))
 
 
 def count_delayed(spark: SparkSession, location: str) -> DataFrame:
+    """Open counted tasks past their deadline per owner, project and company."""
     return C.count_delayed(_counted(spark, location), _periods())
 
 
 def count_done_month(spark: SparkSession, location: str) -> DataFrame:
+    """Closed counted tasks finished in the report month per owner, project and company."""
     return C.count_done_month(_counted(spark, location), _periods())
 
 
 def count_done_last_week(spark: SparkSession, location: str) -> DataFrame:
+    """Closed counted tasks finished last week per owner, project and company."""
     return C.count_done_last_week(_counted(spark, location), _periods())
 
 
@@ -206,10 +230,12 @@ def _stacked(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stack_counters(spark: SparkSession, location: str) -> DataFrame:
+    """The four partial counts stacked, each padded with zeros."""
     return _stacked(spark, location)
 
 
 def merge_counters(spark: SparkSession, location: str) -> DataFrame:
+    """The stacked partial counts summed per owner, project and company."""
     return C.merge_counters(_stacked(spark, location))
 
 
@@ -217,54 +243,66 @@ def merge_counters(spark: SparkSession, location: str) -> DataFrame:
 
 
 def status_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The status lines: four counters per owner, project and company, numbered."""
     return R.status_lines(read_task_tables(spark, location), _periods())
 
 
 def status_lines_calendar(spark: SparkSession, location: str) -> DataFrame:
+    """The status lines with periods that take whole last days."""
     return R.status_lines(read_task_tables(spark, location), _periods(CALENDAR))
 
 
 def row_ids(spark: SparkSession, location: str) -> DataFrame:
+    """The status lines numbered 1..n by owner, project and company."""
     lines = R.status_lines(read_task_tables(spark, location), _periods(), with_id=False)
     return with_dense_ids(lines, R.line_order()).select(*R.LINE_COLUMNS)
 
 
 def status_overview(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct owners of active tasks in each known stage, numbered in workflow order."""
     return R.status_overview(read_task_tables(spark, location))
 
 
 def stage_owners(spark: SparkSession, location: str) -> DataFrame:
+    """Owner-stage pairs of active tasks with stage name, sequence and login."""
     return R.stage_owners(read_task_tables(spark, location))
 
 
 def distinct_owner_stages(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct owner and stage of active tasks with the owner's login."""
     tables = read_task_tables(spark, location)
     return R.with_logins(R.owner_stage_pairs(tables), tables).select("user_id", "stage_id", "login")
 
 
 def workflow_order(spark: SparkSession, location: str) -> DataFrame:
+    """The overview with its position in workflow order."""
     return R.workflow_order(read_task_tables(spark, location))
 
 
 def owner_drilldown(spark: SparkSession, location: str) -> DataFrame:
+    """The status lines of the owner behind the standard overview selection."""
     lines = R.status_lines(read_task_tables(spark, location), _periods())
     return R.owner_drilldown(lines, DRILLDOWN_SELECTION)
 
 
 def export_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Counters summed per partner, analytic account and company, with names."""
     return R.export_totals(read_task_tables(spark, location), _periods())
 
 
 def export_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The export: counters by person and project name under report labels."""
     return R.export_rows(read_task_tables(spark, location), _periods())
 
 
 def owner_names(spark: SparkSession, location: str) -> DataFrame:
+    """Status lines with the owner's person name."""
     tables = read_task_tables(spark, location)
     return R.owner_names(R.status_lines(tables, _periods(), with_id=False), tables)
 
 
 def project_names(spark: SparkSession, location: str) -> DataFrame:
+    """Status lines with the project's name."""
     tables = read_task_tables(spark, location)
     return R.project_names(R.status_lines(tables, _periods(), with_id=False), tables)
 
@@ -273,29 +311,35 @@ def project_names(spark: SparkSession, location: str) -> DataFrame:
 
 
 def my_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Overview rows of the standard user."""
     return Q.my_tasks(R.status_overview(read_task_tables(spark, location)), MY_UID)
 
 
 def unassigned(spark: SparkSession, location: str) -> DataFrame:
+    """Overview rows of active tasks without an owner."""
     return Q.unassigned(R.status_overview(read_task_tables(spark, location)))
 
 
 def search_text(spark: SparkSession, location: str) -> DataFrame:
+    """Overview rows matching the standard stage-name and login terms, ignoring case."""
     overview = R.status_overview(read_task_tables(spark, location))
     return Q.search_text(overview, NAME_TERM, LOGIN_TERM)
 
 
 def search_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Overview rows of the standard owner and stage ids."""
     overview = R.status_overview(read_task_tables(spark, location))
     return Q.search_keys(overview, SELECTED_USER_IDS, SELECTED_STAGE_IDS)
 
 
 def display_columns(spark: SparkSession, location: str) -> DataFrame:
+    """The status lines as listed to a multi-company user."""
     lines = R.status_lines(read_task_tables(spark, location), _periods(), with_id=False)
     return Q.display_columns(lines, multi_company=True)
 
 
 def owner_search_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Status lines of owners whose login contains the standard term."""
     tables = read_task_tables(spark, location)
     return Q.owner_search_lines(R.status_lines(tables, _periods()), tables, OWNER_LOGIN_TERM)
 
@@ -308,58 +352,72 @@ def _lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def owner_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Status-line counters summed per owner, with the number of lines."""
     return A.totals_by(_lines(spark, location), "user_id")
 
 
 def project_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Status-line counters summed per project, with the number of lines."""
     return A.totals_by(_lines(spark, location), "project_id")
 
 
 def company_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Status-line counters summed per company, with the number of lines."""
     return A.totals_by(_lines(spark, location), "company_id")
 
 
 def owners_by_stage(spark: SparkSession, location: str) -> DataFrame:
+    """Number of overview rows per stage."""
     return A.owners_by_stage(read_task_tables(spark, location))
 
 
 def stage_owner_task_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Overview rows with the number of active tasks behind each."""
     return A.stage_owner_task_counts(read_task_tables(spark, location))
 
 
 def top_owners_by_open(spark: SparkSession, location: str) -> DataFrame:
+    """The owners with the most open tasks."""
     return A.top_owners_by_open(read_task_tables(spark, location), _periods(), TOP_K)
 
 
 def stage_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Counted tasks per project and stage, with the closed flag."""
     return A.stage_funnel(read_task_tables(spark, location))
 
 
 def unassigned_open_by_project(spark: SparkSession, location: str) -> DataFrame:
+    """Open tasks without an owner per project, and how many are delayed."""
     return A.unassigned_open_by_project(read_task_tables(spark, location), _periods())
 
 
 def approx_owners_per_stage(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct owners of active tasks per stage."""
     return A.approx_owners_per_stage(read_task_tables(spark, location))
 
 
 def approx_overdue_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile of days overdue per project."""
     return A.approx_overdue_quantiles(read_task_tables(spark, location), _periods())
 
 
 def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:
+    """How long tasks stay in each stage, from consecutive stage moves in the feed."""
     return A.stage_dwell_times(read_task_tables(spark, location))
 
 
 def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
+    """Delayed tasks per project in bands of days overdue."""
     return A.overdue_aging_bands(read_task_tables(spark, location), _periods())
 
 
 def lines_change_between_dates(spark: SparkSession, location: str) -> DataFrame:
+    """How each line's counters differ between the comparison date and the report date."""
     return A.lines_change_between_dates(read_task_tables(spark, location), COMPARE_FROM, REPORT_DATE)
 
 
 def status_lines_over_dates(spark: SparkSession, location: str) -> DataFrame:
+    """Status lines for every report date of the standard range."""
     return A.status_lines_over_dates(read_task_tables(spark, location), RANGE_START, RANGE_END)
 
 
@@ -367,10 +425,12 @@ def status_lines_over_dates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def task_log_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """The change feed with repeated deliveries removed."""
     return FD.task_log_dedup(read_task_tables(spark, location).task_log)
 
 
 def task_latest_change(spark: SparkSession, location: str) -> DataFrame:
+    """The most recent change of each task in the feed."""
     return FD.task_latest_change(read_task_tables(spark, location).task_log)
 
 
@@ -383,15 +443,18 @@ def task_snapshot_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def task_deletions(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks removed by the feed, with the time of removal."""
     tables = read_task_tables(spark, location)
     return FD.task_deletions(tables.task_rows, tables.task_log)
 
 
 def point_in_time_status_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Status lines as they stood at the end of the report date, rebuilt from the feed."""
     return _point_in_time(read_task_tables(spark, location), REPORT_DATE)
 
 
 def feed_lateness_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """Per commit day, how many changes reached the feed late and the largest lag."""
     return FD.feed_lateness_by_day(read_task_tables(spark, location).task_log, LATE_AFTER)
 
 
@@ -399,6 +462,7 @@ def feed_lateness_by_day(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_task_tables(spark: SparkSession, location: str) -> DataFrame:
+    """NULL and dangling counts of every reference between the tables."""
     return QA.validate_task_tables(read_task_tables(spark, location))
 
 
@@ -413,10 +477,12 @@ def quarantine_dangling_tasks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_json_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The export as JSON documents of one page each."""
     return _export_json_pages(R.export_rows(read_task_tables(spark, location), _periods()), PAGE_SIZE)
 
 
 def export_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Export totals under their report labels."""
     return R.export_labels(R.export_totals(read_task_tables(spark, location), _periods()))
 
 
@@ -428,10 +494,12 @@ def export_json_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the overview and lines as session views and read the lines view."""
     return published_lines(read_task_tables(spark, location), _periods())
 
 
 def status_report_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Store overview, lines and export for the report date; read the lines back."""
     return _snapshot(read_task_tables(spark, location), _periods(), work_dir(spark, "snapshot"))
 
 
@@ -443,20 +511,24 @@ def _feed(location: str) -> str:
 
 
 def status_lines_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Keep the status lines current while reading the feed as a stream."""
     tables = read_task_tables(spark, location)
     return ST.status_lines_stream(tables, _feed(location), work_dir(spark, "lines-stream"), _periods())
 
 
 def status_overview_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Keep the overview current while reading the feed as a stream."""
     tables = read_task_tables(spark, location)
     return ST.status_overview_stream(tables, _feed(location), work_dir(spark, "overview-stream"))
 
 
 def stage_changes_per_day(spark: SparkSession, location: str) -> DataFrame:
+    """Daily stage moves per target stage, kept by a streaming aggregation."""
     return ST.stage_changes_per_day(spark, _feed(location), work_dir(spark, "stage-moves"))
 
 
 def status_lines_merge(spark: SparkSession, location: str) -> DataFrame:
+    """Keep a stored lines table current by upserting changed groups per micro-batch."""
     tables = read_task_tables(spark, location)
     state = work_dir(spark, "lines-merge")
     return ST.status_lines_merge(tables, _feed(location), state, f"{state}/lines", _periods())
