@@ -5,7 +5,7 @@
 
 Reads the task tables under ``--location`` (one ``<table>.parquet`` each),
 computes the report for the report date and writes it as Parquet (or JSON
-Lines with ``--format json``) to ``--output``, replacing what is there. The
+Lines with ``--format json``) to ``--output``, which must not exist yet. The
 executors write the files; no report rows pass through the driver.
 """
 
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"taskpulse {args.report}").getOrCreate()
     tables = read_task_tables(spark, args.location)
     result = build(tables, args.report, ReportPeriods(args.as_of, args.bounds))
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "json":
         writer.option("ignoreNullFields", "false").json(args.output)
     else:

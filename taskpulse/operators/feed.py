@@ -177,12 +177,12 @@ def task_snapshot_upsert(tasks: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def write_task_table(tasks: DataFrame, path: str) -> None:
-    """Store a merged task table as Parquet, replacing what an earlier run stored there.
+    """Store a merged task table as Parquet in a new folder ``path``.
 
     The merge is a pure function of the stored rows and the feed, so a rerun
-    or a restart after a stop writes the same table.
+    or a restart after a stop writes the same table (into a folder of its own).
     """
-    tasks.write.mode("overwrite").parquet(path)
+    tasks.write.mode("errorifexists").parquet(path)
 
 
 def task_deletions(tasks: DataFrame, log: DataFrame) -> DataFrame:

@@ -140,8 +140,8 @@ def quarantine_dangling_tasks(tables: TaskTables) -> DataFrame:
 
 
 def write_quarantine(flagged: DataFrame, path: str) -> None:
-    """Store the flagged tasks as a Parquet table, replacing an earlier run's."""
-    flagged.write.mode("overwrite").parquet(path)
+    """Store the flagged tasks as a Parquet table in a new folder ``path``."""
+    flagged.write.mode("errorifexists").parquet(path)
 
 
 # --- SQL statements of the same results, for tests ---------------------------

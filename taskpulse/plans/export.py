@@ -38,8 +38,11 @@ def export_json_pages(export: DataFrame, page_size: int) -> DataFrame:
 
 
 def export_json_files(export: DataFrame, path: str) -> None:
-    """Write the export rows as JSON Lines under ``path`` (NULL names kept as null)."""
-    export.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write the export rows as JSON Lines under ``path`` (NULL names kept as null).
+
+    ``path`` must not exist yet; nothing already there is replaced.
+    """
+    export.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_export_json(spark, path: str) -> DataFrame:

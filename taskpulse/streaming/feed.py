@@ -392,14 +392,14 @@ def stage_changes_per_day(
 ) -> DataFrame:
     """Daily stage moves per target stage, kept by a streaming aggregation.
 
-    Each trigger rewrites the small day-by-stage table in full (complete
-    mode), so a replayed batch rewrites the same content.
+    Each trigger emits the whole day-by-stage table (complete mode), stored
+    as that batch's version; a replayed batch rewrites its own version.
     """
     base = state_dir.rstrip("/")
     out = f"{base}/stage_changes_per_day"
 
     def each_batch(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(out)
+        _overwrite_batch(counts, out, batch_id)
 
     query = (
         stage_moves(read_feed_stream(spark, feed_path, max_files_per_trigger))
@@ -410,7 +410,9 @@ def stage_changes_per_day(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select("day", "stage_id", "moves")
+    if not _path_exists(spark, out):
+        return spark.createDataFrame([], "day date, stage_id bigint, moves bigint")
+    return _latest_batch(spark, out).select("day", "stage_id", "moves")
 
 
 def lines_bucket(n_buckets: int):
@@ -439,7 +441,7 @@ def merge_lines(
     except Exception:
         stored = None
     if stored is None:
-        fresh.withColumn("deleted", F.lit(False)).write.mode("overwrite").partitionBy(
+        fresh.withColumn("deleted", F.lit(False)).write.mode("errorifexists").partitionBy(
             "bucket"
         ).parquet(stored_path)
         return {"inserted": fresh.count(), "updated": 0, "deleted": 0}

@@ -72,6 +72,7 @@ STAGES = [
 LINKS = [(1, 100), (2, 100), (3, 100), (4, 100), (7, 100), (8, 100), (1, 200), (7, 200),
          (9, 200), (11, 200), (10, 999)]
 PROJECTS = [(100, 1000), (200, 2000), (300, 2000)]
+# Made-up accounts, logins and people for the test.
 ACCOUNTS = [(1000, "Website"), (2000, "Warehouse")]
 USERS = [(1, "ana", 11), (2, "ben", 12), (3, "ben.alt", 12), (4, "zoe", 14)]
 PARTNERS = [(11, "Ana"), (12, "Ben"), (14, "Zoë")]
