@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.functions.periods import CALENDAR, ReportPeriods
-from taskpulse.operators import stages as S
-from taskpulse.operators import tasks as T
 from taskpulse.operators import counters as C
 from taskpulse.operators import feed as FD
 from taskpulse.operators import quality as QA
+from taskpulse.operators import stages as S
+from taskpulse.operators import tasks as T
 from taskpulse.operators.numbering import with_dense_ids, work_dir
 from taskpulse.plans import reports as R
 from taskpulse.plans import search as Q
@@ -31,8 +31,8 @@ from taskpulse.plans.history import point_in_time_status_lines as _point_in_time
 from taskpulse.plans.snapshot import status_report_snapshot as _snapshot
 from taskpulse.plans.views import published_lines
 from taskpulse.sources.tables import read_task_tables, table_path
-from taskpulse.streaming import feed as ST
 from taskpulse.sources.tables import scan_sources as _scan_sources
+from taskpulse.streaming import feed as ST
 
 # The catalogue's standard parameters.
 REPORT_DATE = dt.date(2024, 12, 4)
@@ -43,7 +43,7 @@ MY_UID = 2
 NAME_TERM = "DONE"
 LOGIN_TERM = "Corp"
 OWNER_LOGIN_TERM = "SUPPORT"
-SELECTED_USER_IDS = (2, 1099511627803, 1099511627962)
+SELECTED_USER_IDS = (1, 2, 3)
 SELECTED_STAGE_IDS = (1, 2, 3, 7, 9)
 DRILLDOWN_SELECTION = ((3, 2), (1, 2))
 TOP_K = 10
