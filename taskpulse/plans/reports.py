@@ -204,22 +204,33 @@ def export_totals(
     """Counters summed per partner, analytic account and company.
 
     Users sharing a partner merge, as do projects sharing an account; equal
-    names alone do not. Names depend on the ids, so they ride along as
-    ``any_value`` instead of widening the grouping key.
+    names alone do not.
     """
     return totals_of_lines(status_lines(tables, periods, rule, with_id=False), tables)
 
 
 def totals_of_lines(lines: DataFrame, tables: TaskTables) -> DataFrame:
-    """Export totals from status lines already computed (with or without ids)."""
+    """Export totals from status lines already computed (with or without ids).
+
+    Lines are mapped to partner and account ids and summed on those ids alone
+    (a hash aggregation of numbers); the partner and account names are joined
+    to the totals afterwards. Lines whose owner, partner, project or account
+    is unknown drop out, as they have no name to show.
+    """
+    users = tables.users.select(F.col("id").alias("user_id"), "partner_id")
+    projects = tables.projects.select(F.col("id").alias("project_id"), "analytic_account_id")
+    partners = tables.partners.select(F.col("id").alias("partner_id"), F.col("name").alias("User"))
+    accounts = tables.accounts.select(
+        F.col("id").alias("analytic_account_id"), F.col("name").alias("Project")
+    )
+    keyed = lines.select(*GROUP_KEYS, *COUNTERS).join(users, "user_id").join(projects, "project_id")
+    sums = keyed.groupBy("partner_id", "analytic_account_id", "company_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNTERS]
+    )
     return (
-        named_lines(lines.select(*GROUP_KEYS, *COUNTERS), tables)
-        .groupBy("partner_id", "analytic_account_id", "company_id")
-        .agg(
-            F.any_value("User").alias("User"),
-            F.any_value("Project").alias("Project"),
-            *[F.sum(c).cast("bigint").alias(c) for c in COUNTERS],
-        )
+        sums.join(partners, "partner_id")
+        .join(accounts, "analytic_account_id")
+        .select("partner_id", "analytic_account_id", "company_id", "User", "Project", *COUNTERS)
     )
 
 

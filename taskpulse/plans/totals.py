@@ -21,7 +21,7 @@ from taskpulse.plans.reports import (
     COUNTED_TASKS_CTE,
     STAGE_OWNERS_CTE,
     STATUS_COUNTERS_CTE,
-    stage_owners,
+    owner_stage_pairs,
     status_lines,
     with_logins,
 )
@@ -37,8 +37,9 @@ def totals_by(lines: DataFrame, key: str) -> DataFrame:
 
 def owners_by_stage(tables: TaskTables) -> DataFrame:
     """Number of overview rows (owners, unassigned counted once) per stage."""
-    return stage_owners(tables).groupBy("stage_id").agg(
-        F.any_value("name").alias("name"), F.count(F.lit(1)).alias("owners")
+    counts = owner_stage_pairs(tables).groupBy("stage_id").agg(F.count(F.lit(1)).alias("owners"))
+    return counts.join(stage_table(tables), "stage_id").select(
+        "stage_id", F.col("stage_name").alias("name"), "owners"
     )
 
 
