@@ -10,7 +10,8 @@ and each micro-batch only adds what its changes move:
    cannot change anything) and stored as ``<state>/applied/batch_id=<n>``.
 2. The touched tasks' earlier versions are read from the task snapshot and
    the earlier applied batches through a broadcast semi-join on the touched
-   ids (size-checked; the big task table is scanned but never shuffled).
+   ids (size-checked; the big task table is scanned once per batch, never
+   shuffled) and saved for the rest of the batch.
 3. The tally of the touched tasks after the batch minus their tally before
    it is added to the previous tally version, and the result is stored as
    ``<state>/<report>/batch_id=<n>``.
@@ -267,7 +268,8 @@ def run_feed_stream(
         batch = state.apply(changes, batch_id)
         ids = batch.select("id")
         ids = broadcast_if(ids, row_count_at_most(ids, TOUCHED_BROADCAST_ROWS))
-        before = state.versions_before(ids, batch_id)
+        # Saved once: finding the earlier versions scans the task table.
+        before = state.versions_before(ids, batch_id).checkpoint(eager=True)
         old = tables.with_tasks(live_tasks(before))
         new = tables.with_tasks(live_tasks(before.unionByName(batch)))
         current = {}
