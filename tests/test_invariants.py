@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
 import pytest
@@ -13,6 +14,7 @@ from taskpulse.operators import feed
 from taskpulse.operators.numbering import with_dense_ids, with_window_ids
 from taskpulse.operators.tasks import counted_tasks
 from taskpulse.plans import reports as R
+from taskpulse.plans import totals as A
 from taskpulse.sources.tables import TaskTables, read_task_tables
 from tests.conftest import assert_same, duck, rows_of
 
@@ -137,3 +139,16 @@ def test_feed_merge_paths_agree(tables, monkeypatch):
     monkeypatch.setattr(feed, "TOUCHED_BROADCAST_ROWS", 0)
     assert rows_of(feed.task_snapshot_upsert(tables.task_rows, tables.task_log)) == split
     assert rows_of(feed.tasks_as_of(tables.task_rows, tables.task_log, "2024-11-15")) == past
+
+
+@pytest.mark.parametrize("bounds", ["midnight", "calendar"])
+def test_over_dates_equal_one_report_per_date(tables, bounds):
+    start, days = dt.date(2024, 11, 27), 9
+    ranged = A.status_lines_over_dates(tables, start, start + dt.timedelta(days=days - 1), bounds=bounds)
+    expected = collections.Counter()
+    for i in range(days):
+        day = start + dt.timedelta(days=i)
+        lines = R.status_lines(tables, ReportPeriods(day, bounds), with_id=False)
+        for r in lines.select(*C.GROUP_KEYS, *C.COUNTERS).collect():
+            expected[(day, *r)] += 1
+    assert rows_of(ranged) == expected
