@@ -39,6 +39,7 @@ REPORT_DATE = dt.date(2024, 12, 4)
 COMPARE_FROM = dt.date(2024, 11, 27)
 RANGE_START = dt.date(2024, 11, 25)
 RANGE_END = dt.date(2024, 12, 8)
+TREND_START = dt.date(2024, 10, 1)
 MY_UID = 2
 NAME_TERM = "DONE"
 LOGIN_TERM = "Corp"
@@ -58,6 +59,7 @@ SQL_PARAMS = {
     "d2": REPORT_DATE.isoformat(),
     "start": RANGE_START.isoformat(),
     "end": RANGE_END.isoformat(),
+    "trend_start": TREND_START.isoformat(),
     "uid": str(MY_UID),
     "name_term": NAME_TERM,
     "login_term": LOGIN_TERM,
@@ -406,6 +408,11 @@ def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:
     return A.stage_dwell_times(read_task_tables(spark, location))
 
 
+def owner_week_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Open and delayed counts per owner at each Monday of the standard trend range."""
+    return A.owner_week_trend(read_task_tables(spark, location), TREND_START, REPORT_DATE)
+
+
 def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
     """Delayed tasks per project in bands of days overdue."""
     return A.overdue_aging_bands(read_task_tables(spark, location), _periods())

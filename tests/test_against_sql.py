@@ -93,6 +93,15 @@ CASES = {
 }
 
 
+def test_owner_week_trend(spark, small_location):
+    params = {**catalog.SQL_PARAMS, "start": catalog.SQL_PARAMS["trend_start"], "end": catalog.SQL_PARAMS["as_of"]}
+    assert_same(
+        catalog.owner_week_trend(spark, small_location),
+        duck(small_location),
+        totals.OWNER_WEEK_TREND_SQL.format(**params),
+    )
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_small_scale(spark, small_location, name):
     job = getattr(catalog, name)
