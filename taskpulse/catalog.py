@@ -68,6 +68,7 @@ SQL_PARAMS = {
     "stage_ids": ", ".join(str(i) for i in SELECTED_STAGE_IDS),
     "drill_uid": str(DRILLDOWN_SELECTION[0][1]),
     "k": str(TOP_K),
+    "page_size": str(PAGE_SIZE),
     "days": str(STALE_DAYS),
     "late_after_us": str(int(LATE_AFTER.total_seconds() * 1_000_000)),
 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.plans.reports import EXPORT_COLUMNS
+from taskpulse.plans.reports import EXPORT_COLUMNS, EXPORT_ROWS_SQL
 
 
 def export_json_pages(export: DataFrame, page_size: int) -> DataFrame:
@@ -52,3 +52,23 @@ def read_export_json(spark, path: str) -> DataFrame:
         "`Finish-Month` BIGINT, `Finish-Week` BIGINT"
     )
     return spark.read.schema(schema).json(path)
+
+
+# --- SQL statement of the same result, for tests -----------------------------
+
+EXPORT_JSON_PAGES_SQL = (
+    "WITH export AS ("
+    + EXPORT_ROWS_SQL
+    + """),
+pages AS (
+    SELECT (id - 1) // {page_size} AS page,
+           list(struct_pack(id := id, "User" := "User", "Project" := "Project",
+                            "Open" := "Open", "Delay" := "Delay",
+                            "Finish-Month" := "Finish-Month", "Finish-Week" := "Finish-Week")
+                ORDER BY id) AS rows
+    FROM export GROUP BY (id - 1) // {page_size}
+)
+SELECT CAST(p.page AS BIGINT) AS page,
+       CAST(to_json(struct_pack(result := coalesce(pages.rows, []))) AS VARCHAR) AS document
+FROM (SELECT page FROM pages UNION SELECT 0) p LEFT JOIN pages ON pages.page = p.page"""
+)

@@ -14,7 +14,7 @@ import pytest
 
 from taskpulse import catalog
 from taskpulse.operators import counters, feed, quality, stages, tasks
-from taskpulse.plans import history, reports, search, totals
+from taskpulse.plans import export, history, reports, search, totals
 from taskpulse.sources.tables import SCAN_SOURCES_SQL, read_task_tables
 from tests.conftest import assert_same, duck
 
@@ -82,6 +82,7 @@ CASES = {
     "feed_lateness_by_day": feed.FEED_LATENESS_BY_DAY_SQL,
     "validate_task_tables": quality.VALIDATE_TASK_TABLES_SQL,
     "quarantine_dangling_tasks": quality.QUARANTINE_DANGLING_TASKS_SQL,
+    "export_json_pages": export.EXPORT_JSON_PAGES_SQL,
     "export_json_files": reports.EXPORT_ROWS_SQL,
     "export_labels": reports.EXPORT_LABELS_SQL,
     "publish_views": reports.STATUS_LINES_SQL,
@@ -129,6 +130,7 @@ def test_small_scale(spark, small_location, name):
         "lines_change_between_dates",
         "search_text",
         "stage_owner_task_counts",
+        "export_json_pages",
     ],
 )
 def test_odd_tables(spark, odd_location, name):
