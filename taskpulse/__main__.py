@@ -21,13 +21,17 @@ from taskpulse.plans import reports
 from taskpulse.plans import totals
 from taskpulse.sources.tables import TaskTables, read_task_tables
 
+def _totals(key: str):
+    return lambda t, p: totals.totals_by(reports.status_lines(t, p, with_id=False), key)
+
+
 REPORTS = {
     "status_lines": lambda t, p: reports.status_lines(t, p),
     "status_overview": lambda t, p: reports.status_overview(t),
     "export_rows": lambda t, p: reports.export_rows(t, p),
-    "owner_totals": lambda t, p: totals.totals_by(reports.status_lines(t, p, with_id=False), "user_id"),
-    "project_totals": lambda t, p: totals.totals_by(reports.status_lines(t, p, with_id=False), "project_id"),
-    "company_totals": lambda t, p: totals.totals_by(reports.status_lines(t, p, with_id=False), "company_id"),
+    "owner_totals": _totals("user_id"),
+    "project_totals": _totals("project_id"),
+    "company_totals": _totals("company_id"),
     "stage_funnel": lambda t, p: totals.stage_funnel(t),
     "overdue_aging_bands": lambda t, p: totals.overdue_aging_bands(t, p),
     "validate_task_tables": lambda t, p: validate_task_tables(t),

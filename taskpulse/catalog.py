@@ -421,7 +421,8 @@ def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
 
 def lines_change_between_dates(spark: SparkSession, location: str) -> DataFrame:
     """How each line's counters differ between the comparison date and the report date."""
-    return A.lines_change_between_dates(read_task_tables(spark, location), COMPARE_FROM, REPORT_DATE)
+    tables = read_task_tables(spark, location)
+    return A.lines_change_between_dates(tables, COMPARE_FROM, REPORT_DATE)
 
 
 def status_lines_over_dates(spark: SparkSession, location: str) -> DataFrame:
@@ -486,7 +487,8 @@ def quarantine_dangling_tasks(spark: SparkSession, location: str) -> DataFrame:
 
 def export_json_pages(spark: SparkSession, location: str) -> DataFrame:
     """The export as JSON documents of one page each."""
-    return _export_json_pages(R.export_rows(read_task_tables(spark, location), _periods()), PAGE_SIZE)
+    export = R.export_rows(read_task_tables(spark, location), _periods())
+    return _export_json_pages(export, PAGE_SIZE)
 
 
 def export_labels(spark: SparkSession, location: str) -> DataFrame:
@@ -521,7 +523,8 @@ def _feed(location: str) -> str:
 def status_lines_stream(spark: SparkSession, location: str) -> DataFrame:
     """Keep the status lines current while reading the feed as a stream."""
     tables = read_task_tables(spark, location)
-    return ST.status_lines_stream(tables, _feed(location), work_dir(spark, "lines-stream"), _periods())
+    state = work_dir(spark, "lines-stream")
+    return ST.status_lines_stream(tables, _feed(location), state, _periods())
 
 
 def status_overview_stream(spark: SparkSession, location: str) -> DataFrame:

@@ -100,12 +100,15 @@ def validate_task_tables(tables: TaskTables) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
         .cast("bigint")
         .alias("null_rows"),
-        F.coalesce(F.sum(F.when(dangling, F.col("rows"))), F.lit(0)).cast("bigint").alias("dangling_rows"),
+        F.coalesce(F.sum(F.when(dangling, F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("dangling_rows"),
         F.count_if(dangling).alias("dangling_values"),
     )
     # One row per reference even when its table is empty.
     names = per_ref.sparkSession.createDataFrame(
-        [(_ref_name(t, c), f"{target}.id") for t, c, target in REFERENCES], "ref string, target string"
+        [(_ref_name(t, c), f"{target}.id") for t, c, target in REFERENCES],
+        "ref string, target string",
     )
     return names.join(per_ref, "ref", "left").select(
         "ref",

@@ -98,7 +98,8 @@ def owner_logins(tables: TaskTables) -> DataFrame:
     unowned = active.where(F.col("user_id").isNull()).withColumn(
         "login", F.lit(None).cast("string")
     )
-    return owned.select("id", "user_id", "login").unionByName(unowned.select("id", "user_id", "login"))
+    cols = ("id", "user_id", "login")
+    return owned.select(*cols).unionByName(unowned.select(*cols))
 
 
 def delayed_task_list(counted: DataFrame, periods: ReportPeriods) -> DataFrame:

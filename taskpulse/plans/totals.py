@@ -284,10 +284,17 @@ def status_lines_over_dates(
 
     spans = F.array(
         interval(0, is_open, lo, hi),
-        interval(1, is_open & F.col("date_deadline").isNotNull(), F.date_add("date_deadline", 1), hi),
+        interval(
+            1, is_open & F.col("date_deadline").isNotNull(), F.date_add("date_deadline", 1), hi
+        ),
         interval(2, closed & f.isNull(), lo, hi),
         interval(2, closed & f.isNotNull() & month_ok, month_first, month_last),
-        interval(3, closed & f.isNotNull() & week_ok, F.date_add(week_monday, 7), F.date_add(week_monday, 13)),
+        interval(
+            3,
+            closed & f.isNotNull() & week_ok,
+            F.date_add(week_monday, 7),
+            F.date_add(week_monday, 13),
+        ),
     )
     span = F.explode(F.filter(spans, lambda s: s.isNotNull())).alias("s")
     clipped = counted.select(*GROUP_KEYS, span).select(
@@ -307,7 +314,9 @@ def status_lines_over_dates(
         F.col("p.d").alias("d"),
         *[F.when(F.col("k") == i, F.col("p.v")).otherwise(0).alias(f"s{i}") for i in range(4)],
     )
-    per_day = steps.groupBy(*GROUP_KEYS, "d").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(4)])
+    per_day = steps.groupBy(*GROUP_KEYS, "d").agg(
+        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(4)]
+    )
     w = Window.partitionBy(*GROUP_KEYS).orderBy("d")
     running = Window.partitionBy(*GROUP_KEYS).orderBy("d").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -487,7 +487,8 @@ def merge_lines(
         .partitionBy("bucket")
         .parquet(stored_path)
     )
-    counts = {r["kind"]: r["n"] for r in diff.groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    kinds = diff.groupBy("kind").agg(F.count("*").alias("n")).collect()
+    counts = {r["kind"]: r["n"] for r in kinds}
     return {k: int(counts.get(k, 0)) for k in ("inserted", "updated", "deleted")}
 
 
