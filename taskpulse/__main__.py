@@ -16,7 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.functions.periods import BOUNDS, MIDNIGHT, ReportPeriods
-from taskpulse.operators.quality import validate_task_tables
+from taskpulse.operators.quality import require_valid_references, validate_task_tables
 from taskpulse.plans import reports
 from taskpulse.plans import totals
 from taskpulse.sources.tables import TaskTables, read_task_tables
@@ -50,10 +50,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder to write the result to")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--bounds", choices=list(BOUNDS), default=MIDNIGHT)
+    parser.add_argument(
+        "--max-dangling-share",
+        type=float,
+        help="check every reference first and stop if more than this share of a "
+        "reference's values point to missing rows",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"taskpulse {args.report}").getOrCreate()
     tables = read_task_tables(spark, args.location)
+    if args.max_dangling_share is not None:
+        require_valid_references(tables, args.max_dangling_share)
     result = build(tables, args.report, ReportPeriods(args.as_of, args.bounds))
     writer = result.write.mode("errorifexists")
     if args.format == "json":

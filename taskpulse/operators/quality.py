@@ -90,13 +90,14 @@ def dangling_pairs(tables: TaskTables, refs) -> DataFrame:
     return counts.join(_target_ids(tables, refs), ["ref", "value"], "left_anti")
 
 
-def validate_task_tables(tables: TaskTables) -> DataFrame:
-    """Per reference: rows with NULL, rows whose value has no target, and such values."""
+def reference_counts(tables: TaskTables) -> DataFrame:
+    """Per reference: all rows, rows with NULL, dangling rows and dangling values."""
     counts = _value_counts(tables, REFERENCES)
     found = _target_ids(tables, REFERENCES).withColumn("_found", F.lit(True))
     marked = counts.join(found, ["ref", "value"], "left")
     dangling = F.col("value").isNotNull() & F.col("_found").isNull()
     per_ref = marked.groupBy("ref").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
         .cast("bigint")
         .alias("null_rows"),
@@ -115,11 +116,38 @@ def validate_task_tables(tables: TaskTables) -> DataFrame:
         "target",
         *[
             F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-            for c in ("null_rows", "dangling_rows", "dangling_values")
+            for c in ("rows", "null_rows", "dangling_rows", "dangling_values")
         ],
     )
 
 
+def validate_task_tables(tables: TaskTables) -> DataFrame:
+    """Per reference: rows with NULL, rows whose value has no target, and such values."""
+    return reference_counts(tables).drop("rows")
+
+
+class ReferenceCheckFailed(ValueError):
+    """Some reference has more dangling rows than allowed."""
+
+
+def require_valid_references(tables: TaskTables, max_dangling_share: float) -> list[dict]:
+    """Validate every reference before reports run; fail when one is too broken.
+
+    A reference fails when its dangling rows exceed ``max_dangling_share`` of
+    its non-NULL rows. Returns the eight result rows (one per reference, so
+    collecting them is safe) for logging.
+    """
+    report = [r.asDict() for r in reference_counts(tables).collect()]
+    failed = []
+    for r in report:
+        with_value = r["rows"] - r["null_rows"]
+        if with_value and r["dangling_rows"] / with_value > max_dangling_share:
+            failed.append(f"{r['ref']}: {r['dangling_rows']} of {with_value} values dangle")
+    if failed:
+        raise ReferenceCheckFailed("; ".join(failed))
+    return report
+
+
 def quarantine_dangling_tasks(tables: TaskTables) -> DataFrame:
     """Tasks pointing to a stage, owner, project or company that does not exist.
 

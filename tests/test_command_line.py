@@ -6,6 +6,7 @@ import pytest
 
 from taskpulse.__main__ import main
 from taskpulse.functions.periods import ReportPeriods
+from taskpulse.operators.quality import ReferenceCheckFailed, require_valid_references
 from taskpulse.plans.reports import status_lines
 from taskpulse.sources.tables import SourceSchemaError, TaskTables, read_task_tables
 from tests.conftest import rows_of
@@ -24,6 +25,16 @@ def test_command_writes_json(spark, small_location, scratch_dir):
     assert spark.read.json(out).count() > 0
 
 
+def test_reference_check_before_the_report(spark, small_location, scratch_dir):
+    report = require_valid_references(read_task_tables(spark, small_location), 0.5)
+    assert len(report) == 8
+    with pytest.raises(ReferenceCheckFailed, match="project_task"):
+        main([
+            "status_lines", "--location", small_location, "--as-of", "2024-12-04",
+            "--output", f"{scratch_dir}/never", "--max-dangling-share", "0",
+        ])
+
+
 def test_tables_from_the_catalog(spark, small_location):
     files = read_task_tables(spark, small_location)
     for name in ("project_task", "project_task_type", "project_task_type_rel", "project_project"):
