@@ -225,8 +225,17 @@ class FeedState:
         )
 
     def versions_before(self, ids: DataFrame, batch_id: int) -> DataFrame:
-        """The versions of the tasks in ``ids`` from the snapshot and earlier batches."""
-        rows = row_versions(self.tables.task_rows.join(ids, "id", "left_semi"))
+        """The versions of the tasks in ``ids`` from the snapshot and earlier batches.
+
+        The range of touched ids is pushed to the task scan as literal bounds,
+        so Parquet statistics skip row groups outside it (changes tend to hit
+        recent tasks, whose ids are close together).
+        """
+        lo, hi = ids.agg(F.min("id"), F.max("id")).first()
+        snapshot = self.tables.task_rows
+        if lo is not None:
+            snapshot = snapshot.where(F.col("id").between(lo, hi))
+        rows = row_versions(snapshot.join(ids, "id", "left_semi"))
         return rows.unionByName(self.changes_before(batch_id).join(ids, "id", "left_semi"))
 
     def tasks(self, upto_batch: int) -> DataFrame:
