@@ -170,7 +170,7 @@ def test_overdue_quantiles_within_rank_error(spark, small_location):
         for q, v in ((0.5, r.p50_days), (0.9, r.p90_days)):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert any(abs(rank - target) <= max(1, 0.01 * n) for rank in ranks)
+            assert any(abs(rank - target) <= 0.01 * n for rank in ranks)
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -195,4 +195,4 @@ def test_stage_dwell_times_against_exact_figures(spark, small_location):
         for q, v in ((0.5, r.p50_days), (0.9, r.p90_days)):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-12)]
-            assert any(abs(rank - target) <= max(1, 0.01 * len(values)) for rank in ranks)
+            assert any(abs(rank - target) <= 0.01 * len(values) for rank in ranks)
