@@ -111,3 +111,12 @@ def test_quarantine_table(spark, odd_location, scratch_dir):
     stored = spark.read.parquet(path)
     assert rows_of(stored) == rows_of(flagged)
     assert stored.where(~(F.col("bad_stage") | F.col("bad_user") | F.col("bad_project") | F.col("bad_company"))).count() == 0
+
+
+def test_json_files_round_trip_with_no_rows(spark, tables, scratch_dir):
+    export = R.export_rows(tables, ReportPeriods(AS_OF)).where(F.lit(False))
+    path = f"{scratch_dir}/empty-export"
+    export_json_files(export, path)
+    back = read_export_json(spark, path)
+    assert back.count() == 0
+    assert back.columns == export.columns
