@@ -53,3 +53,8 @@ def test_task_scan_reads_only_needed_columns(tables):
     scan = [line for line in plan.splitlines() if "project_task.parquet" in line][0]
     assert "name" not in scan.split("ReadSchema")[1]
     assert "create_date" not in scan
+
+
+def test_export_sums_numbers_only(tables):
+    plan = plan_of(R.export_totals(tables, ReportPeriods("2024-12-04")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
