@@ -154,6 +154,9 @@ def test_lines_stream_with_compaction(spark, tables, small_location, scratch_dir
     final = ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
     assert os.path.isdir(f"{state}/compacted/upto=1") and os.path.isdir(f"{state}/compacted/upto=3")
     assert_same(final, con, history.MERGED_STATUS_LINES_SQL.format(as_of=AS_OF))
+    last = max(int(p.split("=")[1]) for p in os.listdir(f"{state}/applied") if p.startswith("batch_id="))
+    merged = ST.FeedState(tables, state, compact_every=2).tasks(last)
+    assert rows_of(merged) == rows_of(task_snapshot_upsert(tables.task_rows, tables.task_log))
 
 
 def test_streams_before_any_change(spark, tables, scratch_dir):
