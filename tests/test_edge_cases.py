@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import CALENDAR, ReportPeriods
-from taskpulse.operators.stages import closed_stages, stage_rank
+from taskpulse.operators.stages import ClosingRule, closed_stages, stage_rank
 from taskpulse.plans import reports as R
 from taskpulse.plans import search as Q
 from taskpulse.plans import totals as A
@@ -218,3 +218,14 @@ def test_display_columns(tables):
         "project_id", "nbr_open", "nbr_open_delay", "nbr_done_month", "nbr_done_lastwk"
     ]
     assert Q.display_columns(lines, True).columns[-1] == "company_id"
+
+
+def test_custom_closing_rule(tables):
+    by_sequence = ClosingRule(stage_ids=(), min_sequence=100)
+    assert {r[0] for r in closed_stages(tables, by_sequence).collect()} == {9}
+    by_id = ClosingRule(stage_ids=(7,), min_sequence=1000)
+    assert {r[0] for r in closed_stages(tables, by_id).collect()} == {7}
+    lines = rows(R.status_lines(tables, ReportPeriods(AS_OF), by_id))
+    # Tasks in stage 8 and 9 are open now; stage 7 still closes tasks 4, 6-9 and 17.
+    line = next(r for r in lines if r[1:3] == (1, 100) and r[7] == 1)
+    assert line[3:7] == (5, 1, 4, 2)
