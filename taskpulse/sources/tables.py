@@ -122,63 +122,75 @@ def conform(df: DataFrame, table: str, columns: Iterable[str] | None = None) ->
     return df.select(*picked)
 
 
-def read_table(
-    spark: SparkSession, location: str, table: str, columns: Iterable[str] | None = None
-) -> DataFrame:
-    """Read one table from ``location`` with its declared types."""
+def read_raw_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """One table from ``location`` as stored (all columns, stored types)."""
     if table not in DECLARED_COLUMNS:
         raise SourceSchemaError(f"unknown table {table!r}")
     path = table_path(location, table)
     try:
-        raw = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         raise SourceSchemaError(f"{table}: table not found at {path}") from exc
-    return conform(raw, table, columns)
+
+
+def read_table(
+    spark: SparkSession, location: str, table: str, columns: Iterable[str] | None = None
+) -> DataFrame:
+    """Read one table from ``location`` with its declared types."""
+    return conform(read_raw_table(spark, location, table), table, columns)
 
 
 class TaskTables:
     """The task tables of one database snapshot, read lazily and typed.
 
-    Build it with :meth:`read` for tables stored under a location, or with
-    :meth:`from_frames` for DataFrames already in hand (tests, catalog tables,
-    JDBC reads). Each property returns the typed DataFrame of one table.
+    Build it with :meth:`read` for tables stored under a location, with
+    :meth:`from_catalog` for catalog tables and views, or with
+    :meth:`from_frames` for DataFrames already in hand (tests, JDBC reads).
+    Each property returns the typed DataFrame of one table.
     """
 
-    def __init__(self, loader: Callable[[str, tuple[str, ...] | None], DataFrame]):
-        self._loader = loader
+    def __init__(self, raw_loader: Callable[[str], DataFrame]):
+        self._raw_loader = raw_loader
+        self._raw_cache: dict[str, DataFrame] = {}
         self._cache: dict[tuple[str, tuple[str, ...] | None], DataFrame] = {}
         # Results of size checks and similar facts, computed once per snapshot.
         self.memo: dict[str, object] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> TaskTables:
-        return cls(lambda table, cols: read_table(spark, location, table, cols))
+        return cls(lambda table: read_raw_table(spark, location, table))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> TaskTables:
         """Tables registered in the session catalog (or temp views), by their names."""
 
-        def load(table: str, cols: tuple[str, ...] | None) -> DataFrame:
+        def load(table: str) -> DataFrame:
             name = f"{database}.{table}" if database else table
             if not spark.catalog.tableExists(name):
                 raise SourceSchemaError(f"{table}: no table or view named {name}")
-            return conform(spark.table(name), table, cols)
+            return spark.table(name)
 
         return cls(load)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> TaskTables:
-        def load(table: str, cols: tuple[str, ...] | None) -> DataFrame:
+        def load(table: str) -> DataFrame:
             if table not in frames:
                 raise SourceSchemaError(f"{table}: table not given")
-            return conform(frames[table], table, cols)
+            return frames[table]
 
         return cls(load)
 
+    def raw(self, name: str) -> DataFrame:
+        """A table as stored, before the typed projection (partition columns kept)."""
+        if name not in self._raw_cache:
+            self._raw_cache[name] = self._raw_loader(name)
+        return self._raw_cache[name]
+
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         key = (name, tuple(columns) if columns is not None else None)
         if key not in self._cache:
-            self._cache[key] = self._loader(name, key[1])
+            self._cache[key] = conform(self.raw(name), name, key[1])
         return self._cache[key]
 
     @property
@@ -227,10 +239,8 @@ class TaskTables:
         """The same tables with project_task replaced (e.g. by a merged snapshot)."""
         parent = self
 
-        def load(table: str, cols: tuple[str, ...] | None) -> DataFrame:
-            if table == "project_task":
-                return conform(tasks, table, cols)
-            return parent.table(table, cols)
+        def load(table: str) -> DataFrame:
+            return tasks if table == "project_task" else parent.raw(table)
 
         child = TaskTables(load)
         # Facts about the other tables (such as size checks) still hold.

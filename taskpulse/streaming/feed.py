@@ -50,7 +50,7 @@ from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
 from taskpulse.operators.tasks import active_tasks, counted_tasks
 from taskpulse.plans.reports import line_order, overview_order, with_logins
-from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables
+from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables, conform
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in DECLARED_COLUMNS["project_task_log"].items())
 
@@ -93,6 +93,30 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+# Partition column of a task table stored by hash bucket of the task id.
+TASK_BUCKET = "task_bucket"
+
+
+def task_bucket(task_id: Column, buckets: int) -> Column:
+    """The hash bucket (0..buckets-1) of a task id."""
+    return F.pmod(F.xxhash64(task_id), F.lit(buckets)).cast("int")
+
+
+def write_tasks_by_bucket(tasks: DataFrame, path: str, buckets: int) -> None:
+    """Store a task table partitioned by the hash bucket of the task id.
+
+    Read from such a layout, a change-feed stream given the same
+    ``task_buckets`` reads, for each micro-batch, only the buckets holding the
+    tasks that the batch touches. ``path`` must not exist yet.
+    """
+    (
+        tasks.withColumn(TASK_BUCKET, task_bucket(F.col("id"), buckets))
+        .write.mode("errorifexists")
+        .partitionBy(TASK_BUCKET)
+        .parquet(path)
+    )
+
+
 def _version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The stored version with the highest batch id below ``batch_id``, if any."""
     if not _path_exists(spark, path):
@@ -176,12 +200,19 @@ class FeedState:
     one compacted folder plus at most ``compact_every`` recent batches.
     """
 
-    def __init__(self, tables: TaskTables, state_dir: str, compact_every: int = 50):
+    def __init__(
+        self,
+        tables: TaskTables,
+        state_dir: str,
+        compact_every: int = 50,
+        task_buckets: int | None = None,
+    ):
         self.tables = tables
         self.state_dir = state_dir.rstrip("/")
         self.applied_path = f"{self.state_dir}/applied"
         self.compacted_path = f"{self.state_dir}/compacted"
         self.compact_every = compact_every
+        self.task_buckets = task_buckets
 
     @property
     def spark(self) -> SparkSession:
@@ -229,10 +260,18 @@ class FeedState:
 
         The range of touched ids is pushed to the task scan as literal bounds,
         so Parquet statistics skip row groups outside it (changes tend to hit
-        recent tasks, whose ids are close together).
+        recent tasks, whose ids are close together). A task table stored by
+        hash bucket (:func:`write_tasks_by_bucket`) is read only in the
+        buckets of the touched tasks.
         """
         lo, hi = ids.agg(F.min("id"), F.max("id")).first()
-        snapshot = self.tables.task_rows
+        stored = self.tables.raw("project_task")
+        if self.task_buckets and TASK_BUCKET in stored.columns:
+            # At most task_buckets values, so collecting them is safe.
+            buckets = ids.select(task_bucket(F.col("id"), self.task_buckets).alias("b")).distinct()
+            touched = sorted(r.b for r in buckets.collect())
+            stored = stored.where(F.col(TASK_BUCKET).isin(touched))
+        snapshot = conform(stored, "project_task")
         if lo is not None:
             snapshot = snapshot.where(F.col("id").between(lo, hi))
         rows = row_versions(snapshot.join(ids, "id", "left_semi"))
@@ -262,6 +301,7 @@ def run_feed_stream(
     available_now: bool = True,
     on_batch: Callable[[dict[str, DataFrame], int], None] | None = None,
     compact_every: int = 50,
+    task_buckets: int | None = None,
 ):
     """Apply the feed under ``feed_path`` and keep each tally current.
 
@@ -271,7 +311,7 @@ def run_feed_stream(
     done; otherwise it returns the running query.
     """
     spark = tables.tasks.sparkSession
-    state = FeedState(tables, state_dir, compact_every)
+    state = FeedState(tables, state_dir, compact_every, task_buckets)
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
         batch = state.apply(changes, batch_id)

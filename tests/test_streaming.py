@@ -19,7 +19,7 @@ from taskpulse.operators.counters import COUNTERS, GROUP_KEYS
 from taskpulse.operators.feed import STAGE_CHANGES_PER_DAY_SQL, task_snapshot_upsert
 from taskpulse.plans import history
 from taskpulse.plans.reports import status_lines, status_overview
-from taskpulse.sources.tables import read_task_tables
+from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables, read_task_tables
 from taskpulse.streaming import feed as ST
 from tests.conftest import assert_same, duck, rows_of
 
@@ -170,3 +170,26 @@ def test_streams_before_any_change(spark, tables, scratch_dir):
     stored = ST.status_lines_merge(tables, feed_dir, f"{scratch_dir}/c", f"{scratch_dir}/lines", periods)
     expected = status_lines(tables, periods, with_id=False).select(*GROUP_KEYS, *COUNTERS)
     assert rows_of(stored) == rows_of(expected)
+
+
+def test_lines_stream_on_tasks_stored_by_bucket(spark, tables, small_location, scratch_dir):
+    con = duck(small_location)
+    stored = f"{scratch_dir}/tasks"
+    ST.write_tasks_by_bucket(tables.task_rows, stored, 16)
+    frames = {name: tables.raw(name) for name in DECLARED_COLUMNS if name != "project_task"}
+    frames["project_task"] = spark.read.parquet(stored)
+    bucketed = TaskTables.from_frames(frames)
+    feed_dir = f"{scratch_dir}/feed"
+    split_feed(con, feed_dir, 3)
+    state = f"{scratch_dir}/state"
+    periods = ReportPeriods(AS_OF)
+    final = ST.status_lines_stream(
+        bucketed, feed_dir, state, periods, max_files_per_trigger=1, task_buckets=16
+    )
+    assert_same(final, con, history.MERGED_STATUS_LINES_SQL.format(as_of=AS_OF))
+
+    touched = spark.createDataFrame([(1099511627777,), (1099511627800,)], "id bigint")
+    versions = ST.FeedState(bucketed, state, task_buckets=16).versions_before(touched, 99)
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line and "task_bucket" in line]
+    assert scan and "task_bucket" in scan[0].split("PartitionFilters")[1].split("]")[0]
