@@ -6,7 +6,10 @@
 Reads the task tables under ``--location`` (one ``<table>.parquet`` each),
 computes the report for the report date and writes it as Parquet (or JSON
 Lines with ``--format json``) to ``--output``, which must not exist yet. The
-executors write the files; no report rows pass through the driver.
+daily ``status_report_snapshot`` instead keeps three tables under ``--output``
+(overview, lines, export), partitioned by report date, and replaces only the
+partitions of the date it runs for. The executors write the files; no report
+rows pass through the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from taskpulse.functions.periods import BOUNDS, MIDNIGHT, ReportPeriods
 from taskpulse.operators.quality import require_valid_references, validate_task_tables
 from taskpulse.plans import reports
 from taskpulse.plans import totals
+from taskpulse.plans.snapshot import status_report_snapshot
 from taskpulse.sources.tables import TaskTables, read_task_tables
 
 def _totals(key: str):
@@ -38,13 +42,17 @@ REPORTS = {
 }
 
 
+# The daily snapshot writes its own date-partitioned tables under --output.
+SNAPSHOT = "status_report_snapshot"
+
+
 def build(tables: TaskTables, report: str, periods: ReportPeriods) -> DataFrame:
     return REPORTS[report](tables, periods)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="taskpulse", description=__doc__.splitlines()[0])
-    parser.add_argument("report", choices=sorted(REPORTS))
+    parser.add_argument("report", choices=sorted([*REPORTS, SNAPSHOT]))
     parser.add_argument("--location", required=True, help="folder holding <table>.parquet files")
     parser.add_argument("--as-of", required=True, help="report date, YYYY-MM-DD")
     parser.add_argument("--output", required=True, help="folder to write the result to")
@@ -62,7 +70,12 @@ def main(argv: list[str] | None = None) -> None:
     tables = read_task_tables(spark, args.location)
     if args.max_dangling_share is not None:
         require_valid_references(tables, args.max_dangling_share)
-    result = build(tables, args.report, ReportPeriods(args.as_of, args.bounds))
+    periods = ReportPeriods(args.as_of, args.bounds)
+    if args.report == SNAPSHOT:
+        # Replaces only this date's partitions of the three stored tables.
+        status_report_snapshot(tables, periods, args.output)
+        return
+    result = build(tables, args.report, periods)
     writer = result.write.mode("errorifexists")
     if args.format == "json":
         writer.option("ignoreNullFields", "false").json(args.output)

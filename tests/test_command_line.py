@@ -25,6 +25,19 @@ def test_command_writes_json(spark, small_location, scratch_dir):
     assert spark.read.json(out).count() > 0
 
 
+def test_command_runs_the_daily_snapshot(spark, small_location, scratch_dir):
+    base = f"{scratch_dir}/daily"
+    for day in ("2024-12-03", "2024-12-04", "2024-12-04"):
+        main(["status_report_snapshot", "--location", small_location, "--as-of", day, "--output", base])
+    lines = spark.read.parquet(f"{base}/status_lines")
+    assert {r[0].isoformat() for r in lines.select("report_date").distinct().collect()} == {
+        "2024-12-03", "2024-12-04"
+    }
+    expected = status_lines(read_task_tables(spark, small_location), ReportPeriods("2024-12-04"))
+    stored = lines.where("report_date = DATE'2024-12-04'").select(*expected.columns)
+    assert rows_of(stored) == rows_of(expected)
+
+
 def test_reference_check_before_the_report(spark, small_location, scratch_dir):
     report = require_valid_references(read_task_tables(spark, small_location), 0.5)
     assert len(report) == 8
