@@ -409,6 +409,11 @@ def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:
     return A.stage_dwell_times(read_task_tables(spark, location))
 
 
+def reopened_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Moves from a closed stage back to an open one, per project and week."""
+    return A.reopened_tasks(read_task_tables(spark, location))
+
+
 def owner_week_trend(spark: SparkSession, location: str) -> DataFrame:
     """Open and delayed counts per owner at each Monday of the standard trend range."""
     return A.owner_week_trend(read_task_tables(spark, location), TREND_START, REPORT_DATE)

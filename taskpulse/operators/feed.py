@@ -211,17 +211,26 @@ def stage_moves(log: DataFrame) -> DataFrame:
     """Distinct changes that moved a task's stage: created or written with the
     stage-change time equal to the commit time."""
     distinct = task_log_dedup(
-        log.select("change_id", "task_id", "op", "write_date", "stage_id", "date_last_stage_update")
+        log.select(
+            "change_id",
+            "task_id",
+            "op",
+            "write_date",
+            "stage_id",
+            "project_id",
+            "date_last_stage_update",
+        )
     )
     return distinct.where(
         F.col("op").isin("create", "write")
         & (F.col("date_last_stage_update") == F.col("write_date"))
-    ).select("change_id", "task_id", "write_date", "stage_id")
+    ).select("change_id", "task_id", "write_date", "stage_id", "project_id")
 
 
 def stage_stays(log: DataFrame) -> DataFrame:
     """Each stay in a stage between two consecutive stage moves of a task.
 
+    Each stay also names the stage moved to next and that move's project.
     Moves are numbered 1..n in (task, commit time, change id) order by the
     distributed dense numbering, whose range partitioning splits even a task
     with a huge share of all moves; each move then meets the next number in an
@@ -235,6 +244,8 @@ def stage_stays(log: DataFrame) -> DataFrame:
         (F.col("seq") - 1).alias("seq"),
         F.col("task_id").alias("next_task"),
         F.col("write_date").alias("left_at"),
+        F.col("stage_id").alias("next_stage_id"),
+        F.col("project_id").alias("next_project_id"),
     )
     pairs = numbered.join(following, "seq").where(F.col("task_id") == F.col("next_task"))
     return pairs.select(
@@ -243,6 +254,8 @@ def stage_stays(log: DataFrame) -> DataFrame:
         F.col("write_date").alias("entered_at"),
         "left_at",
         lag_micros(F.col("write_date"), F.col("left_at")).alias("stay_us"),
+        "next_stage_id",
+        "next_project_id",
     )
 
 
@@ -335,14 +348,17 @@ GROUP BY CAST(write_date AS DATE), stage_id"""
 
 STAGE_STAYS_SQL = """
 WITH moves AS (
-    SELECT DISTINCT change_id, task_id, write_date, stage_id FROM project_task_log
+    SELECT DISTINCT change_id, task_id, write_date, stage_id, project_id FROM project_task_log
     WHERE op IN ('create', 'write') AND date_last_stage_update = write_date
 ),
 paired AS (
     SELECT task_id, stage_id, write_date,
-           lead(write_date) OVER (PARTITION BY task_id ORDER BY write_date, change_id) AS left_at
+           lead(write_date) OVER w AS left_at,
+           lead(stage_id) OVER w AS next_stage_id,
+           lead(project_id) OVER w AS next_project_id
     FROM moves
+    WINDOW w AS (PARTITION BY task_id ORDER BY write_date, change_id)
 )
 SELECT task_id, stage_id, write_date AS entered_at, left_at,
-       date_diff('microsecond', write_date, left_at) AS stay_us
+       date_diff('microsecond', write_date, left_at) AS stay_us, next_stage_id, next_project_id
 FROM paired WHERE left_at IS NOT NULL"""

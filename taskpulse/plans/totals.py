@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import CALENDAR, MIDNIGHT, ReportPeriods, to_date
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS
-from taskpulse.operators.feed import stage_stays
+from taskpulse.operators.feed import STAGE_STAYS_SQL, stage_stays
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, closure_lookup, stage_table
 from taskpulse.operators.tasks import active_tasks, counted_tasks, delayed_task_list, open_tasks
 from taskpulse.plans.reports import (
@@ -132,6 +132,33 @@ def approx_overdue_quantiles(
     )
 
 
+def reopened_tasks(tables: TaskTables, rule: ClosingRule = DEFAULT_RULE) -> DataFrame:
+    """Moves from a closed stage straight back to an open one, per project and week.
+
+    From consecutive stage moves of each task in the change feed (see
+    :func:`stage_stays`): a reopening is a move into an open stage right after
+    a move into a closed one. Counted per project of the reopening change
+    (NULL a value) and Monday of its week: reopenings, and distinct tasks.
+    """
+    flags = closure_lookup(tables, rule).select("stage_id", "is_closed")
+    stays = stage_stays(tables.task_log)
+    came = flags.select(F.col("stage_id"), F.col("is_closed").alias("from_closed"))
+    went = flags.select(
+        F.col("stage_id").alias("next_stage_id"), F.col("is_closed").alias("to_closed")
+    )
+    moves = stays.join(came, "stage_id").join(went, "next_stage_id")
+    reopened = moves.where(F.col("from_closed") & ~F.col("to_closed"))
+    per_task = reopened.groupBy(
+        F.col("next_project_id").alias("project_id"),
+        F.trunc(F.to_date("left_at"), "week").alias("week_start"),
+        "task_id",
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_task.groupBy("project_id", "week_start").agg(
+        F.sum("n").cast("bigint").alias("reopenings"),
+        F.count(F.lit(1)).alias("tasks"),
+    )
+
+
 def owner_week_trend(
     tables: TaskTables,
     start: dt.date | str,
@@ -508,3 +535,19 @@ FROM counted c CROSS JOIN mondays m
 WHERE NOT c.is_closed
 GROUP BY m.d, c.user_id"""
 )
+
+REOPENED_TASKS_SQL = (
+    "WITH "
+    + COUNTED_TASKS_CTE
+    + ", stays AS ("
+    + STAGE_STAYS_SQL
+    + """)
+SELECT s.next_project_id AS project_id, CAST(date_trunc('week', s.left_at) AS DATE) AS week_start,
+       count(*) AS reopenings, count(DISTINCT s.task_id) AS tasks
+FROM stays s
+JOIN project_task_type a ON a.id = s.stage_id
+JOIN project_task_type b ON b.id = s.next_stage_id
+WHERE s.stage_id IN (SELECT stage_id FROM closed)
+  AND s.next_stage_id NOT IN (SELECT stage_id FROM closed)
+GROUP BY s.next_project_id, CAST(date_trunc('week', s.left_at) AS DATE)"""
+)

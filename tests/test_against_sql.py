@@ -72,6 +72,7 @@ CASES = {
     "stage_funnel": totals.STAGE_FUNNEL_SQL,
     "unassigned_open_by_project": totals.UNASSIGNED_OPEN_BY_PROJECT_SQL,
     "overdue_aging_bands": totals.OVERDUE_AGING_BANDS_SQL,
+    "reopened_tasks": totals.REOPENED_TASKS_SQL,
     "lines_change_between_dates": totals.LINES_CHANGE_BETWEEN_DATES_SQL,
     "status_lines_over_dates": totals.STATUS_LINES_OVER_DATES_SQL,
     "task_log_dedup": feed.TASK_LOG_DEDUP_SQL,
@@ -131,6 +132,7 @@ def test_small_scale(spark, small_location, name):
         "search_text",
         "stage_owner_task_counts",
         "export_json_pages",
+        "reopened_tasks",
     ],
 )
 def test_odd_tables(spark, odd_location, name):
