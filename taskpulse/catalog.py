@@ -409,6 +409,11 @@ def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:
     return A.stage_dwell_times(read_task_tables(spark, location))
 
 
+def deadline_slippage(spark: SparkSession, location: str) -> DataFrame:
+    """How often and how far task deadlines were moved later, per project."""
+    return A.deadline_slippage(read_task_tables(spark, location))
+
+
 def reopened_tasks(spark: SparkSession, location: str) -> DataFrame:
     """Moves from a closed stage back to an open one, per project and week."""
     return A.reopened_tasks(read_task_tables(spark, location))

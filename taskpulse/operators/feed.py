@@ -259,6 +259,37 @@ def stage_stays(log: DataFrame) -> DataFrame:
     )
 
 
+def deadline_moves(log: DataFrame) -> DataFrame:
+    """Consecutive created or written changes of each task whose deadline moved later.
+
+    Changes are paired with the next change of the same task the way stage
+    stays are (distributed numbering in (task, commit time, change id) order,
+    then an equi-join on consecutive numbers), so no task's changes are
+    gathered in one partition. Unlinks carry no values and are left out.
+    """
+    changes = task_log_dedup(
+        log.select("change_id", "task_id", "op", "write_date", "project_id", "date_deadline")
+    ).where(F.col("op").isin("create", "write"))
+    order = [F.asc("task_id"), F.asc("write_date"), F.asc("change_id")]
+    numbered = with_dense_ids(changes.drop("op"), order, id_col="seq")
+    following = numbered.select(
+        (F.col("seq") - 1).alias("seq"),
+        F.col("task_id").alias("next_task"),
+        F.col("write_date").alias("moved_at"),
+        F.col("project_id").alias("next_project_id"),
+        F.col("date_deadline").alias("new_deadline"),
+    )
+    pairs = numbered.join(following, "seq").where(F.col("task_id") == F.col("next_task"))
+    return pairs.where(F.col("new_deadline") > F.col("date_deadline")).select(
+        "task_id",
+        F.col("next_project_id").alias("project_id"),
+        "moved_at",
+        F.col("date_deadline").alias("old_deadline"),
+        "new_deadline",
+        F.datediff("new_deadline", "date_deadline").cast("bigint").alias("days"),
+    )
+
+
 def lag_micros(earlier: Column, later: Column) -> Column:
     """Microseconds from ``earlier`` to ``later`` (TIMESTAMP_NTZ, no zone shift)."""
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("bigint")
@@ -362,3 +393,21 @@ paired AS (
 SELECT task_id, stage_id, write_date AS entered_at, left_at,
        date_diff('microsecond', write_date, left_at) AS stay_us, next_stage_id, next_project_id
 FROM paired WHERE left_at IS NOT NULL"""
+
+DEADLINE_MOVES_SQL = """
+WITH changes AS (
+    SELECT DISTINCT change_id, task_id, write_date, project_id, date_deadline
+    FROM project_task_log WHERE op IN ('create', 'write')
+),
+paired AS (
+    SELECT task_id, date_deadline AS old_deadline,
+           lead(write_date) OVER w AS moved_at,
+           lead(project_id) OVER w AS project_id,
+           lead(date_deadline) OVER w AS new_deadline,
+           lead(task_id) OVER w AS next_task
+    FROM changes
+    WINDOW w AS (PARTITION BY task_id ORDER BY write_date, change_id)
+)
+SELECT task_id, project_id, moved_at, old_deadline, new_deadline,
+       CAST(new_deadline - old_deadline AS BIGINT) AS days
+FROM paired WHERE next_task IS NOT NULL AND new_deadline > old_deadline"""

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import CALENDAR, MIDNIGHT, ReportPeriods, to_date
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS
-from taskpulse.operators.feed import STAGE_STAYS_SQL, stage_stays
+from taskpulse.operators.feed import (
+    DEADLINE_MOVES_SQL,
+    STAGE_STAYS_SQL,
+    deadline_moves,
+    stage_stays,
+)
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, closure_lookup, stage_table
 from taskpulse.operators.tasks import active_tasks, counted_tasks, delayed_task_list, open_tasks
 from taskpulse.plans.reports import (
@@ -159,6 +164,22 @@ def reopened_tasks(tables: TaskTables, rule: ClosingRule = DEFAULT_RULE) -> Data
     )
 
 
+def deadline_slippage(tables: TaskTables) -> DataFrame:
+    """Per project, how often and how far task deadlines were moved later.
+
+    From consecutive changes of each task in the feed (:func:`deadline_moves`),
+    per project of the later change (NULL a value): slips, distinct tasks,
+    total days moved and the largest single move.
+    """
+    moves = deadline_moves(tables.task_log)
+    return moves.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("slips"),
+        F.count_distinct("task_id").alias("tasks"),
+        F.sum("days").cast("bigint").alias("days_moved"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def owner_week_trend(
     tables: TaskTables,
     start: dt.date | str,
@@ -551,3 +572,12 @@ WHERE s.stage_id IN (SELECT stage_id FROM closed)
   AND s.next_stage_id NOT IN (SELECT stage_id FROM closed)
 GROUP BY s.next_project_id, CAST(date_trunc('week', s.left_at) AS DATE)"""
 )
+
+DEADLINE_SLIPPAGE_SQL = (
+    "WITH moves AS ("
+    + DEADLINE_MOVES_SQL
+    + """)
+SELECT project_id, count(*) AS slips, count(DISTINCT task_id) AS tasks,
+       CAST(sum(days) AS BIGINT) AS days_moved, max(days) AS max_days
+FROM moves GROUP BY project_id"""
+)

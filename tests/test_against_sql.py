@@ -73,6 +73,7 @@ CASES = {
     "unassigned_open_by_project": totals.UNASSIGNED_OPEN_BY_PROJECT_SQL,
     "overdue_aging_bands": totals.OVERDUE_AGING_BANDS_SQL,
     "reopened_tasks": totals.REOPENED_TASKS_SQL,
+    "deadline_slippage": totals.DEADLINE_SLIPPAGE_SQL,
     "lines_change_between_dates": totals.LINES_CHANGE_BETWEEN_DATES_SQL,
     "status_lines_over_dates": totals.STATUS_LINES_OVER_DATES_SQL,
     "task_log_dedup": feed.TASK_LOG_DEDUP_SQL,
@@ -133,6 +134,7 @@ def test_small_scale(spark, small_location, name):
         "stage_owner_task_counts",
         "export_json_pages",
         "reopened_tasks",
+        "deadline_slippage",
     ],
 )
 def test_odd_tables(spark, odd_location, name):
