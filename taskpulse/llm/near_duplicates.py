@@ -32,6 +32,8 @@ BANDS, BAND_VALUES = 36, 6
 STEP = 24
 #: A pair is dropped when the chance that it is similar enough is below this.
 MISS = 1e-6
+#: Parts that sets are divided into by hash; the parts' sizes bound what two sets can share.
+PARTS = 256
 #: Nodes of one band that are compared in one go; larger bands are split into pairs of blocks.
 BLOCK = 2048
 
@@ -71,10 +73,15 @@ def _signatures(size: int):
         for k in range(BAND_VALUES):
             keys = mix(keys * np.uint64(31) + banded[:, k] + np.uint64(1))
         marks = (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+        # The short forms of the band keys tell in which band a pair meets first.
+        short_keys = np.ascontiguousarray(keys.T.astype(np.uint32)).view(np.uint8)
+        part = np.repeat(np.arange(len(sets)), counts) * PARTS + (values % np.uint64(PARTS)).astype(np.int64)
+        sizes = np.minimum(np.bincount(part, minlength=len(sets) * PARTS), 255).astype(np.uint8)
+        marks = np.concatenate([marks.T, short_keys.reshape(len(sets), -1), sizes.reshape(-1, PARTS)], axis=1)
         each = np.arange(len(sets) + 1, dtype=np.int32)
         bands = pa.ListArray.from_arrays(pa.array(each * BANDS), pa.array(keys.T.ravel().view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows), pa.array(counts), *map(pa.array, digests), bands, _binary(marks.T.copy(), each * len(marks))],
+            [pa.array(rows), pa.array(counts), *map(pa.array, digests), bands, _binary(marks, each * marks.shape[1])],
             ["row", "n_shingles", "digest_a", "digest_b", "bands", "signature"],
         )
 
@@ -114,18 +121,26 @@ def fewest_matches(values: int, percent: int, miss: float) -> list[int]:
 
 
 def plausible(a: np.ndarray, b: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs ``a[first[i]]``, ``b[second[i]]`` of signatures stay in after all steps."""
+    """Which pairs ``a[first[i]]``, ``b[second[i]]`` of signatures stay in after all steps.
+
+    Those that do, but whose sets can't share enough by the sizes of their
+    parts, are left out as well; that bound is never wrong.
+    """
     keep, equal = np.arange(len(first)), np.zeros(len(first), np.int32)
-    for k, least in enumerate(fewest_matches(a.shape[1], percent, MISS)):
+    for k, least in enumerate(fewest_matches(BANDS * BAND_VALUES, percent, MISS)):
         part = slice(k * STEP, (k + 1) * STEP)
         equal = equal + (a[first[keep], part] == b[second[keep], part]).sum(1)
         stay = equal >= least
         keep, equal = keep[stay], equal[stay]
-    return keep
+    x, y = a[first[keep], -PARTS:], b[second[keep], -PARTS:]
+    common, total = np.minimum(x, y).sum(1, dtype=np.int64), x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64)
+    # A part of 255 may be larger, so it bounds nothing.
+    return keep[(100 * common >= percent * (total - common)) | (np.maximum(x, y) == 255).any(1)]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    width = BANDS * BAND_VALUES
+    """Signatures as rows of bytes: a mark per MinHash value, four bytes per band key, the sizes of the parts."""
+    width = BANDS * (BAND_VALUES + 4) + PARTS
     first = column.offset * width
     return np.frombuffer(column.buffers()[2], np.uint8)[first : first + len(column) * width].reshape(-1, width)
 
@@ -149,6 +164,7 @@ def _compare_blocks(percent: int):
         after = np.append(np.flatnonzero(new)[1:], t.num_rows)[np.cumsum(new) - 1]
         node, part, n, block = (t[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
         marks = _matrix(t["signature"].combine_chunks())
+        keys, band = np.ascontiguousarray(marks[:, BANDS * BAND_VALUES : -PARTS]).view(np.uint32), groups[0].astype(np.uint32)
         at, step = np.arange(t.num_rows), 1
         while len(at := at[at + step < after[at]]):
             other = at + step
@@ -156,6 +172,10 @@ def _compare_blocks(percent: int):
             fits = (part[at] != part[other]) & ((block[at] != block[other]) | (groups[1, at] == groups[2, at]))
             fits &= 100 * np.minimum(n[at], n[other]) >= percent * np.maximum(n[at], n[other])
             first, second = at[fits], other[fits]
+            # A pair is looked at in the first band it shares only.
+            shared = np.argmax(keys[first] == keys[second], axis=1)
+            now = keys[first, shared] == band[first]
+            first, second = first[now], second[now]
             keep = plausible(marks, marks, first, second, percent)
             x, y = node[first[keep]], node[second[keep]]
             if len(keep):
