@@ -18,6 +18,7 @@ from taskpulse.llm.rows import keyed_documents, saved, texts_of, with_row_key
 
 #: Digits, a-z and all characters beyond ASCII make words.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Windows that are broadcast at once (about 200 bytes each); a larger benchmark is joined in blocks.
 BLOCK_WINDOWS = 50_000
 
@@ -26,7 +27,15 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words_of(text: str) -> Column:
     """The words of a text column, A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
+    # lower() is much faster, but changes letters beyond ASCII too.
+    plain = F.length(text) == F.octet_length(text)
+    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+
+
+def word_count(text: str) -> Column:
+    """How many words :func:`words_of` finds; A-Z can stay as they are for that."""
+    return F.size(F.regexp_extract_all(text, F.lit(WORD_ANY_CASE), F.lit(0))).cast("bigint")
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -119,7 +128,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, size: int = 10
     """
     docs = keyed_documents(documents)
     hits = contaminated_words(docs, benchmark, size)
-    counted = docs.select("row", "doc_id", F.size(words_of("text")).cast("bigint").alias("n_words"))
+    counted = docs.select("row", "doc_id", word_count("text").alias("n_words"))
     return counted.join(hits, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
