@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,11 +23,11 @@ from taskpulse.llm.lexicon import Lexicon
 from taskpulse.llm.rows import keyed_documents
 
 #: Words compiled into the lexicon: the most frequent ones of the whole corpus.
-LEXICON_WORDS = 50_000
-#: Merged words that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+LEXICON_WORDS = 100_000
+#: Words that a worker remembers, with their ids or counts, before it starts afresh.
+REMEMBERED = 400_000
 #: Characters of text encoded together.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 21
 
 #: Characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -56,18 +57,20 @@ class ByteBpe:
         self.of_byte = [0] * 256
         for letter, byte in letters.items():
             self.of_byte[byte] = vocabulary[letter]
-        self.merges = {}
+        self.ranks: dict[int, int] = {}
+        self.merged: list[int] = []
         for rank, merge in enumerate(model["model"]["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges.setdefault(vocabulary[a] << 32 | vocabulary[b], (rank, vocabulary[a + b]))
+            self.ranks.setdefault(vocabulary[a] << 32 | vocabulary[b], rank)
+            self.merged.append(vocabulary[a + b])
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(names)})") if names else None
-        self.pieces, self.runs = regex.compile(PIECE), regex.compile(TOKEN_RUN)
+        self.pieces, self.runs = re.compile(PIECE), regex.compile(TOKEN_RUN)
         self.known: dict[str, list[int]] = {}
 
     def split(self, text: str) -> list[str]:
         """``text`` in pieces that are encoded on their own."""
-        if self.cut is None or not self.cut.search(text):
+        if not any(name in text for name in self.special):
             return self.pieces.findall(text)
         parts = self.cut.split(text)
         return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else self.pieces.findall(part))]
@@ -77,37 +80,40 @@ class ByteBpe:
         ids = [self.of_byte[b] for b in run.encode()]
         if len(ids) > 100:
             return self._merge_long(ids)
-        merges = self.merges
-        while len(ids) > 1:
-            best = None
-            for k in range(len(ids) - 1):
-                found = merges.get(ids[k] << 32 | ids[k + 1])
-                if found and (best is None or found < best[0]):
-                    best = found, k
-            if best is None:
+        rank_of, none = self.ranks.get, len(self.merged)
+        ranks = [rank_of(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        while ranks:
+            rank = min(ranks)
+            if rank == none:
                 break
-            ids[best[1] : best[1] + 2] = [best[0][1]]
+            k = ranks.index(rank)
+            ids[k : k + 2] = [self.merged[rank]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank_of(ids[k - 1] << 32 | ids[k], none)
+            if k < len(ranks):
+                ranks[k] = rank_of(ids[k] << 32 | ids[k + 1], none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same for long runs, with a heap of pairs over a linked list."""
         after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
-        heap: list[tuple[int, int, int, int, int]] = []
+        heap: list[tuple[int, int, int, int]] = []
 
         def offer(k: int) -> None:
             if k >= 0 and after[k] >= 0:
-                found = self.merges.get(ids[k] << 32 | ids[after[k]])
-                if found:
-                    heapq.heappush(heap, (found[0], k, ids[k], ids[after[k]], found[1]))
+                rank = self.ranks.get(ids[k] << 32 | ids[after[k]])
+                if rank is not None:
+                    heapq.heappush(heap, (rank, k, ids[k], ids[after[k]]))
 
         for k in range(len(ids)):
             offer(k)
         while heap:
-            _, k, a, b, new = heapq.heappop(heap)
+            rank, k, a, b = heapq.heappop(heap)
             other = after[k]
             if ids[k] != a or other < 0 or ids[other] != b:
                 continue
-            ids[k], ids[other], after[k] = new, -1, after[other]
+            ids[k], ids[other], after[k] = self.merged[rank], -1, after[other]
             if after[k] >= 0:
                 before[after[k]] = k
             offer(before[k])
@@ -115,16 +121,18 @@ class ByteBpe:
         return [i for i in ids if i >= 0]
 
     def encode_piece(self, piece: str) -> list[int]:
-        ids = self.known.get(piece)
-        if ids is None:
-            if piece in self.special:
-                ids = [self.special[piece]]
-            else:
-                ids = [i for run in self.runs.findall(piece) for i in self.merge(run)]
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
+        """Token ids of a piece; its runs are remembered for a while."""
+        if piece in self.special:
+            return [self.special[piece]]
+        out = []
+        for run in self.runs.findall(piece):
+            ids = self.known.get(run)
+            if ids is None:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                ids = self.known[run] = self.merge(run)
+            out += ids
+        return out
 
 
 def _counted(description: str):
