@@ -81,12 +81,13 @@ class OrdinalModel:
     @classmethod
     def fit(cls, sets: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         """Proximal gradient descent with momentum on the likelihood of ``grades`` (0, 1, ...)."""
-        sizes = np.array([len(s) for s in sets], np.int64)
-        every = np.concatenate(sets) if len(sets) else np.zeros(0, np.int64)
+        if not len(sets):
+            return cls(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
+        sizes, every = np.array([len(s) for s in sets], np.int64), np.concatenate(sets)
         words, index, seen = np.unique(every, return_inverse=True, return_counts=True)
-        row, n, top = np.repeat(np.arange(len(sets)), sizes), max(len(sets), 1), int(grades.max(initial=1))
+        row, n, top = np.repeat(np.arange(len(sets)), sizes), len(sets), int(grades.max(initial=1))
         # Features that come with higher grades more than chance explains.
-        share, part = seen / n, (grades > 0).mean() if len(grades) else 0.0
+        share, part = seen / n, (grades > 0).mean()
         extra = np.bincount(index, grades[row] > 0, len(words)) - part * seen
         surprise = extra / np.sqrt(np.maximum(n * share * (1 - share) * part * (1 - part), 1e-9))
         best = np.argsort(-surprise, kind="stable")[:FEATURES]
@@ -95,7 +96,7 @@ class OrdinalModel:
         number[best] = np.arange(len(best))
         use = number[index] >= 0
         column, row, words = number[index][use], row[use], words[best]
-        shares = [np.clip((grades >= k).mean() if len(grades) else 0.0, 1e-3, 1 - 1e-3) for k in range(1, top + 1)]
+        shares = [np.clip((grades >= k).mean(), 1e-3, 1 - 1e-3) for k in range(1, top + 1)]
         thresholds = np.array([-np.log(p / (1 - p)) for p in shares]) + np.arange(top) * 1e-3
         weights = ahead = np.zeros(len(words))
         # The longest step per weight that is safe when all of them move at once.
@@ -115,7 +116,7 @@ class OrdinalModel:
                 gain = np.where(grades == k + 1, -both[0] / both[2], 0) + np.where(grades == k, both[1] / both[2], 0)
                 thresholds[k] += gain.mean()
             thresholds = np.maximum.accumulate(thresholds + np.arange(top) * 1e-6)
-        if len(sets) and len(words):
+        if len(words):
             # The first threshold may come down to where the fitted rows' verdicts are best.
             score = np.bincount(row, weights[column], len(sets))
             thresholds[0] = min(thresholds[0], max(best_threshold(score, grades == 0), 1e-3))
@@ -194,7 +195,7 @@ def toxic_severity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); rows with a null label
     are left out, and a repeated id counts as toxic if any of its rows is.
     Null and empty texts have no words and get the severity that the
-    thresholds alone give. Without labels nothing is toxic.
+    thresholds alone give. Without labels nothing is toxic and all severities are 0.
     """
     docs = keyed_documents(documents)
     return docs.select("row", "doc_id").join(severity_of_rows(docs, labels, fit_rows), "row").drop("row")
