@@ -220,16 +220,7 @@ def count_done_last_week(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _stacked(spark: SparkSession, location: str) -> DataFrame:
-    counted = _counted(spark, location)
-    p = _periods()
-    return C.stack_counters(
-        [
-            C.count_open(counted),
-            C.count_delayed(counted, p),
-            C.count_done_month(counted, p),
-            C.count_done_last_week(counted, p),
-        ]
-    )
+    return C.unfold_counters(C.status_counters(_counted(spark, location), _periods()))
 
 
 def stack_counters(spark: SparkSession, location: str) -> DataFrame:

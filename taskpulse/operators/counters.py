@@ -58,6 +58,20 @@ def stack_counters(parts: list[DataFrame]) -> DataFrame:
     )
 
 
+def unfold_counters(counters: DataFrame) -> DataFrame:
+    """One row per group and non-zero counter, the other counters 0.
+
+    The same rows as :func:`stack_counters` gives for the four partial counts,
+    from the counters of one pass over the tasks.
+    """
+    alone = [
+        F.struct(*[(F.col(c) if c == own else F.lit(0)).cast("bigint").alias(c) for c in COUNTERS])
+        for own in COUNTERS
+    ]
+    rows = counters.select(*GROUP_KEYS, F.explode(F.array(*alone)).alias("only"))
+    return rows.select(*GROUP_KEYS, "only.*").where(F.greatest(*COUNTERS) > 0)
+
+
 def merge_counters(stacked: DataFrame) -> DataFrame:
     """Sum stacked counts into one row per group."""
     return stacked.groupBy(*GROUP_KEYS).agg(

@@ -208,8 +208,8 @@ def merged_tables(tables: TaskTables) -> TaskTables:
 
 
 def stage_moves(log: DataFrame) -> DataFrame:
-    """Distinct changes that moved a task's stage: created or written with the
-    stage-change time equal to the commit time."""
+    """Distinct changes that moved a task's stage (created or written with the
+    stage-change time equal to the commit time) or removed the task."""
     distinct = task_log_dedup(
         log.select(
             "change_id",
@@ -222,9 +222,10 @@ def stage_moves(log: DataFrame) -> DataFrame:
         )
     )
     return distinct.where(
-        F.col("op").isin("create", "write")
+        (F.col("op") == "unlink")
+        | F.col("op").isin("create", "write")
         & (F.col("date_last_stage_update") == F.col("write_date"))
-    ).select("change_id", "task_id", "write_date", "stage_id", "project_id")
+    ).select("change_id", "task_id", "op", "write_date", "stage_id", "project_id")
 
 
 def stage_stays(log: DataFrame) -> DataFrame:
@@ -235,19 +236,25 @@ def stage_stays(log: DataFrame) -> DataFrame:
     distributed dense numbering, whose range partitioning splits even a task
     with a huge share of all moves; each move then meets the next number in an
     equi-join on unique ids. Pairs of one task give a stay in the earlier
-    move's stage, lasting until the later move. No window groups a task's
-    moves in one partition.
+    move's stage, lasting until the later move. A task that was removed in
+    between starts afresh, so its last stay before that isn't complete. No
+    window groups a task's moves in one partition.
     """
     order = [F.asc("task_id"), F.asc("write_date"), F.asc("change_id")]
     numbered = with_dense_ids(stage_moves(log), order, id_col="seq")
     following = numbered.select(
         (F.col("seq") - 1).alias("seq"),
         F.col("task_id").alias("next_task"),
+        F.col("op").alias("next_op"),
         F.col("write_date").alias("left_at"),
         F.col("stage_id").alias("next_stage_id"),
         F.col("project_id").alias("next_project_id"),
     )
-    pairs = numbered.join(following, "seq").where(F.col("task_id") == F.col("next_task"))
+    pairs = numbered.join(following, "seq").where(
+        (F.col("task_id") == F.col("next_task"))
+        & (F.col("op") != "unlink")
+        & (F.col("next_op") != "unlink")
+    )
     return pairs.select(
         "task_id",
         "stage_id",
@@ -265,11 +272,12 @@ def deadline_moves(log: DataFrame) -> DataFrame:
     Changes are paired with the next change of the same task the way stage
     stays are (distributed numbering in (task, commit time, change id) order,
     then an equi-join on consecutive numbers), so no task's changes are
-    gathered in one partition. Unlinks carry no values and are left out.
+    gathered in one partition. An unlink carries no deadline, so changes before
+    and after it are never compared.
     """
     changes = task_log_dedup(
         log.select("change_id", "task_id", "op", "write_date", "project_id", "date_deadline")
-    ).where(F.col("op").isin("create", "write"))
+    )
     order = [F.asc("task_id"), F.asc("write_date"), F.asc("change_id")]
     numbered = with_dense_ids(changes.drop("op"), order, id_col="seq")
     following = numbered.select(
@@ -379,11 +387,12 @@ GROUP BY CAST(write_date AS DATE), stage_id"""
 
 STAGE_STAYS_SQL = """
 WITH moves AS (
-    SELECT DISTINCT change_id, task_id, write_date, stage_id, project_id FROM project_task_log
-    WHERE op IN ('create', 'write') AND date_last_stage_update = write_date
+    SELECT DISTINCT change_id, task_id, op, write_date, stage_id, project_id FROM project_task_log
+    WHERE op = 'unlink' OR op IN ('create', 'write') AND date_last_stage_update = write_date
 ),
 paired AS (
-    SELECT task_id, stage_id, write_date,
+    SELECT task_id, op, stage_id, write_date,
+           lead(op) OVER w AS next_op,
            lead(write_date) OVER w AS left_at,
            lead(stage_id) OVER w AS next_stage_id,
            lead(project_id) OVER w AS next_project_id
@@ -392,12 +401,12 @@ paired AS (
 )
 SELECT task_id, stage_id, write_date AS entered_at, left_at,
        date_diff('microsecond', write_date, left_at) AS stay_us, next_stage_id, next_project_id
-FROM paired WHERE left_at IS NOT NULL"""
+FROM paired WHERE op <> 'unlink' AND next_op <> 'unlink'"""
 
 DEADLINE_MOVES_SQL = """
 WITH changes AS (
     SELECT DISTINCT change_id, task_id, write_date, project_id, date_deadline
-    FROM project_task_log WHERE op IN ('create', 'write')
+    FROM project_task_log
 ),
 paired AS (
     SELECT task_id, date_deadline AS old_deadline,

@@ -88,18 +88,12 @@ def deadline_last_week_bounds(tasks: DataFrame) -> DataFrame:
 def owner_logins(tables: TaskTables) -> DataFrame:
     """Active tasks with their owner's login; unassigned and unknown owners kept.
 
-    Unassigned tasks skip the join: NULL keys would all land in one partition
-    of a shuffled join while never matching a user. A heavy owner is left to
-    adaptive execution, which splits a skewed join partition.
+    One pass over the tasks. A heavy owner, or a large share of tasks without
+    one, is left to adaptive execution, which splits a skewed join partition.
     """
     users = tables.users.select(F.col("id").alias("user_id"), "login")
     active = active_tasks(tables.tasks).select("id", "user_id")
-    owned = active.where(F.col("user_id").isNotNull()).join(users, "user_id", "left")
-    unowned = active.where(F.col("user_id").isNull()).withColumn(
-        "login", F.lit(None).cast("string")
-    )
-    cols = ("id", "user_id", "login")
-    return owned.select(*cols).unionByName(unowned.select(*cols))
+    return active.join(users, "user_id", "left").select("id", "user_id", "login")
 
 
 def delayed_task_list(counted: DataFrame, periods: ReportPeriods) -> DataFrame:

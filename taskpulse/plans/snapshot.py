@@ -1,9 +1,8 @@
 """The daily status snapshot: overview, lines and export stored per report date.
 
-Each table is partitioned by ``report_date`` and written with dynamic
-partition overwrite, so rerunning a date replaces only that date's partition.
-Spark's commit protocol stages the new files and moves them into place when
-the job commits; a failed run leaves the previous partition as it was.
+Each table is partitioned by ``report_date``, and rerunning a date replaces only
+that date's folder, also when the new report is empty. A run that fails while
+it writes can leave the date without rows until it is rerun.
 """
 
 from __future__ import annotations
@@ -28,13 +27,8 @@ SNAPSHOT_TABLES = ("status_overview", "status_lines", "export_rows")
 
 
 def _write_partition(df: DataFrame, periods: ReportPeriods, path: str) -> None:
-    dated = df.select(periods.day.alias("report_date"), *[F.col(f"`{c}`") for c in df.columns])
-    (
-        dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
+    """Replace the date's folder; a report without rows leaves one that holds only the schema."""
+    df.write.mode("overwrite").parquet(f"{path}/report_date={periods.as_of.isoformat()}")
 
 
 def status_report_snapshot(

@@ -257,10 +257,12 @@ def scan_sources(tables: TaskTables) -> DataFrame:
     """Row count of each of the seven report tables, read with declared types.
 
     Schema problems surface while the plan is built, before any job runs.
-    The counts need no column data, so the scans read only Parquet metadata.
+    Of the tasks, only the title and what reports read must be there. The
+    counts need no column data, so the scans read only Parquet metadata.
     """
+    needed = {"project_task": ("name", *TASK_REPORT_COLUMNS)}
     counts = [
-        tables.table(name).groupBy().count().select(
+        tables.table(name, needed.get(name)).groupBy().count().select(
             F.lit(name).alias("table"), F.col("count").cast("bigint").alias("row_count")
         )
         for name in REPORT_TABLES

@@ -23,14 +23,13 @@ recorded) therefore rewrites the same files, so results are exactly-once
 across stops and restarts. Late changes need no special care: versions are
 ordered by commit time, not arrival.
 
-``stage_changes_per_day`` instead is a streaming aggregation by event day:
-copies of a change are dropped with ``dropDuplicatesWithinWatermark`` on the
-arrival time (copies of a change are identical, arrival time included), and
-the per-day counts live in Spark's checkpointed state store.
+``stage_changes_per_day`` stores each micro-batch's stage moves and counts them
+once per change id, so neither late nor repeated changes matter.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -54,10 +53,6 @@ from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables, conform
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in DECLARED_COLUMNS["project_task_log"].items())
 
-# Copies of a change arrive together; a day of slack also absorbs clock and
-# time-zone effects of turning the arrival time into the watermark column.
-DEDUP_DELAY = "1 day"
-
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a file as a glob."""
@@ -78,13 +73,16 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write a batch's own folder; without rows it still holds the schema and counts as a version."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    """The batches completely written under ``path``, in order."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -119,19 +117,12 @@ def write_tasks_by_bucket(tasks: DataFrame, path: str, buckets: int) -> None:
 
 def _version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The stored version with the highest batch id below ``batch_id``, if any."""
-    if not _path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path)
-    last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
+    earlier = [b for b in _batches(spark, path) if b < batch_id]
+    return spark.read.parquet(f"{path}/batch_id={earlier[-1]}") if earlier else None
 
 
 def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(f"{path}/batch_id={_batches(spark, path)[-1]}")
 
 
 @dataclass(frozen=True)
@@ -139,12 +130,19 @@ class Tally:
     """A report kept as counts per key.
 
     ``count`` counts the live tasks of the given tables (keys plus count
-    columns); a key whose summed counts are all zero is dropped.
+    columns); a key whose summed counts are all zero is dropped. ``settings``
+    names what the counts depend on besides the tasks; versions stored under
+    other settings are not added to.
     """
 
     keys: tuple[str, ...]
     counts: tuple[str, ...]
     count: Callable[[TaskTables], DataFrame]
+    settings: str = ""
+
+    def folder(self, state_dir: str, name: str) -> str:
+        base = f"{state_dir.rstrip('/')}/{name}"
+        return f"{base}/{self.settings}" if self.settings else base
 
     def signed(self, df: DataFrame, sign: int) -> DataFrame:
         return df.select(*self.keys, *[(F.col(c) * sign).alias(c) for c in self.counts])
@@ -164,8 +162,12 @@ class Tally:
 
 def lines_tally(periods: ReportPeriods, rule: ClosingRule = DEFAULT_RULE) -> Tally:
     """The status counters per owner, project and company."""
+    settings = hashlib.sha256(repr((periods, rule)).encode()).hexdigest()[:12]
     return Tally(
-        GROUP_KEYS, COUNTERS, lambda t: status_counters(counted_tasks(t, rule), periods)
+        GROUP_KEYS,
+        COUNTERS,
+        lambda t: status_counters(counted_tasks(t, rule), periods),
+        f"{periods.as_of}-{settings}",
     )
 
 
@@ -277,6 +279,11 @@ class FeedState:
         rows = row_versions(snapshot.join(ids, "id", "left_semi"))
         return rows.unionByName(self.changes_before(batch_id).join(ids, "id", "left_semi"))
 
+    def tables_before(self, batch_id: int) -> TaskTables:
+        """The tables with the task table as every batch before ``batch_id`` has left it."""
+        earlier = [b for b in _batches(self.spark, self.applied_path) if b < batch_id]
+        return self.tables.with_tasks(self.tasks(earlier[-1])) if earlier else self.tables
+
     def tasks(self, upto_batch: int) -> DataFrame:
         """The whole task table with every applied batch up to ``upto_batch`` merged in."""
         applied = self.spark.read.parquet(self.applied_path)
@@ -323,10 +330,11 @@ def run_feed_stream(
         new = tables.with_tasks(live_tasks(before.unionByName(batch)))
         current = {}
         for name, tally in tallies.items():
-            path = f"{state.state_dir}/{name}"
+            path = tally.folder(state.state_dir, name)
             previous = _version_before(spark, path, batch_id)
             if previous is None:
-                previous = tally.count(tables)
+                # No version under these settings: count the tasks as earlier batches left them.
+                previous = tally.count(state.tables_before(batch_id))
             moved = tally.add(
                 previous.select(*tally.keys, *tally.counts),
                 tally.signed(tally.count(new), 1),
@@ -353,12 +361,20 @@ def run_feed_stream(
     return writer.start()
 
 
+def current_tally(tables: TaskTables, state_dir: str, name: str, tally: Tally) -> DataFrame:
+    """The tally after every batch so far; counted anew where none is stored under its settings."""
+    state = FeedState(tables, state_dir)
+    path, done = tally.folder(state_dir, name), _batches(tables.tasks.sparkSession, state.applied_path)
+    stored = _batches(tables.tasks.sparkSession, path)
+    if stored and stored[-1] == done[-1]:
+        return _latest_batch(tables.tasks.sparkSession, path)
+    return tally.count(state.tables_before(done[-1] + 1) if done else tables)
+
+
 def current_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
     """The output of the latest processed batch, or None before the first batch."""
     path = f"{state_dir.rstrip('/')}/{name}"
-    if not _path_exists(spark, path):
-        return None
-    return _latest_batch(spark, path)
+    return _latest_batch(spark, path) if _batches(spark, path) else None
 
 
 def status_lines_stream(
@@ -372,9 +388,7 @@ def status_lines_stream(
     """Run the feed stream keeping status lines current; return the current lines."""
     tally = lines_tally(periods, rule)
     run_feed_stream(tables, feed_path, state_dir, {"status_lines": tally}, **stream_options)
-    current = current_report(tables.tasks.sparkSession, state_dir, "status_lines")
-    if current is None:
-        current = tally.count(tables)
+    current = current_tally(tables, state_dir, "status_lines", tally)
     return with_dense_ids(current, line_order()).select(
         "id", "user_id", "project_id", *COUNTERS, "company_id"
     )
@@ -420,19 +434,12 @@ def status_overview_stream(
 
 
 def stage_moves(feed: DataFrame) -> DataFrame:
-    """Distinct changes that moved a task's stage, by commit day and target stage."""
-    deduped = (
-        feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["change_id"])
-    )
-    moves = deduped.where(
+    """Changes that moved a task's stage: change id, commit day and target stage."""
+    moves = feed.where(
         F.col("op").isin("create", "write")
         & (F.col("date_last_stage_update") == F.col("write_date"))
     )
-    return moves.groupBy(F.to_date("write_date").alias("day"), "stage_id").agg(
-        F.count(F.lit(1)).alias("moves")
-    )
+    return moves.select("change_id", F.to_date("write_date").alias("day"), "stage_id")
 
 
 def stage_changes_per_day(
@@ -441,29 +448,29 @@ def stage_changes_per_day(
     state_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Daily stage moves per target stage, kept by a streaming aggregation.
+    """Daily stage moves per target stage over the whole feed, in whatever order it arrives.
 
-    Each trigger emits the whole day-by-stage table (complete mode), stored
-    as that batch's version; a replayed batch rewrites its own version.
+    Each micro-batch stores its moves; a replayed batch rewrites its own. Copies
+    of a change, which may come in different batches, count once.
     """
     base = state_dir.rstrip("/")
-    out = f"{base}/stage_changes_per_day"
+    out = f"{base}/stage_moves"
 
-    def each_batch(counts: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(counts, out, batch_id)
+    def each_batch(changes: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(stage_moves(changes).dropDuplicates(["change_id"]), out, batch_id)
 
     query = (
-        stage_moves(read_feed_stream(spark, feed_path, max_files_per_trigger))
-        .writeStream.outputMode("complete")
-        .foreachBatch(each_batch)
+        read_feed_stream(spark, feed_path, max_files_per_trigger)
+        .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not _path_exists(spark, out):
+    if not _batches(spark, out):
         return spark.createDataFrame([], "day date, stage_id bigint, moves bigint")
-    return _latest_batch(spark, out).select("day", "stage_id", "moves")
+    moves = spark.read.parquet(out).dropDuplicates(["change_id"])
+    return moves.groupBy("day", "stage_id").agg(F.count(F.lit(1)).alias("moves"))
 
 
 def lines_bucket(n_buckets: int):
@@ -487,16 +494,19 @@ def merge_lines(
     """
     spark = fresh.sparkSession
     fresh = fresh.select(*GROUP_KEYS, *COUNTERS).withColumn("bucket", lines_bucket(n_buckets))
-    try:
-        stored = spark.read.parquet(stored_path).where(~F.col("deleted")).drop("deleted")
-    except Exception:
-        stored = None
-    if stored is None:
-        fresh.withColumn("deleted", F.lit(False)).write.mode("errorifexists").partitionBy(
+    if not _path_exists(spark, f"{stored_path}/_SUCCESS"):
+        # Nothing there yet, or a first write that stopped half way. A deleted row without
+        # a key keeps the schema readable when there are no lines.
+        anchor = spark.createDataFrame(
+            [(None,) * len(GROUP_KEYS) + (0,) * len(COUNTERS) + (0, True)],
+            ", ".join([f"{k} long" for k in (*GROUP_KEYS, *COUNTERS)] + ["bucket int", "deleted boolean"]),
+        )
+        fresh.withColumn("deleted", F.lit(False)).unionByName(anchor).write.mode("overwrite").partitionBy(
             "bucket"
         ).parquet(stored_path)
         return {"inserted": fresh.count(), "updated": 0, "deleted": 0}
 
+    stored = spark.read.parquet(stored_path).where(~F.col("deleted")).drop("deleted")
     old = stored.select(*GROUP_KEYS, *[F.col(c).alias(f"old_{c}") for c in COUNTERS], "bucket")
     cond = None
     for k in GROUP_KEYS:
@@ -557,6 +567,8 @@ def status_lines_merge(
 ) -> DataFrame:
     """Keep a stored lines table current: each micro-batch upserts changed groups."""
 
+    tally = lines_tally(periods, rule)
+
     def upsert(current: dict[str, DataFrame], batch_id: int) -> None:
         merge_lines(stored_path, current["status_lines"])
 
@@ -564,11 +576,10 @@ def status_lines_merge(
         tables,
         feed_path,
         state_dir,
-        {"status_lines": lines_tally(periods, rule)},
+        {"status_lines": tally},
         max_files_per_trigger=max_files_per_trigger,
         on_batch=upsert,
     )
-    spark = tables.tasks.sparkSession
-    if not _path_exists(spark, stored_path):
-        merge_lines(stored_path, lines_tally(periods, rule).count(tables))
-    return read_stored_lines(spark, stored_path)
+    # Without new feed files no batch has run, but the report date may have moved.
+    merge_lines(stored_path, current_tally(tables, state_dir, "status_lines", tally))
+    return read_stored_lines(tables.tasks.sparkSession, stored_path)
