@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.llm.boilerplate import without_boilerplate
-from taskpulse.llm.bpe import decode_documents, encode_documents
+from taskpulse.llm.bpe import decoding, encode_documents
 from taskpulse.llm.decontamination import without_benchmark
 from taskpulse.llm.jobs import table, tokenizer_file
 from taskpulse.llm.near_duplicates import without_near_duplicates
@@ -46,7 +46,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """``doc_id``, token ``ids`` and the ``text`` decoded from them."""
     description = tokenizer_file("byte_bpe_50k.json").decode()
-    return decode_documents(encode_documents(docs, description), description)
+    return encode_documents(
+        docs, description, then=(decoding(description),), schema="doc_id long, ids array<int>, text string"
+    )
 
 
 STAGES = [

@@ -11,7 +11,8 @@ import heapq
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from taskpulse.llm.lexicon import Lexicon
 from taskpulse.llm.rows import keyed_documents
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 #: Words compiled into the lexicon: the most frequent ones of the whole corpus.
 LEXICON_WORDS = 100_000
 #: Words that a worker remembers, with their ids or counts, before it starts afresh.
@@ -63,6 +66,12 @@ class ByteBpe:
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self.ranks.setdefault(vocabulary[a] << 32 | vocabulary[b], rank)
             self.merged.append(vocabulary[a + b])
+        # The same tables as arrays, pairs in order.
+        self.byte_ids, self.merged_ids = np.array(self.of_byte, np.int64), np.array(self.merged, np.int64)
+        pairs = np.fromiter(self.ranks, np.int64, len(self.ranks))
+        order = np.argsort(pairs)
+        self.pairs = pairs[order]
+        self.pair_ranks = np.fromiter(self.ranks.values(), np.int64, len(self.ranks))[order]
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(names)})") if names else None
         self.pieces, self.runs = re.compile(PIECE), regex.compile(TOKEN_RUN)
@@ -120,6 +129,65 @@ class ByteBpe:
             offer(k)
         return [i for i in ids if i >= 0]
 
+    def merge_many(self, runs: list[str]) -> list[list[int]]:
+        """:meth:`merge` for many runs: each round merges the best pair of every run that has one."""
+        raw = [r.encode() for r in runs]
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        if not len(raw) or sizes.max() > 100 or sizes.sum() >= 1 << 24:
+            return [self.merge(r) for r in runs]
+        ids, run = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)], np.repeat(np.arange(len(raw)), sizes)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        none, low = len(self.merged), (1 << 24) - 1
+
+        def ranks_at(at: np.ndarray) -> np.ndarray:
+            """Ranks of the pairs that begin at ``at``; the last token of a run begins none."""
+            after = np.minimum(at + 1, len(ids) - 1)
+            pair = ids[at] << 32 | ids[after]
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            known = (self.pairs[found] == pair) & (run[after] == run[at]) & (after > at)
+            return np.where(known, self.pair_ranks[found], none)
+
+        ranks = ranks_at(np.arange(len(ids)))
+        while len(ids):
+            first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+            # The lowest rank of each run, and of equal ones the leftmost.
+            best = np.minimum.reduceat(ranks << 24 | np.arange(len(ids)), first)
+            going = best >> 24 < none
+            keep = np.repeat(going, np.diff(np.append(first, len(ids))))
+            done.append((run[~keep], ids[~keep]))
+            at = best[going] & low
+            ids[at] = self.merged_ids[best[going] >> 24]
+            keep[at + 1] = False
+            place = np.cumsum(keep) - 1
+            ids, run, ranks, at = ids[keep], run[keep], ranks[keep], place[at]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = ranks_at(changed)
+        run, ids = (np.concatenate(part) for part in zip(*done))
+        order = np.argsort(run, kind="stable")
+        ends = np.cumsum(np.bincount(run, minlength=len(raw))).tolist()
+        flat = ids[order].tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """:meth:`encode_piece` for many pieces together."""
+        # A line feed between pieces without white space at their ends is a run of its own.
+        runs = self.runs.findall("\n".join(pieces))
+        if runs.count("\n") != len(pieces) - 1 or any(p in self.special for p in pieces):
+            return [self.encode_piece(p) for p in pieces]
+        new = {r for r in runs if r not in self.known}
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = set(runs)
+        new_runs = list(new)
+        self.known.update(zip(new_runs, self.merge_many(new_runs)))
+        out: list[list[int]] = [[]]
+        for run in runs:
+            if run == "\n":
+                out.append([])
+            else:
+                out[-1] += self.known[run]
+        return out
+
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of a piece; its runs are remembered for a while."""
         if piece in self.special:
@@ -168,9 +236,18 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def encode_documents(documents: DataFrame, description: str, words: int = LEXICON_WORDS) -> DataFrame:
+def encode_documents(
+    documents: DataFrame,
+    description: str,
+    words: int = LEXICON_WORDS,
+    then: Sequence[BatchStep] = (),
+    schema: str = "doc_id long, ids array<int>",
+) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids of the whole text) of every document.
 
+    ``then`` are steps that take the encoded batches further in the same
+    worker, such as :func:`decoding`; ``schema`` is what the last one gives.
+
     ``description`` is the content of a tokenizer's JSON file of the byte-level
     kind. Strings of its special tokens in a text become those tokens. A null
     text counts as empty and has no ids. Repeated rows each get a row.
@@ -195,10 +272,12 @@ def encode_documents(documents: DataFrame, description: str, words: int = LEXICO
             starts = bounds[seen]
             lengths = bounds[np.minimum(seen + 1, len(bounds) - 1)] - starts
             new: list[int] = []
-            for k in np.flatnonzero(found < 0).tolist():
-                own = bpe.encode_piece(distinct[k])
-                starts[k], lengths[k] = len(known_ids) + len(new), len(own)
-                new += own
+            unseen = np.flatnonzero(found < 0).tolist()
+            blank = [k for k in unseen if distinct[k][-1].isspace() or distinct[k] in bpe.special]
+            for part, encode in ((blank, lambda own: [bpe.encode_piece(p) for p in own]), (sorted({*unseen} - {*blank}), bpe.encode_pieces)):
+                for k, own in zip(part, encode([distinct[k] for k in part])):
+                    starts[k], lengths[k] = len(known_ids) + len(new), len(own)
+                    new += own
             order = np.concatenate(pieces)
             tokens = gathered(np.append(known_ids, np.array(new, np.int64)), starts[order], lengths[order])
             cuts = np.concatenate([[0], np.cumsum(lengths[order])])[ends]
@@ -219,11 +298,14 @@ def encode_documents(documents: DataFrame, description: str, words: int = LEXICO
             if ids:
                 yield encoded(ids, texts)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    def all_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return reduce(lambda done, step: step(done), then, run(batches))
 
+    return docs.select("doc_id", "text").mapInArrow(all_steps, schema)
 
-def decode_documents(encoded: DataFrame, description: str) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for.
+
+def decoding(description: str) -> BatchStep:
+    """Adds to batches of ``doc_id`` and ``ids`` the ``text`` that the ids stand for.
 
     Bytes that are no UTF-8 become U+FFFD. Null ids give an empty text; an id
     that the tokenizer lacks is an error.
@@ -259,4 +341,9 @@ def decode_documents(encoded: DataFrame, description: str) -> DataFrame:
             for first in range(0, batch.num_rows, 500):
                 yield decoded(batch.slice(first, 500))
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return run
+
+
+def decode_documents(encoded: DataFrame, description: str) -> DataFrame:
+    """``encoded`` (``doc_id``, ``ids``) with the ``text`` of the ids; see :func:`decoding`."""
+    return encoded.select("doc_id", "ids").mapInArrow(decoding(description), "doc_id long, ids array<int>, text string")

@@ -8,14 +8,18 @@ variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.llm.boilerplate import without_boilerplate
-from taskpulse.llm.bpe import decode_documents, encode_documents
+from taskpulse.llm.bpe import decoding, encode_documents, gathered
 from taskpulse.llm.decontamination import benchmark_overlap
 from taskpulse.llm.near_duplicates import near_duplicate_groups
 from taskpulse.llm.personal_data import personal_data
@@ -59,14 +63,29 @@ def token_totals(spark: SparkSession, location: str) -> DataFrame:
     return totals.totals()
 
 
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Token count, SHA-256 of the ids joined by commas, and SHA-256 of the text."""
+    for batch in batches:
+        ids = batch.column("ids").flatten().to_numpy(zero_copy_only=False)
+        sizes = batch.column("ids").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        names = [b"%d," % i for i in range(int(ids.max(initial=0)) + 1)]
+        lengths = np.fromiter(map(len, names), np.int64, len(names))
+        data = gathered(np.frombuffer(b"".join(names), np.uint8), np.cumsum(lengths)[ids] - lengths[ids], lengths[ids])
+        ends = np.concatenate([[0], np.cumsum(lengths[ids])])[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+        listed = [hashlib.sha256(data[a : max(a, b - 1)]).hexdigest() for a, b in zip(ends, ends[1:])]
+        texts = [hashlib.sha256(t.as_buffer()).hexdigest() for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sizes), pa.array(listed, pa.string()), pa.array(texts, pa.string())],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
     description = tokenizer_file("byte_bpe_50k.json").decode()
-    decoded = decode_documents(encode_documents(table(spark, location, "documents"), description), description)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        _sha256("text").alias("decoded_sha256"),
+    return encode_documents(
+        table(spark, location, "documents"), description, then=(decoding(description), _token_digests),
+        schema="doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
 
 
