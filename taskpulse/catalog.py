@@ -11,6 +11,7 @@ your own.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,16 +21,20 @@ from taskpulse.operators import feed as FD
 from taskpulse.operators import quality as QA
 from taskpulse.operators import stages as S
 from taskpulse.operators import tasks as T
+from taskpulse.operators import timeline as TL
 from taskpulse.operators.numbering import with_dense_ids, work_dir
+from taskpulse.plans import flow as W
 from taskpulse.plans import reports as R
 from taskpulse.plans import search as Q
 from taskpulse.plans import totals as A
+from taskpulse.plans import views as V
 from taskpulse.plans.export import export_json_files as _export_json_files
 from taskpulse.plans.export import export_json_pages as _export_json_pages
 from taskpulse.plans.export import read_export_json
 from taskpulse.plans.history import point_in_time_status_lines as _point_in_time
+from taskpulse.plans.people import person_totals as _person_totals
+from taskpulse.plans.risk import delay_risk as _delay_risk
 from taskpulse.plans.snapshot import status_report_snapshot as _snapshot
-from taskpulse.plans.views import published_lines
 from taskpulse.sources.tables import read_task_tables, table_path
 from taskpulse.sources.tables import scan_sources as _scan_sources
 from taskpulse.streaming import feed as ST
@@ -275,8 +280,7 @@ def workflow_order(spark: SparkSession, location: str) -> DataFrame:
 
 def owner_drilldown(spark: SparkSession, location: str) -> DataFrame:
     """The status lines of the owner behind the standard overview selection."""
-    lines = R.status_lines(read_task_tables(spark, location), _periods())
-    return R.owner_drilldown(lines, DRILLDOWN_SELECTION)
+    return R.numbered_lines(R.owner_drilldown(_lines(spark, location), DRILLDOWN_SELECTION))
 
 
 def export_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -306,24 +310,34 @@ def project_names(spark: SparkSession, location: str) -> DataFrame:
 
 def my_tasks(spark: SparkSession, location: str) -> DataFrame:
     """Overview rows of the standard user."""
-    return Q.my_tasks(R.status_overview(read_task_tables(spark, location)), MY_UID)
+    return R.numbered_overview(Q.my_tasks(R.stage_owners(read_task_tables(spark, location)), MY_UID))
 
 
 def unassigned(spark: SparkSession, location: str) -> DataFrame:
     """Overview rows of active tasks without an owner."""
-    return Q.unassigned(R.status_overview(read_task_tables(spark, location)))
+    return R.numbered_overview(Q.unassigned(R.stage_owners(read_task_tables(spark, location))))
+
+
+def my_or_unassigned(spark: SparkSession, location: str) -> DataFrame:
+    """Overview rows of the standard user and of active tasks without an owner."""
+    return R.numbered_overview(Q.my_or_unassigned(R.stage_owners(read_task_tables(spark, location)), MY_UID))
 
 
 def search_text(spark: SparkSession, location: str) -> DataFrame:
     """Overview rows matching the standard stage-name and login terms, ignoring case."""
-    overview = R.status_overview(read_task_tables(spark, location))
-    return Q.search_text(overview, NAME_TERM, LOGIN_TERM)
+    rows = R.stage_owners(read_task_tables(spark, location))
+    return R.numbered_overview(Q.search_text(rows, NAME_TERM, LOGIN_TERM))
 
 
 def search_keys(spark: SparkSession, location: str) -> DataFrame:
     """Overview rows of the standard owner and stage ids."""
-    overview = R.status_overview(read_task_tables(spark, location))
-    return Q.search_keys(overview, SELECTED_USER_IDS, SELECTED_STAGE_IDS)
+    rows = R.stage_owners(read_task_tables(spark, location))
+    return R.numbered_overview(Q.search_keys(rows, SELECTED_USER_IDS, SELECTED_STAGE_IDS))
+
+
+def overview_columns(spark: SparkSession, location: str) -> DataFrame:
+    """The overview as listed: owner and login."""
+    return Q.overview_columns(R.status_overview(read_task_tables(spark, location), with_id=False))
 
 
 def display_columns(spark: SparkSession, location: str) -> DataFrame:
@@ -335,7 +349,8 @@ def display_columns(spark: SparkSession, location: str) -> DataFrame:
 def owner_search_lines(spark: SparkSession, location: str) -> DataFrame:
     """Status lines of owners whose login contains the standard term."""
     tables = read_task_tables(spark, location)
-    return Q.owner_search_lines(R.status_lines(tables, _periods()), tables, OWNER_LOGIN_TERM)
+    lines = R.status_lines(tables, _periods(), with_id=False)
+    return R.numbered_lines(Q.owner_search_lines(lines, tables, OWNER_LOGIN_TERM))
 
 
 # --- totals and triage -----------------------------------------------------
@@ -411,8 +426,28 @@ def reopened_tasks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def owner_week_trend(spark: SparkSession, location: str) -> DataFrame:
-    """Open and delayed counts per owner at each Monday of the standard trend range."""
-    return A.owner_week_trend(read_task_tables(spark, location), TREND_START, REPORT_DATE)
+    """Open and delayed tasks per owner as they stood on each Monday of the standard trend range."""
+    return W.owner_week_trend(read_task_tables(spark, location), TREND_START, REPORT_DATE)
+
+
+def cumulative_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Active tasks per stage at the end of every day of the standard range."""
+    return W.cumulative_flow(read_task_tables(spark, location), RANGE_START, RANGE_END)
+
+
+def created_vs_finished(spark: SparkSession, location: str) -> DataFrame:
+    """Tasks created, finished and left per project and week of the standard range."""
+    return W.created_vs_finished(read_task_tables(spark, location), RANGE_START, RANGE_END)
+
+
+def person_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Status-line counters per person over all of the person's accounts."""
+    return _person_totals(_lines(spark, location), read_task_tables(spark, location).users)
+
+
+def delay_risk(spark: SparkSession, location: str) -> DataFrame:
+    """The chance of finishing late for open tasks and held-out finished ones."""
+    return _delay_risk(read_task_tables(spark, location), _periods())
 
 
 def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
@@ -458,6 +493,20 @@ def task_deletions(spark: SparkSession, location: str) -> DataFrame:
     return FD.task_deletions(tables.task_rows, tables.task_log)
 
 
+def task_history(spark: SparkSession, location: str) -> DataFrame:
+    """Store every known state of each task with its span, and read it back."""
+    tables = read_task_tables(spark, location)
+    path = work_dir(spark, "task-history")
+    FD.write_task_table(TL.task_history(tables.task_rows, tables.task_log), path)
+    return spark.read.parquet(path)
+
+
+def feed_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Changes before which another one must be missing from the feed."""
+    tables = read_task_tables(spark, location)
+    return TL.feed_gaps(tables.task_rows, tables.task_log)
+
+
 def point_in_time_status_lines(spark: SparkSession, location: str) -> DataFrame:
     """Status lines as they stood at the end of the report date, rebuilt from the feed."""
     return _point_in_time(read_task_tables(spark, location), REPORT_DATE)
@@ -476,6 +525,11 @@ def validate_task_tables(spark: SparkSession, location: str) -> DataFrame:
     return QA.validate_task_tables(read_task_tables(spark, location))
 
 
+def duplicate_open_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """Open tasks entered more than once in a project, with the original of each."""
+    return T.duplicate_open_tasks(T.counted_tasks(read_task_tables(spark, location), whole_rows=True))
+
+
 def quarantine_dangling_tasks(spark: SparkSession, location: str) -> DataFrame:
     """Flag dangling tasks, store them as the quarantine table and read it back."""
     path = work_dir(spark, "quarantine")
@@ -506,7 +560,16 @@ def export_json_files(spark: SparkSession, location: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, location: str) -> DataFrame:
     """Publish the overview and lines as session views and read the lines view."""
-    return published_lines(read_task_tables(spark, location), _periods())
+    V.publish_views(spark, location, REPORT_DATE)
+    return V.published_lines(spark)
+
+
+def publish_catalog_views(spark: SparkSession, location: str) -> DataFrame:
+    """Publish both as permanent views of a new database; read the lines in another session."""
+    database = f"taskpulse_{uuid.uuid4().hex}"
+    V.register_tables(spark, location, database)
+    V.publish_catalog_views(spark, database, REPORT_DATE)
+    return V.published_lines(spark.newSession(), f"{database}.{V.LINES_VIEW}")
 
 
 def status_report_snapshot(spark: SparkSession, location: str) -> DataFrame:

@@ -6,8 +6,8 @@ change's ``write_date``). The winning version is the latest; at equal time a
 change beats the stored row, a greater ``change_id`` beats another change,
 and a stored row without a time loses to any change.
 
-That rule is a maximum over a version key, so the merge is one ``max_by``
-aggregation per task id. ``max_by`` aggregates partially on the map side, so
+That rule is a maximum over a version key, so a task's latest change is a
+``max_by`` aggregation. ``max_by`` aggregates partially on the map side, so
 a task that changed thousands of times costs one row per map task in the
 shuffle, and applying the same change twice (a repeated delivery, a replayed
 micro-batch) cannot change the result.
@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.operators.joins import row_count_at_most
+from taskpulse.operators.joins import broadcast_if, row_count_at_most
 from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.sources.tables import TaskTables
 
@@ -37,8 +37,8 @@ VALUE_COLUMNS = (
 )
 TASK_COLUMNS = ("id", *VALUE_COLUMNS, "create_date", "write_date")
 
-# Up to this many distinct touched task ids (16 MB of ids) are broadcast to
-# split the task table into tasks the feed changed and tasks it did not.
+# Up to this many touched task ids with their times (32 MB) are broadcast to
+# the task table; beyond it Spark joins the same rows by a shuffle.
 TOUCHED_BROADCAST_ROWS = 2_000_000
 
 _EARLIEST = dt.datetime(1, 1, 1)
@@ -139,27 +139,42 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def touched_rows(tasks: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored rows whose id occurs in ``changed`` (one row per id)."""
+    ids = changed.select("id")
+    ids = broadcast_if(ids, row_count_at_most(ids, TOUCHED_BROADCAST_ROWS))
+    return tasks.join(ids, "id", "left_semi")
+
+
 def merge_feed(tasks: DataFrame, log: DataFrame, before: Column | None = None) -> DataFrame:
     """The live task table after the feed's changes (only versions ``before`` a time, if given).
 
-    Only tasks the feed touches need the merge. When their ids fit the
-    broadcast bound (checked by counting), the untouched tasks pass through
-    a broadcast anti-join without being shuffled, and only the touched
-    tasks' rows meet their changes in the ``max_by`` aggregation. Otherwise
-    every task goes through the aggregation.
+    The feed is reduced to the latest change of each task. Stored rows that no
+    change beats stay as they are; of the changes that beat their task's row,
+    or have none, all but the unlinks join them. Stored values are never
+    aggregated: only ``id`` and two times of the touched rows are compared.
     """
-    changes = change_versions(log)
-    rows = tasks
+    rows, changes = tasks, change_versions(log)
     if before is not None:
-        changes = changes.where(F.col("time") < before)
-        rows = rows.where(F.col("write_date") < before)
-    touched = changes.select("id").distinct()
-    if not row_count_at_most(touched, TOUCHED_BROADCAST_ROWS):
-        return live_versions(row_versions(rows).unionByName(changes))
-    touched = F.broadcast(touched)
-    untouched = rows.join(touched, "id", "left_anti").select(*TASK_COLUMNS)
-    merged = live_versions(row_versions(rows.join(touched, "id", "left_semi")).unionByName(changes))
-    return untouched.unionByName(merged)
+        rows, changes = rows.where(F.col("write_date") < before), changes.where(F.col("time") < before)
+    times = changes.groupBy("id").agg(F.max("time").alias("changed_at"))
+    times = broadcast_if(times, row_count_at_most(times, TOUCHED_BROADCAST_ROWS))
+    beaten = (rows["id"] == times["id"]) & (
+        rows["write_date"].isNull() | (rows["write_date"] <= times["changed_at"])
+    )
+    kept = rows.join(times, beaten, "left_anti").select(*TASK_COLUMNS)
+
+    stored = rows.join(times, "id", "left_semi").select(
+        "id",
+        F.col("write_date").alias("stored_at"),
+        F.col("create_date").alias("stored_create_date"),
+        F.lit(True).alias("is_stored"),
+    )
+    won = winning_versions(changes).join(stored, "id", "left")
+    won = won.where(F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("write_date")))
+    created = F.when(F.col("is_stored"), F.col("stored_create_date")).otherwise(F.col("create_date"))
+    changed = won.where(F.col("op") != "unlink").withColumn("create_date", created)
+    return kept.unionByName(changed.select(*TASK_COLUMNS))
 
 
 def live_versions(versions: DataFrame) -> DataFrame:
@@ -186,9 +201,13 @@ def write_task_table(tasks: DataFrame, path: str) -> None:
 
 
 def task_deletions(tasks: DataFrame, log: DataFrame) -> DataFrame:
-    """Tasks whose winning version is an unlink, with the time of removal."""
-    won = winning_versions(task_versions(tasks, log))
-    return won.where(F.col("op") == "unlink").select("id", F.col("write_date").alias("deleted_at"))
+    """Tasks whose latest version is an unlink, with the time of removal."""
+    removed = task_latest_change(log).where(F.col("op") == "unlink").select(
+        F.col("task_id").alias("id"), F.col("write_date").alias("deleted_at")
+    )
+    stored = touched_rows(tasks.select("id", "write_date"), removed)
+    newer = (removed["id"] == stored["id"]) & (stored["write_date"] > removed["deleted_at"])
+    return removed.join(stored, newer, "left_anti")
 
 
 def tasks_as_of(tasks: DataFrame, log: DataFrame, as_of: dt.date | str) -> DataFrame:

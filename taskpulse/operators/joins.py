@@ -12,22 +12,10 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so a large table is not read in full.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows, counted where they lie."""
+    return df.count() <= max_rows
 
 
 def broadcast_if(df: DataFrame, fits: bool) -> DataFrame:
     """Hint a broadcast when the caller has checked the size; else let Spark choose."""
     return F.broadcast(df) if fits else df
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: tuple[str, ...]):
-    """Join condition matching ``keys`` with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

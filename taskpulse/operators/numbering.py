@@ -93,46 +93,3 @@ def with_dense_ids(
         (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_col),
         *[F.col(c) for c in df.columns],
     )
-
-
-def with_grouped_ids(
-    df: DataFrame,
-    group_cols: list[str],
-    group_order: list[Column],
-    row_order: list[Column],
-    id_col: str = "id",
-) -> DataFrame:
-    """Lazy ids 1..n: rows ordered by ``group_order`` then ``row_order`` within a group.
-
-    ``group_order`` orders the groups (it may use only ``group_cols``) and
-    ``row_order`` orders rows inside one group. Rows are counted per group
-    (NULL a value); a running sum over that per-group table, one row per
-    group, gives each group's offset, and ``row_number()`` numbers rows within
-    their group. Nothing is saved, so the plan stays lazy and deterministic,
-    and only one group's rows are ever sorted together.
-    """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select(
-        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
-        (F.sum("_n").over(running) - F.col("_n")).alias("_offset"),
-    )
-    cond = None
-    for c in group_cols:
-        match = df[c].eqNullSafe(offsets[f"_g_{c}"])
-        cond = match if cond is None else cond & match
-    within = Window.partitionBy(*group_cols).orderBy(*row_order)
-    return df.join(offsets, cond).select(
-        (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias(id_col),
-        *[F.col(c) for c in df.columns],
-    )
-
-
-def with_window_ids(df: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
-    """Ids from a global ``row_number()`` window: lazy, but sorted in one task.
-
-    For views that must stay live (re-read their inputs whenever queried) and
-    for small results; reports use :func:`with_dense_ids`.
-    """
-    w = Window.orderBy(*order)
-    return df.select(F.row_number().over(w).cast("bigint").alias(id_col), *df.columns)

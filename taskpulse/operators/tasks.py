@@ -28,9 +28,15 @@ def staged_tasks(tables: TaskTables) -> DataFrame:
     )
 
 
-def counted_tasks(tables: TaskTables, rule: ClosingRule = DEFAULT_RULE) -> DataFrame:
-    """Active tasks in a known stage, with ``is_closed``, stage name and sequence."""
-    return active_tasks(tables.tasks).join(closure_lookup(tables, rule), "stage_id")
+def counted_tasks(
+    tables: TaskTables, rule: ClosingRule = DEFAULT_RULE, whole_rows: bool = False
+) -> DataFrame:
+    """Active tasks in a known stage, with ``is_closed``, stage name and sequence.
+
+    ``whole_rows`` adds the task columns that the status reports don't need.
+    """
+    tasks = tables.task_rows if whole_rows else tables.tasks
+    return active_tasks(tasks).join(closure_lookup(tables, rule), "stage_id")
 
 
 def open_tasks(counted: DataFrame) -> DataFrame:
@@ -138,6 +144,27 @@ def stale_open_tasks(counted: DataFrame, periods: ReportPeriods, days: int) -> D
     )
 
 
+def duplicate_open_tasks(counted: DataFrame) -> DataFrame:
+    """Open tasks whose title another open task of the project has, with the original's id.
+
+    Titles are compared in lower case with single spaces; empty ones repeat
+    nothing. The original is the first created, then the one of smallest id.
+    It is found by an aggregation, so a title of very many tasks isn't
+    gathered in one place.
+    """
+    title = F.regexp_replace(F.trim(F.lower("name")), " +", " ")
+    titled = open_tasks(counted).withColumn("title", title).where(F.col("title") != "")
+    age = F.struct(F.col("create_date").isNull(), "create_date", "id")
+    originals = titled.groupBy(F.col("project_id").alias("in_project"), F.col("title").alias("same_title")).agg(
+        F.min_by("id", age).alias("original_id"), F.count(F.lit(1)).alias("tasks")
+    )
+    repeated = originals.where(F.col("tasks") > 1)
+    same = F.col("project_id").eqNullSafe(F.col("in_project")) & (F.col("title") == F.col("same_title"))
+    return titled.join(repeated, same).where(F.col("id") != F.col("original_id")).select(
+        "id", "original_id", "project_id", "user_id", "name"
+    )
+
+
 # --- SQL statements of the same results, for tests ---------------------------
 
 # Counted tasks (active, known stage) and the global closed-stage set.
@@ -248,3 +275,14 @@ WHERE NOT is_closed
   AND coalesce(date_last_stage_update, CAST(DATE '{as_of}' AS TIMESTAMP))
       < CAST(DATE '{as_of}' - {days} AS TIMESTAMP)"""
 )
+
+DUPLICATE_OPEN_TASKS_SQL = (
+    _WITH_COUNTED
+    + """, titled AS (
+    SELECT *, regexp_replace(trim(lower(name), ' '), ' +', ' ', 'g') AS title FROM counted WHERE NOT is_closed
+)
+SELECT id, first_value(id) OVER w AS original_id, project_id, user_id, name
+FROM titled WHERE title <> ''
+WINDOW w AS (PARTITION BY project_id, title ORDER BY create_date NULLS LAST, id)
+QUALIFY id <> original_id"""
+)

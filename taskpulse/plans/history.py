@@ -1,8 +1,7 @@
 """Reports over the task table rebuilt from the change feed.
 
 ``point_in_time_status_lines`` answers "what did the status lines say at the
-end of that day?" by replaying the feed up to that day; the merged reports
-use the whole feed, as the streaming jobs keep them current.
+end of that day?" by replaying the feed up to that day.
 """
 
 from __future__ import annotations
@@ -12,13 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from taskpulse.functions.periods import ReportPeriods
-from taskpulse.operators.feed import RANKED_VERSIONS_CTE, merged_tables, tasks_as_of
+from taskpulse.operators.feed import RANKED_VERSIONS_CTE, tasks_as_of
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule
 from taskpulse.plans.reports import (
     STAGE_OWNERS_CTE,
     STATUS_COUNTERS_CTE,
     status_lines,
-    status_overview,
 )
 from taskpulse.sources.tables import TaskTables
 
@@ -31,18 +29,6 @@ def point_in_time_status_lines(
     return status_lines(past, ReportPeriods(as_of), rule)
 
 
-def merged_status_lines(
-    tables: TaskTables, periods: ReportPeriods, rule: ClosingRule = DEFAULT_RULE
-) -> DataFrame:
-    """Status lines over the task table with the whole feed applied."""
-    return status_lines(merged_tables(tables), periods, rule)
-
-
-def merged_status_overview(tables: TaskTables) -> DataFrame:
-    """The overview over the task table with the whole feed applied."""
-    return status_overview(merged_tables(tables))
-
-
 # --- SQL statements of the same results, for tests ---------------------------
 
 _LINES_SELECT = """

@@ -8,9 +8,8 @@ numberings the reports allow and makes results comparable run to run:
 * export: partner id, analytic account id, company id.
 
 ``with_id=False`` skips the numbering, which keeps every plan lazy and lets
-later filters reach the Parquet scan; ``with_id="lazy"`` numbers without
-saving anything (per owner, stage or partner), for views that must re-read
-their inputs whenever they are queried.
+later filters reach the Parquet scan; ``numbered_lines`` and
+``numbered_overview`` then number what a filter has left.
 
 Each ``*_SQL`` constant states what a report returns as plain SQL over the
 input tables (``{as_of}`` is an ISO date); tests run it in DuckDB and compare.
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS, status_counters
-from taskpulse.operators.numbering import with_dense_ids, with_grouped_ids
+from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
 from taskpulse.operators.tasks import COUNTED_TASKS_CTE, active_tasks, counted_tasks
 from taskpulse.sources.tables import TaskTables
@@ -53,48 +52,21 @@ def export_order() -> list[Column]:
     return [F.asc_nulls_last(k) for k in ("partner_id", "analytic_account_id", "company_id")]
 
 
-def line_groups():
-    """Lazy numbering of lines: per owner, then project and company within it."""
-    return (
-        ["user_id"],
-        [F.asc_nulls_last("user_id")],
-        [F.asc_nulls_last("project_id"), F.asc_nulls_last("company_id")],
-    )
-
-
-def overview_groups():
-    """Lazy numbering of the overview: per stage in workflow order, then owner."""
-    return (
-        ["sequence", "stage_id"],
-        [F.asc_nulls_last("sequence"), F.asc("stage_id")],
-        [F.asc_nulls_last("user_id")],
-    )
-
-
-def export_groups():
-    """Lazy numbering of the export: per partner, then account and company."""
-    return (
-        ["partner_id"],
-        [F.asc_nulls_last("partner_id")],
-        [F.asc_nulls_last("analytic_account_id"), F.asc_nulls_last("company_id")],
-    )
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Status lines, all or a selection, with ids 1..n."""
+    return with_dense_ids(lines, line_order()).select(*LINE_COLUMNS)
 
 
-def _number(df: DataFrame, order: list[Column], with_id: bool | str, groups=None) -> DataFrame:
-    """Add ids: ``True`` saved and distributed, ``"lazy"`` per group, ``False`` none."""
-    if with_id == "lazy":
-        group_cols, group_order, row_order = groups
-        return with_grouped_ids(df, group_cols, group_order, row_order)
-    if with_id:
-        return with_dense_ids(df, order)
-    return df
+def numbered_overview(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`stage_owners`, all or a selection, as an overview with ids 1..n."""
+    return with_dense_ids(rows, overview_order()).select(*OVERVIEW_COLUMNS)
 
 
 def status_lines(
     tables: TaskTables,
     periods: ReportPeriods,
     rule: ClosingRule = DEFAULT_RULE,
-    with_id: bool | str = True,
+    with_id: bool = True,
 ) -> DataFrame:
     """Open, delayed, finished-this-month and finished-last-week counts.
 
@@ -102,9 +74,7 @@ def status_lines(
     NULL owner, project or company are groups of their own.
     """
     lines = status_counters(counted_tasks(tables, rule), periods)
-    numbered = _number(lines, line_order(), with_id, line_groups())
-    cols = LINE_COLUMNS if with_id else LINE_COLUMNS[1:]
-    return numbered.select(*cols)
+    return numbered_lines(lines) if with_id else lines.select(*LINE_COLUMNS[1:])
 
 
 def owner_stage_pairs(tables: TaskTables) -> DataFrame:
@@ -130,12 +100,10 @@ def stage_owners(tables: TaskTables) -> DataFrame:
     )
 
 
-def status_overview(tables: TaskTables, with_id: bool | str = True) -> DataFrame:
+def status_overview(tables: TaskTables, with_id: bool = True) -> DataFrame:
     """Distinct owners of active tasks in each known stage, with name and login."""
     rows = stage_owners(tables)
-    numbered = _number(rows, overview_order(), with_id, overview_groups())
-    cols = OVERVIEW_COLUMNS if with_id else OVERVIEW_COLUMNS[1:]
-    return numbered.select(*cols)
+    return numbered_overview(rows) if with_id else rows.select(*OVERVIEW_COLUMNS[1:])
 
 
 def workflow_order(tables: TaskTables) -> DataFrame:
@@ -238,7 +206,7 @@ def export_rows(
     tables: TaskTables,
     periods: ReportPeriods,
     rule: ClosingRule = DEFAULT_RULE,
-    with_id: bool | str = True,
+    with_id: bool = True,
 ) -> DataFrame:
     """The export: counters by person and project name, under report labels."""
     return export_of_totals(export_totals(tables, periods, rule), with_id)
@@ -250,9 +218,9 @@ def export_labels(totals: DataFrame) -> DataFrame:
     return totals.select("User", "Project", *labelled)
 
 
-def export_of_totals(totals: DataFrame, with_id: bool | str = True) -> DataFrame:
+def export_of_totals(totals: DataFrame, with_id: bool = True) -> DataFrame:
     """Number export totals and give them their report labels."""
-    numbered = _number(totals, export_order(), with_id, export_groups())
+    numbered = with_dense_ids(totals, export_order()) if with_id else totals
     labelled = [F.col(c).alias(label) for c, label in EXPORT_LABELS.items()]
     cols = [F.col("id")] if with_id else []
     return numbered.select(*cols, "User", "Project", *labelled)

@@ -35,6 +35,11 @@ def unassigned(overview: DataFrame) -> DataFrame:
     return overview.where(F.col("user_id").isNull())
 
 
+def my_or_unassigned(overview: DataFrame, uid: int) -> DataFrame:
+    """Overview rows of one user or of nobody: what this user has or could take on."""
+    return overview.where((F.col("user_id") == F.lit(uid).cast("bigint")) | F.col("user_id").isNull())
+
+
 def search_text(
     overview: DataFrame, name_term: str | None = None, login_term: str | None = None
 ) -> DataFrame:
@@ -76,6 +81,11 @@ def display_columns(lines: DataFrame, multi_company: bool) -> DataFrame:
     return lines.select(*cols)
 
 
+def overview_columns(overview: DataFrame) -> DataFrame:
+    """The overview as listed: owner and login, once for each of the owner's stages."""
+    return overview.select("user_id", "login")
+
+
 def owner_search_lines(lines: DataFrame, tables: TaskTables, login_term: str) -> DataFrame:
     """Lines of every owner whose login contains ``login_term`` (any case)."""
     matching = tables.users.where(contains_ignoring_case("login", login_term)).select(
@@ -88,6 +98,12 @@ def owner_search_lines(lines: DataFrame, tables: TaskTables, login_term: str) ->
 
 MY_TASKS_SQL = "SELECT * FROM (" + STATUS_OVERVIEW_SQL + ") WHERE user_id = {uid}"
 
+MY_OR_UNASSIGNED_SQL = (
+    "SELECT * FROM (" + STATUS_OVERVIEW_SQL + ") WHERE user_id = {uid} OR user_id IS NULL"
+)
+
+OVERVIEW_COLUMNS_SQL = "SELECT user_id, login FROM (" + STATUS_OVERVIEW_SQL + ")"
+
 UNASSIGNED_SQL = "SELECT * FROM (" + STATUS_OVERVIEW_SQL + ") WHERE user_id IS NULL"
 
 SEARCH_TEXT_SQL = (

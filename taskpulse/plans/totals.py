@@ -180,28 +180,6 @@ def deadline_slippage(tables: TaskTables) -> DataFrame:
     )
 
 
-def owner_week_trend(
-    tables: TaskTables,
-    start: dt.date | str,
-    end: dt.date | str,
-    rule: ClosingRule = DEFAULT_RULE,
-) -> DataFrame:
-    """Per owner, open and delayed counts at each Monday from ``start`` to ``end``.
-
-    The counts are the status lines of each Monday summed per owner (NULL
-    owner a value), built from the change points of
-    :func:`status_lines_over_dates`; owners with nothing open that Monday are
-    left out.
-    """
-    daily = status_lines_over_dates(tables, start, end, rule)
-    mondays = daily.where(F.dayofweek("as_of") == 2)
-    weekly = mondays.groupBy(F.col("as_of").alias("week_start"), "user_id").agg(
-        F.sum("nbr_open").cast("bigint").alias("nbr_open"),
-        F.sum("nbr_open_delay").cast("bigint").alias("nbr_open_delay"),
-    )
-    return weekly.where(F.col("nbr_open") > 0)
-
-
 # Bands of days overdue used for triage: 1-7, 8-30, 31-90 and more than 90.
 OVERDUE_BANDS = ((1, 7), (8, 30), (31, 90), (91, None))
 
@@ -540,23 +518,6 @@ SELECT project_id,
 FROM late GROUP BY project_id"""
 )
 
-OWNER_WEEK_TREND_SQL = (
-    "WITH "
-    + COUNTED_TASKS_CTE
-    + """,
-mondays AS (
-    SELECT CAST(d AS DATE) AS d
-    FROM (SELECT unnest(range(DATE '{start}', DATE '{end}' + 1, INTERVAL 1 DAY)) AS d)
-    WHERE isodow(CAST(d AS DATE)) = 1
-)
-SELECT m.d AS week_start, c.user_id,
-       count(*) AS nbr_open,
-       count(*) FILTER (WHERE c.date_deadline < m.d) AS nbr_open_delay
-FROM counted c CROSS JOIN mondays m
-WHERE NOT c.is_closed
-GROUP BY m.d, c.user_id"""
-)
-
 REOPENED_TASKS_SQL = (
     "WITH "
     + COUNTED_TASKS_CTE

@@ -13,8 +13,8 @@ import math
 import pytest
 
 from taskpulse import catalog
-from taskpulse.operators import counters, feed, quality, stages, tasks
-from taskpulse.plans import export, history, reports, search, totals
+from taskpulse.operators import counters, feed, quality, stages, tasks, timeline
+from taskpulse.plans import export, flow, history, people, reports, search, totals
 from taskpulse.sources.tables import SCAN_SOURCES_SQL, read_task_tables
 from tests.conftest import assert_same, duck
 
@@ -87,7 +87,13 @@ CASES = {
     "export_json_pages": export.EXPORT_JSON_PAGES_SQL,
     "export_json_files": reports.EXPORT_ROWS_SQL,
     "export_labels": reports.EXPORT_LABELS_SQL,
-    "publish_views": reports.STATUS_LINES_SQL,
+    "task_history": timeline.TASK_HISTORY_SQL,
+    "feed_gaps": timeline.FEED_GAPS_SQL,
+    "cumulative_flow": flow.CUMULATIVE_FLOW_SQL,
+    "created_vs_finished": flow.CREATED_VS_FINISHED_SQL,
+    "duplicate_open_tasks": tasks.DUPLICATE_OPEN_TASKS_SQL,
+    "my_or_unassigned": search.MY_OR_UNASSIGNED_SQL,
+    "overview_columns": search.OVERVIEW_COLUMNS_SQL,
     "status_report_snapshot": reports.STATUS_REPORT_SNAPSHOT_SQL,
     "status_lines_stream": history.MERGED_STATUS_LINES_SQL,
     "status_overview_stream": history.MERGED_STATUS_OVERVIEW_SQL,
@@ -101,10 +107,18 @@ def test_owner_week_trend(spark, small_location):
     assert_same(
         catalog.owner_week_trend(spark, small_location),
         duck(small_location),
-        totals.OWNER_WEEK_TREND_SQL.format(**params),
+        flow.OWNER_WEEK_TREND_SQL.format(**params),
     )
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_person_totals(spark, small_location, odd_location, which):
+    loc = small_location if which == "small" else odd_location
+    got = [tuple(r) for r in catalog.person_totals(spark, loc).collect()]
+    stated = duck(loc).execute(people.PERSON_TOTALS_SQL.format(**catalog.SQL_PARAMS)).fetchall()
+    assert sorted(got, key=str) == sorted(stated, key=str)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_small_scale(spark, small_location, name):
     job = getattr(catalog, name)
@@ -135,6 +149,10 @@ def test_small_scale(spark, small_location, name):
         "export_json_pages",
         "reopened_tasks",
         "deadline_slippage",
+        "task_history",
+        "feed_gaps",
+        "cumulative_flow",
+        "duplicate_open_tasks",
     ],
 )
 def test_odd_tables(spark, odd_location, name):

@@ -6,12 +6,13 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators import counters as C
 from taskpulse.operators import feed
-from taskpulse.operators.numbering import with_dense_ids, with_window_ids
+from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.operators.tasks import counted_tasks
 from taskpulse.plans import reports as R
 from taskpulse.plans import totals as A
@@ -79,21 +80,10 @@ def test_dense_ids_equal_a_global_row_number(spark):
     )
     order = [F.asc_nulls_last("a"), F.asc_nulls_last("b"), F.asc("c")]
     dense = with_dense_ids(df, order, partitions=7)
-    window = with_window_ids(df, order)
+    window = df.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("id"), *df.columns)
     assert rows_of(dense) == rows_of(window)
 
 
-@pytest.mark.parametrize("report", ["lines", "overview", "export"])
-def test_lazy_ids_equal_saved_ids(tables, report):
-    p = ReportPeriods("2024-12-04")
-    build = {
-        "lines": lambda w: R.status_lines(tables, p, with_id=w),
-        "overview": lambda w: R.status_overview(tables, with_id=w),
-        "export": lambda w: R.export_rows(tables, p, with_id=w),
-    }[report]
-    assert rows_of(build("lazy")) == rows_of(build(True))
-
-
 def test_dense_ids_on_empty_input(spark):
     empty = spark.range(0).select(F.col("id").alias("a"))
     assert with_dense_ids(empty, [F.asc("a")]).count() == 0

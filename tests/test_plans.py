@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.plans import reports as R
+from taskpulse.plans import search as Q
 from taskpulse.plans import totals as A
 from taskpulse.sources.tables import read_task_tables
 
@@ -48,6 +49,12 @@ def test_owner_filter_reaches_the_scan(tables):
     assert "EqualTo(user_id,2)" in scan.split("PushedFilters")[1]
 
 
+def test_search_filters_reach_the_scan(tables):
+    plan = plan_of(Q.my_tasks(R.stage_owners(tables), 2))
+    scan = [line for line in plan.splitlines() if "project_task.parquet" in line][0]
+    assert "EqualTo(user_id,2)" in scan.split("PushedFilters")[1]
+
+
 def test_task_scan_reads_only_needed_columns(tables):
     plan = plan_of(R.status_lines(tables, ReportPeriods("2024-12-04"), with_id=False))
     scan = [line for line in plan.splitlines() if "project_task.parquet" in line][0]

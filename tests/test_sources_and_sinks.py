@@ -13,7 +13,7 @@ from taskpulse.operators.quality import quarantine_dangling_tasks, write_quarant
 from taskpulse.plans import reports as R
 from taskpulse.plans.export import export_json_files, export_json_pages, read_export_json
 from taskpulse.plans.snapshot import status_report_snapshot
-from taskpulse.plans.views import publish_views
+from taskpulse.plans.views import VIEW_TABLES, publish_catalog_views, publish_views, register_tables
 from taskpulse.sources.tables import SourceSchemaError, TaskTables, read_table, read_task_tables
 from tests.conftest import rows_of
 
@@ -51,14 +51,33 @@ def test_narrow_columns_widen_and_extras_are_ignored(spark):
     assert typed.dtypes == [("id", "bigint"), ("name", "string"), ("sequence", "int")]
 
 
-def test_views_publish_and_republish(spark, tables):
-    p = ReportPeriods(AS_OF)
-    publish_views(tables, p)
-    first = rows_of(spark.sql("SELECT * FROM status_lines"))
-    publish_views(tables, p)
-    assert rows_of(spark.sql("SELECT * FROM status_lines")) == first
-    assert rows_of(spark.table("status_lines")) == rows_of(R.status_lines(tables, p))
-    assert rows_of(spark.table("status_overview")) == rows_of(R.status_overview(tables))
+def _same_but_for_ids(view, report) -> None:
+    assert rows_of(view.drop("id")) == rows_of(report.drop("id"))
+    assert sorted(r.id for r in view.select("id").collect()) == list(range(1, report.count() + 1))
+
+
+def test_views_show_tasks_added_after_publishing(spark, tables, scratch_dir):
+    for name in VIEW_TABLES:
+        tables.raw(name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    stored = read_task_tables(spark, scratch_dir)
+    for _ in range(2):
+        publish_views(spark, scratch_dir, AS_OF)
+        _same_but_for_ids(spark.table("status_lines"), R.status_lines(stored, ReportPeriods(AS_OF)))
+        _same_but_for_ids(spark.table("status_overview"), R.status_overview(stored))
+    before = spark.table("status_lines").agg({"nbr_open": "sum"}).first()[0]
+    tables.raw("project_task").write.mode("append").parquet(f"{scratch_dir}/project_task.parquet")
+    assert spark.table("status_lines").agg({"nbr_open": "sum"}).first()[0] == 2 * before
+
+
+def test_catalog_views_serve_other_sessions(spark, tables, small_location):
+    register_tables(spark, small_location, "reports_test")
+    for _ in range(2):
+        publish_catalog_views(spark, "reports_test", AS_OF)
+    other = spark.newSession()
+    _same_but_for_ids(other.table("reports_test.status_lines"), R.status_lines(tables, ReportPeriods(AS_OF)))
+    _same_but_for_ids(other.table("reports_test.status_overview"), R.status_overview(tables))
+    publish_catalog_views(spark, "reports_test")
+    assert other.table("reports_test.status_lines").count() > 0
 
 
 def test_json_files_round_trip(spark, scratch_dir):
