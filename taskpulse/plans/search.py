@@ -96,25 +96,28 @@ def owner_search_lines(lines: DataFrame, tables: TaskTables, login_term: str) ->
 
 # --- SQL statements of the same results, for tests ---------------------------
 
-MY_TASKS_SQL = "SELECT * FROM (" + STATUS_OVERVIEW_SQL + ") WHERE user_id = {uid}"
+# The rows that a filter leaves of a numbered report are numbered anew, in the same order.
+_SELECTION = "SELECT row_number() OVER (ORDER BY id) AS id, * EXCLUDE (id) FROM ("
+
+MY_TASKS_SQL = _SELECTION + STATUS_OVERVIEW_SQL + ") WHERE user_id = {uid}"
 
 MY_OR_UNASSIGNED_SQL = (
-    "SELECT * FROM (" + STATUS_OVERVIEW_SQL + ") WHERE user_id = {uid} OR user_id IS NULL"
+    _SELECTION + STATUS_OVERVIEW_SQL + ") WHERE user_id = {uid} OR user_id IS NULL"
 )
 
 OVERVIEW_COLUMNS_SQL = "SELECT user_id, login FROM (" + STATUS_OVERVIEW_SQL + ")"
 
-UNASSIGNED_SQL = "SELECT * FROM (" + STATUS_OVERVIEW_SQL + ") WHERE user_id IS NULL"
+UNASSIGNED_SQL = _SELECTION + STATUS_OVERVIEW_SQL + ") WHERE user_id IS NULL"
 
 SEARCH_TEXT_SQL = (
-    "SELECT * FROM ("
+    _SELECTION
     + STATUS_OVERVIEW_SQL
     + ") WHERE contains(lower(name), lower('{name_term}'))"
     + " AND contains(lower(login), lower('{login_term}'))"
 )
 
 SEARCH_KEYS_SQL = (
-    "SELECT * FROM ("
+    _SELECTION
     + STATUS_OVERVIEW_SQL
     + ") WHERE user_id IN ({user_ids}) AND stage_id IN ({stage_ids})"
 )
@@ -125,12 +128,12 @@ DISPLAY_COLUMNS_SQL = (
 )
 
 OWNER_SEARCH_LINES_SQL = (
-    "SELECT * FROM ("
+    _SELECTION
     + STATUS_LINES_SQL
     + ") WHERE user_id IN (SELECT id FROM res_users"
     + " WHERE contains(lower(login), lower('{owner_login_term}')))"
 )
 
 OWNER_DRILLDOWN_SQL = (
-    "SELECT * FROM (" + STATUS_LINES_SQL + ") WHERE user_id IS NOT DISTINCT FROM {drill_uid}"
+    _SELECTION + STATUS_LINES_SQL + ") WHERE user_id IS NOT DISTINCT FROM {drill_uid}"
 )
