@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,89 +17,131 @@ from taskpulse.operators.numbering import with_dense_ids
 ROUNDS = 8
 
 
-def propagate_shards(links: DataFrame, shards: int, capacity: float, rounds: int = ROUNDS) -> DataFrame:
-    """``row`` and ``shard`` of every linked document, with few links between shards.
+def own_shard(shards: int) -> Column:
+    """The shard in which a document starts, drawn for its ``row`` alone."""
+    return F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
 
-    ``links`` has ``a`` and ``b``. A document starts in the shard drawn for
-    its smallest neighbour (or itself, if smaller). In each round it asks for
-    the shard where most of its neighbours are. Requests between two shards are
-    granted in equal numbers both ways, beyond that only into the room left
-    under ``capacity`` rows; a hash picks whose. It ends when nobody asks.
+
+def propagate_shards(linked: DataFrame, shards: int, capacity: float, rounds: int = ROUNDS) -> DataFrame:
+    """``linked`` with ``shard``, where propagation has brought a document, and ``home``, where its group is drawn.
+
+    ``linked`` has ``row`` and ``hub``; rows with the same hub are neighbours of
+    each other. Every document starts in its own shard. In each round it asks
+    for the shard where most of its group is; a hash decides between equals,
+    the same way for the whole group. Requests between two shards are granted in
+    equal numbers both ways, beyond that only into the room left under
+    ``capacity`` linked rows, as documents without links give way; a hash picks
+    whose. A group that a full shard has refused next asks for another one where
+    it has members. It ends when nobody asks or no request can be granted.
     """
-    both = saved(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct())
-    start = both.groupBy("a").agg(F.min("b").alias("low"))
-    drawn = F.pmod(F.xxhash64(F.least("a", "low")), F.lit(shards)).cast("int")
-    labels = saved(start.select(F.col("a").alias("row"), drawn.alias("shard")))
-    for number in range(rounds):
-        votes = both.join(labels.select(F.col("row").alias("b"), "shard"), "b").groupBy("a", "shard").agg(
-            F.count(F.lit(1)).alias("votes")
-        )
-        wishes = (
-            votes.join(labels.select(F.col("row").alias("a"), F.col("shard").alias("own")), "a")
-            .groupBy("a", "own")
-            .agg(
-                F.max(F.struct("votes", F.negative("shard").alias("place"))).alias("best"),
-                F.coalesce(F.max(F.when(F.col("shard") == F.col("own"), F.col("votes"))), F.lit(0)).alias("here"),
-            )
-            .where(F.col("best.votes") > F.col("here"))
-            .select(F.col("a").alias("row"), F.col("own").alias("source"), F.negative("best.place").alias("target"))
-        )
-        wishes = saved(wishes)
+    labels, full = linked.withColumn("shard", own_shard(shards)), []
+    for number in range(rounds + 1):
+        votes = labels.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("votes"))
+        order = [(~F.col("shard").isin(full)).alias("open"), "votes", F.xxhash64("hub", "shard").alias("luck"), "shard"]
+        best = F.max(F.struct(*order)).alias("best")
+        homes = votes.groupBy("hub").agg(best).select("hub", F.col("best.shard").alias("home"))
+        labels = saved(labels.drop("home").join(homes, "hub"))
         # At most shards x shards sums.
-        asked = {(r.source, r.target): r["count"] for r in wishes.groupBy("source", "target").count().collect()}
-        if not asked:
-            break
-        load = {r.shard: r["count"] for r in labels.groupBy("shard").count().collect()}
-        wanted = {t: sum(n for (_, to), n in asked.items() if to == t) for _, t in asked}
+        sums = {(r.shard, r.home): r["count"] for r in labels.groupBy("shard", "home").count().collect()}
+        asked = {pair: n for pair, n in sums.items() if pair[0] != pair[1]}
+        load, wanted = [0] * shards, [0] * shards
+        for (source, target), n in sums.items():
+            load[source] += n
+            wanted[target] += n * (source != target)
         granted = []
         for (source, target), n in asked.items():
             swaps = min(n, asked.get((target, source), 0))
-            room = max(0.0, capacity - load.get(target, 0)) * n / wanted[target]
-            granted.append((source, target, min(1.0, (swaps / 2 + room) / n)))
-        grants = labels.sparkSession.createDataFrame(granted, "source int, target int, share double")
+            room = max(0.0, capacity - load[target]) * n / wanted[target]
+            granted.append((source, target, min(1.0, (swaps + room) / n)))
+        if number == rounds or not any(share for *_, share in granted):
+            break
+        full = sorted({target for _, target, share in granted if share < 1 and load[target] >= capacity})
+        grants = labels.sparkSession.createDataFrame(granted, "shard int, home int, share double")
         luck = F.pmod(F.xxhash64("row", F.lit(number)), F.lit(1_000_000)) / 1_000_000
-        moves = wishes.join(F.broadcast(grants), ["source", "target"]).where(luck < F.col("share")).select("row", "target")
-        labels = saved(labels.join(moves, "row", "left").select("row", F.coalesce("target", "shard").alias("shard")))
+        moved = F.when(luck < F.col("share"), F.col("home")).otherwise(F.col("shard"))
+        labels = labels.join(F.broadcast(grants), ["shard", "home"], "left").withColumn("shard", moved).drop("share")
     return labels
 
 
-def _lookup(values: list[int], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), index.cast("int") + 1)
+def packed(blocks: list[tuple[int, int, int]], sizes: list[int]) -> list[tuple[int, int, int]]:
+    """Runs ``(start, shard, slot)`` that fill shards of the given sizes with groups, whole where one has room.
+
+    ``blocks`` has ``(copies, home, rows)``: that many rows in groups of
+    ``copies``, largest groups first. Rows are numbered through from 0 in this
+    order, and each run reaches to the next one's start. Groups go home, and if
+    there is no room left, to the emptiest shard. Those larger than any shard
+    fill whole shards first. Those that fit nowhere are divided when all others
+    are placed. Single rows come last and take what is left.
+    """
+    room, runs, late, start = list(sizes), [], [], 0
+
+    def put(at: int, rows: int, shard: int) -> None:
+        runs.append((at, shard, sizes[shard] - room[shard]))
+        room[shard] -= rows
+
+    def divide(at: int, rows: int) -> None:
+        while rows:
+            fits = [s for s, r in enumerate(room) if r >= rows]
+            shard = min(fits, key=room.__getitem__) if fits else room.index(max(room))
+            part = min(rows, room[shard])
+            put(at, part, shard)
+            at, rows = at + part, rows - part
+
+    for copies, same in groupby([*blocks, (1, 0, 0)], key=lambda b: b[0]):
+        if copies == 1:
+            for at in late:
+                divide(*at)
+        rest = []
+        for _, home, rows in same:
+            stay = min(rows, room[home] // copies * copies)
+            if stay:
+                put(start, stay, home)
+            rest.append((start + stay, rows - stay))
+            start += rows
+        for at, rows in rest:
+            while rows and max(room) >= copies:
+                shard = room.index(max(room))
+                part = min(rows, room[shard] // copies * copies)
+                put(at, part, shard)
+                at, rows = at + part, rows - part
+            # Fewer groups than shards, as no shard has room for one more.
+            for group in range(at, at + rows, copies):
+                if copies > max(sizes):
+                    divide(group, copies)
+                else:
+                    late.append((group, copies))
+    return sorted(runs)
 
 
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """``row``, ``shard`` and ``slot`` with shard sizes at most one row apart.
+    """``rows`` with ``shard`` and ``slot``, in shards whose sizes are at most one row apart.
 
-    ``rows`` has ``row``, ``shard`` (the wish) and ``hub`` (null for documents
-    without links). Rows are numbered by wish, linked ones first and groups in
-    one piece. What goes beyond a shard's size fills the gaps of the others in
-    that same order, so a group that has to be divided stays in long runs.
+    ``rows`` has ``row``, ``hub`` (null without links), ``copies`` (size of the
+    group, 1 without links) and ``home`` (the shard it should be in, the same
+    for a whole group). See :func:`packed` for who goes elsewhere.
     """
-    order = [F.asc("shard"), F.asc_nulls_last("hub"), F.asc("row")]
+    order = [F.desc("copies"), F.asc("home"), F.asc("hub"), F.asc("row")]
     placed = with_dense_ids(rows, order, id_col="number")
-    sizes = {r.shard: r["count"] for r in rows.groupBy("shard").count().collect()}
-    have = [sizes.get(s, 0) for s in range(shards)]
+    # Few rows: a shard has groups of many different sizes only if they hold many more documents.
+    counts = placed.groupBy("copies", "home").count().collect()
+    blocks = sorted(((r.copies, r.home, r["count"]) for r in counts), key=lambda b: (-b[0], b[1]))
+    have = [sum(n for _, home, n in blocks if home == s) for s in range(shards)]
     total = sum(have)
     large = set(sorted(range(shards), key=lambda s: (-have[s], s))[: total % shards])
-    size = [total // shards + (s in large) for s in range(shards)]
-    before = [0, *accumulate(have)]
-    extra = [0, *accumulate(max(0, h - q) for h, q in zip(have, size))]
-    gaps = [0, *accumulate(max(0, q - h) for h, q in zip(have, size))]
-    rank = F.col("number") - 1 - _lookup(before, F.col("shard"))
-    stays = rank < _lookup(size, F.col("shard"))
-    moved = placed.select("row", "shard", rank.alias("rank"), stays.alias("stays")).withColumn(
-        "place", F.col("rank") - _lookup(size, F.col("shard")) + _lookup(extra, F.col("shard"))
-    )
-    starts = F.array(*[F.lit(g).cast("bigint") for g in gaps[:-1]])
-    target = F.size(F.filter(starts, lambda g: g <= F.col("place"))) - 1
-    return moved.withColumn("target", F.when(~F.col("stays"), target)).select(
-        "row",
-        F.coalesce("target", "shard").cast("int").alias("shard"),
-        F.when(F.col("stays"), F.col("rank"))
-        .otherwise(_lookup([min(h, q) for h, q in zip(have, size)], F.col("target")) + F.col("place") - _lookup(gaps, F.col("target")))
-        .cast("bigint")
-        .alias("slot"),
-    )
+    runs = packed(blocks, [total // shards + (s in large) for s in range(shards)])
+    starts, targets, slots = np.array(runs, np.int64).reshape(-1, 3).T
+    kept = [c for c in rows.columns if c not in ("row", "hub", "copies", "home")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch.column("number").to_numpy() - 1
+            at = np.searchsorted(starts, number, "right") - 1
+            found = [pa.array(targets[at].astype(np.int32)), pa.array(slots[at] + number - starts[at])]
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *found], [*kept, "shard", "slot"])
+
+    types = dict(rows.dtypes)
+    schema = ", ".join([*[f"{c} {types[c]}" for c in kept], "shard int", "slot bigint"])
+    return placed.select("number", *kept).mapInArrow(run, schema)
 
 
 def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
@@ -117,8 +162,10 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     )
     same = ["hash", "text_crc32", "size"]
     hubs = facts.groupBy(*same).agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    linked = saved(facts.join(hubs, same).select("row", "hub"))
-    labels = propagate_shards(linked.select(F.col("row").alias("a"), F.col("hub").alias("b")), shards, facts.count() / shards)
-    wish = F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).alias("shard")
-    rows = facts.select("row").join(labels, "row", "left").join(linked, "row", "left").select("row", wish, "hub")
-    return facts.join(even_shards(rows, shards), "row").select("doc_id", "size", "text_crc32", "shard", "slot")
+    linked = saved(facts.join(hubs, same).select("row", "hub", "copies"))
+    labels = propagate_shards(linked, shards, facts.count() / shards).drop("shard")
+    rows = facts.drop("hash").join(labels, "row", "left").select(
+        "row", "doc_id", "size", "text_crc32", "hub", F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.coalesce("home", own_shard(shards)).alias("home"),
+    )
+    return even_shards(rows, shards)
