@@ -25,8 +25,9 @@ from taskpulse.llm.near_duplicates import near_duplicate_groups
 from taskpulse.llm.personal_data import personal_data
 from taskpulse.llm.quality import quality_verdicts
 from taskpulse.llm.repeated_passages import without_repeated_passages
+from taskpulse.llm.rows import with_row_key
 from taskpulse.llm.shards import shard_documents
-from taskpulse.llm.token_totals import TokenTotals, repeated_texts
+from taskpulse.llm.token_totals import TokenTotals
 from taskpulse.llm.toxicity import toxic_severity
 from taskpulse.operators.numbering import work_dir
 
@@ -55,11 +56,11 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, location: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer version, exact copies taken off again."""
-    documents, ranks = table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")
+    """Documents and tokens per source, language and tokenizer version, over every row of the table."""
+    documents, key = with_row_key(table(spark, location, "documents"))
+    rows = documents.select(F.col(key).alias("doc_id"), "source", "lang", "text", F.lit(False).alias("deleted"))
     totals = TokenTotals(spark, work_dir(spark, "token-totals"))
-    totals.commit("documents", documents.withColumn("deleted", F.lit(False)), ranks, "byte_bpe_50k")
-    totals.commit("exact copies", repeated_texts(documents), ranks, "byte_bpe_50k")
+    totals.commit("documents", rows, tokenizer_file("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
     return totals.totals()
 
 

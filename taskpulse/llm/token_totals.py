@@ -120,11 +120,3 @@ class TokenTotals:
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents <> 0")
         )
-
-
-def repeated_texts(documents: DataFrame) -> DataFrame:
-    """``documents`` whose text stands in a row with a smaller ``doc_id`` too, as deletions."""
-    hashed = documents.select("doc_id", "source", "lang", F.xxhash64("text").alias("hash"), F.length("text").alias("length"))
-    firsts = hashed.groupBy("hash", "length").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    again = hashed.join(firsts.where("copies > 1"), ["hash", "length"]).where("doc_id > first")
-    return again.select("doc_id", "source", "lang", F.lit(None).cast("string").alias("text"), F.lit(True).alias("deleted"))
