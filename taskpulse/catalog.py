@@ -11,6 +11,7 @@ your own.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,17 @@ from taskpulse.plans.export import export_json_files as _export_json_files
 from taskpulse.plans.export import export_json_pages as _export_json_pages
 from taskpulse.plans.export import read_export_json
 from taskpulse.plans.history import point_in_time_status_lines as _point_in_time
+from taskpulse.plans.handovers import handover_rank as _handover_rank
+from taskpulse.plans.pace import backlog_forecast as _backlog_forecast
+from taskpulse.plans.pace import time_to_finish_curve as _time_to_finish_curve
+from taskpulse.plans.paths import days_to_done_by_stage as _days_to_done_by_stage
+from taskpulse.plans.paths import stage_path_patterns as _stage_path_patterns
 from taskpulse.plans.people import person_totals as _person_totals
+from taskpulse.plans.pseudonyms import write_pseudonymised_tables
 from taskpulse.plans.risk import delay_risk as _delay_risk
+from taskpulse.plans.sessions import work_sessions as _work_sessions
+from taskpulse.plans.shifts import flow_change_points as _flow_change_points
+from taskpulse.plans.sketches import overdue_quantiles, store_overdue_summaries
 from taskpulse.plans.snapshot import status_report_snapshot as _snapshot
 from taskpulse.sources.tables import read_task_tables, table_path
 from taskpulse.sources.tables import scan_sources as _scan_sources
@@ -56,6 +66,12 @@ TOP_K = 10
 STALE_DAYS = 30
 PAGE_SIZE = 100
 LATE_AFTER = dt.timedelta(hours=1)
+SESSION_GAP = dt.timedelta(hours=2)
+PATTERN_MIN_TASKS = 20
+FLOW_START, FLOW_END = dt.date(2024, 9, 1), dt.date(2024, 12, 31)
+SHIFT_PENALTY = 5.0
+PACE_WEEKS = 12
+PROJECT_SETS = {"largest": (1, 2, 3), "first": (1,), "without project": (None,), "unknown": (-1,)}
 
 # The same parameters as text, for the SQL statements that state the results.
 SQL_PARAMS = {
@@ -75,6 +91,7 @@ SQL_PARAMS = {
     "k": str(TOP_K),
     "page_size": str(PAGE_SIZE),
     "days": str(STALE_DAYS),
+    "gap_minutes": str(SESSION_GAP // dt.timedelta(minutes=1)),
     "late_after_us": str(int(LATE_AFTER.total_seconds() * 1_000_000)),
 }
 
@@ -375,6 +392,11 @@ def company_totals(spark: SparkSession, location: str) -> DataFrame:
     return A.totals_by(_lines(spark, location), "company_id")
 
 
+def counters_all_levels(spark: SparkSession, location: str) -> DataFrame:
+    """Status-line counters at every level, from single lines to the grand total."""
+    return A.counters_all_levels(_lines(spark, location))
+
+
 def owners_by_stage(spark: SparkSession, location: str) -> DataFrame:
     """Number of overview rows per stage."""
     return A.owners_by_stage(read_task_tables(spark, location))
@@ -450,6 +472,23 @@ def delay_risk(spark: SparkSession, location: str) -> DataFrame:
     return _delay_risk(read_task_tables(spark, location), _periods())
 
 
+def time_to_finish_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each project's tasks still open so many days after creation."""
+    return _time_to_finish_curve(T.counted_tasks(read_task_tables(spark, location), whole_rows=True), _periods())
+
+
+def backlog_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Weeks until each project has finished its open tasks at the pace of the past weeks."""
+    return _backlog_forecast(_counted(spark, location), _periods(), PACE_WEEKS)
+
+
+def overdue_sketches(spark: SparkSession, location: str) -> DataFrame:
+    """Store a summary of days overdue per project and answer the standard project sets from these."""
+    path = work_dir(spark, "overdue-summaries")
+    store_overdue_summaries(T.delayed_task_list(_counted(spark, location), _periods()), path)
+    return overdue_quantiles(spark, path, PROJECT_SETS)
+
+
 def overdue_aging_bands(spark: SparkSession, location: str) -> DataFrame:
     """Delayed tasks per project in bands of days overdue."""
     return A.overdue_aging_bands(read_task_tables(spark, location), _periods())
@@ -507,6 +546,32 @@ def feed_gaps(spark: SparkSession, location: str) -> DataFrame:
     return TL.feed_gaps(tables.task_rows, tables.task_log)
 
 
+def work_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Bursts in which each owner's tasks change."""
+    return _work_sessions(read_task_tables(spark, location).task_log, SESSION_GAP)
+
+
+def stage_path_patterns(spark: SparkSession, location: str) -> DataFrame:
+    """Sequences of stages that many tasks pass through."""
+    return _stage_path_patterns(read_task_tables(spark, location), PATTERN_MIN_TASKS)
+
+
+def days_to_done_by_stage(spark: SparkSession, location: str) -> DataFrame:
+    """Expected days until a task in each open stage is done."""
+    return _days_to_done_by_stage(read_task_tables(spark, location))
+
+
+def flow_change_points(spark: SparkSession, location: str) -> DataFrame:
+    """Periods of steady flow into each stage, and so the days on which it shifted."""
+    return _flow_change_points(read_task_tables(spark, location).task_log, FLOW_START, FLOW_END, SHIFT_PENALTY)
+
+
+def handover_rank(spark: SparkSession, location: str) -> DataFrame:
+    """People by how much reassigned work ends up with them."""
+    tables = read_task_tables(spark, location)
+    return _handover_rank(tables.task_rows, tables.task_log)
+
+
 def point_in_time_status_lines(spark: SparkSession, location: str) -> DataFrame:
     """Status lines as they stood at the end of the report date, rebuilt from the feed."""
     return _point_in_time(read_task_tables(spark, location), REPORT_DATE)
@@ -572,6 +637,13 @@ def publish_catalog_views(spark: SparkSession, location: str) -> DataFrame:
     return V.published_lines(spark.newSession(), f"{database}.{V.LINES_VIEW}")
 
 
+def pseudonymised_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Write copies of all tables without personal data under a new secret; read the lines of the copies."""
+    output = work_dir(spark, "pseudonymised")
+    write_pseudonymised_tables(read_task_tables(spark, location), output, secrets.token_hex())
+    return _lines(spark, output)
+
+
 def status_report_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """Store overview, lines and export for the report date; read the lines back."""
     return _snapshot(read_task_tables(spark, location), _periods(), work_dir(spark, "snapshot"))

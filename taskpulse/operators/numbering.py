@@ -1,18 +1,17 @@
 """Dense row ids 1..n in a stated order, without funnelling rows into one task.
 
 ``row_number()`` over an unpartitioned window moves the whole report into a
-single partition. Instead the rows are range-partitioned on the sort key and
-sorted within each partition, and that layout is saved with a reliable
-``checkpoint()`` so every later read sees exactly the same partitions in the
-same order (range bounds come from sampling, which need not repeat if the
-input were recomputed). Each partition's row count is taken from the saved
-layout; a running sum over those counts (one row per partition, so bounded by
-the partition count) gives each partition's offset, which is broadcast back
-and added to the row's position inside its partition.
-
-The checkpoint goes to the folder the session names in ``spark.checkpoint.dir``
-(or ``SparkContext.setCheckpointDir``); it must be a folder every executor can
-reach.
+single partition. Instead the rows are range-partitioned on the sort key,
+sorted within each partition and written as one file per partition, so every
+later read sees the same rows at the same places (range bounds come from
+sampling, which need not repeat if the input were recomputed). A running sum
+over the files' row counts (one row per file, so bounded by the partition
+count) gives each file's offset, which is broadcast back and added to the
+row's place in its file.
+
+The files go to the folder the session names in ``spark.checkpoint.dir`` (or
+``SparkContext.setCheckpointDir``), which every executor must reach, and are
+removed when the application ends.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() puts the partition index above bit 33.
-_PARTITION_SHIFT = 33
-
 
 class CheckpointDirMissing(RuntimeError):
     """Numbering needs a shared checkpoint folder and none is configured."""
@@ -62,6 +58,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/taskpulse-{purpose}-{uuid.uuid4().hex}"
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once and read back from files, which go when the application ends."""
+    spark = df.sparkSession
+    location = work_dir(spark, purpose)
+    df.write.parquet(location)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 def with_dense_ids(
     df: DataFrame,
     order: list[Column],
@@ -73,23 +79,14 @@ def with_dense_ids(
     ``order`` holds sort expressions such as ``F.asc_nulls_last("user_id")``.
     The id column comes first, followed by the columns of ``df``.
     """
-    spark = df.sparkSession
-    require_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    saved = laid_out.checkpoint(eager=True)
-
-    part = F.spark_partition_id().cast("bigint")
-    tagged = saved.select(
-        "*",
-        part.alias("_part"),
-        (F.monotonically_increasing_id() - F.shiftleft(part, _PARTITION_SHIFT)).alias("_pos"),
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_part", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_col),
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    saved = stored_once(df.repartitionByRange(n, *order).sortWithinPartitions(*order), "numbered")
+    placed = saved.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    # Names carry the partition's number, padded with zeros, then that of the file in it.
+    running = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_file", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_file").select(
+        (F.col("_offset") + F.col("_place") + 1).cast("bigint").alias(id_col),
         *[F.col(c) for c in df.columns],
     )

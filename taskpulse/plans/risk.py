@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
+from taskpulse.operators.numbering import stored_once
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule
 from taskpulse.operators.tasks import counted_tasks
 from taskpulse.sources.tables import TaskTables
@@ -31,10 +32,11 @@ def delay_risk(tables: TaskTables, periods: ReportPeriods, rule: ClosingRule = D
     # A deadline before the creation is week -1; a missing creation time is week -2.
     allowed = F.coalesce(F.greatest(F.least(weeks, F.lit(MAX_WEEKS)), F.lit(-1)), F.lit(-2)).cast("bigint")
     finished_at = F.col("date_last_stage_update")
-    dated = (
+    dated = stored_once(
         counted_tasks(tables, rule, whole_rows=True)
         .where(F.col("date_deadline").isNotNull())
-        .withColumn("weeks", allowed)
+        .select("id", "user_id", "project_id", "date_deadline", "date_last_stage_update", "is_closed", allowed.alias("weeks")),
+        "dated-tasks",
     )
     finished = dated.where(F.col("is_closed") & (finished_at < periods.midnight)).withColumn(
         "late", F.to_date(finished_at) > F.col("date_deadline")

@@ -40,6 +40,22 @@ def totals_by(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
+#: Which columns a level covers, and the flag that says so.
+LEVEL_FLAGS = {"user_id": "by_user", "project_id": "by_project", "company_id": "by_company"}
+
+
+def counters_all_levels(lines: DataFrame) -> DataFrame:
+    """Counters of the status lines summed per owner, project, company, every combination, and in total.
+
+    The flags tell a total over all owners (``by_user`` false) from the row of
+    tasks without one (``by_user`` true, ``user_id`` NULL). All levels come
+    from one pass over the lines.
+    """
+    flags = [(F.grouping(key) == 0).alias(flag) for key, flag in LEVEL_FLAGS.items()]
+    sums = [F.sum(c).cast("bigint").alias(c) for c in COUNTERS]
+    return lines.cube(*LEVEL_FLAGS).agg(*flags, *sums).select(*LEVEL_FLAGS.values(), *LEVEL_FLAGS, *COUNTERS)
+
+
 def owners_by_stage(tables: TaskTables) -> DataFrame:
     """Number of overview rows (owners, unassigned counted once) per stage."""
     counts = owner_stage_pairs(tables).groupBy("stage_id").agg(F.count(F.lit(1)).alias("owners"))
@@ -363,6 +379,17 @@ def status_lines_over_dates(
 
 _WITH_LINES = "WITH " + STATUS_COUNTERS_CTE
 
+COUNTERS_ALL_LEVELS_SQL = (
+    "WITH "
+    + STATUS_COUNTERS_CTE
+    + """
+SELECT grouping(user_id) = 0 AS by_user, grouping(project_id) = 0 AS by_project, grouping(company_id) = 0 AS by_company,
+       user_id, project_id, company_id,
+       CAST(sum(nbr_open) AS BIGINT) AS nbr_open, CAST(sum(nbr_open_delay) AS BIGINT) AS nbr_open_delay,
+       CAST(sum(nbr_done_month) AS BIGINT) AS nbr_done_month, CAST(sum(nbr_done_lastwk) AS BIGINT) AS nbr_done_lastwk
+FROM lines GROUP BY CUBE (user_id, project_id, company_id) HAVING count(*) > 0"""
+)
+
 TOTALS_BY_KEY_SQL = (
     _WITH_LINES
     + """

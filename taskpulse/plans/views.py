@@ -29,7 +29,7 @@ VIEW_TABLES = (
 
 # Numbers the rows of the CTE ``report``, whose rows differ in {keys}.
 _NUMBERED = """,
-dealt AS (SELECT *, pmod(xxhash64({keys}), 1024) AS bucket FROM report),
+dealt AS (SELECT *, xxhash64({keys}) & 1023 AS bucket FROM report),
 offsets AS (
     SELECT bucket, sum(size) OVER (ORDER BY bucket) - size AS offset
     FROM (SELECT bucket, count(*) AS size FROM dealt GROUP BY bucket)
@@ -73,7 +73,7 @@ report AS (
                                                AND CAST(trunc({day}, 'WEEK') - 1 AS TIMESTAMP_NTZ)) AS nbr_done_lastwk
     FROM counted
     GROUP BY user_id, project_id, company_id
-    HAVING greatest(nbr_open, nbr_done_month, nbr_done_lastwk) > 0
+    HAVING greatest(nbr_open, nbr_open_delay, nbr_done_month, nbr_done_lastwk) > 0
 )""" + _NUMBERED.format(
     keys="user_id, project_id, company_id",
     columns="user_id, project_id, nbr_open, nbr_open_delay, nbr_done_month, nbr_done_lastwk, company_id",

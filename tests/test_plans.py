@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from taskpulse import catalog
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.plans import reports as R
 from taskpulse.plans import search as Q
@@ -65,3 +70,30 @@ def test_task_scan_reads_only_needed_columns(tables):
 def test_export_sums_numbers_only(tables):
     plan = plan_of(R.export_totals(tables, ReportPeriods("2024-12-04")))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_published_views_scan_tasks_once(spark, small_location):
+    catalog.publish_views(spark, small_location)
+    for view in ("status_lines", "status_overview"):
+        rows = spark.table(view)
+        rows.collect()
+        final = plan_of(rows).split("== Initial Plan ==")[0]
+        assert final.count("project_task.parquet") == 1
+
+
+def test_delay_risk_scans_tasks_once(spark, small_location):
+    """Everything after the first scan reads the stored selection."""
+    files = catalog.delay_risk(spark, small_location).inputFiles()
+    assert files and all("dated-tasks" in f for f in files)
+
+
+def test_numbered_reports_leave_no_files(small_location, scratch_dir):
+    script = (
+        "import sys; from taskpulse import catalog; from taskpulse.session import build_session;"
+        "from pathlib import Path;"
+        f"spark = build_session(master='local[2]', extra={{'spark.checkpoint.dir': '{scratch_dir}'}});"
+        "rows = catalog.row_ids(spark, sys.argv[1]); assert rows.count() > 0;"
+        f"assert [*Path('{scratch_dir}').rglob('*.parquet')]"
+    )
+    subprocess.run([sys.executable, "-c", script, small_location], check=True, capture_output=True)
+    assert not [p for p in Path(scratch_dir).rglob("*") if p.is_file()]
