@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskpulse.llm.alignment import aligned_tokens
 from taskpulse.llm.boilerplate import without_boilerplate
 from taskpulse.llm.bpe import decoding, encode_documents, gathered
 from taskpulse.llm.decontamination import benchmark_overlap
+from taskpulse.llm.language import predicted_languages
+from taskpulse.llm.lexical_search import ranked_search
 from taskpulse.llm.near_duplicates import near_duplicate_groups
 from taskpulse.llm.personal_data import personal_data
 from taskpulse.llm.quality import quality_verdicts
@@ -130,3 +133,23 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     return personal_data(table(spark, location, "documents")).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", _sha256("exact").alias("base_sha256"), "spans"
     )
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranked_search(table(spark, location, "documents"), table(spark, location, "benchmark"), k=50)
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, by its letters alone."""
+    return predicted_languages(table(spark, location, "documents"))
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in every document."""
+    found = aligned_tokens(
+        table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    )
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
