@@ -1,10 +1,10 @@
 """Which tokens of two tokenizers stand for the same bytes, and how usual each pairing is.
 
 Both tokenizers cut a text wherever a single space stands between two words, so
-texts are aligned word by word, and a word that comes again costs one lookup.
-Within a word, the byte offsets at which a token ends are the keys of one
-dictionary per tokenizer. Keys that both have, in order, slice the two id lists
-into groups.
+each different word of a block of documents is aligned once. The byte offsets at
+which tokens end are the keys of one dictionary per tokenizer, which gives the
+token's place in the id list. As offsets are small numbers, these dictionaries
+are arrays. Keys that both have, in order, slice the two id lists into groups.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,11 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm.bpe import gathered
 from taskpulse.llm.rows import keyed_documents
-from taskpulse.llm.token_totals import token_counter
+from taskpulse.llm.token_totals import ordinary_ids, token_counter
 from taskpulse.operators.numbering import stored_once
 
 #: Bytes of text whose documents share one row between the steps; a longer text is alone in one.
 BLOCK_BYTES = 4 << 20
-#: Words whose alignment a worker remembers.
-REMEMBERED = 500_000
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -41,25 +40,24 @@ _BLOCK = (
 )
 
 
-def slices(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[tuple[int, int]]]:
-    """Groups of two id lists over the same bytes as ``a1,a2|b1;a3|b2``, and all pairs of overlapping tokens."""
-    a_ends = {end: k for k, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: k for k, end in enumerate(accumulate(b_sizes), 1)}
-    groups, links, i, j = [], [], 0, 0
-    a_end, b_end = list(a_ends), list(b_ends)
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        last_a, last_b = a_ends[end], b_ends[end]
-        groups.append(f"{','.join(map(str, a[i:last_a]))}|{','.join(map(str, b[j:last_b]))}")
-        # Within a slice no two tokens end together, so the one that ends first gives way to the next.
-        while i < last_a and j < last_b:
-            links.append((a[i], b[j]))
-            if a_end[i] == b_end[j]:
-                i, j = i + 1, j + 1
-            elif a_end[i] < b_end[j]:
-                i += 1
-            else:
-                j += 1
-    return ";".join(groups), links
+@dataclass
+class AlignedWords:
+    """What tokens of A and B make up each of some words, in the words' order."""
+
+    #: Numbers of tokens, groups and links per word; all are 0 where the tokens don't give back the word.
+    sizes: np.ndarray
+    #: Groups of each word as ``a1,a2|b1;a3|b2,b3;``.
+    groups: list[bytes]
+    #: Pairs of overlapping tokens: A's id times 2**32 plus B's.
+    links: np.ndarray
+
+
+def _ends(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token ends, and the dictionary from these ends to the number of tokens up to there."""
+    ends = np.cumsum(sizes[ids])
+    places = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int64)
+    places[ends] = np.arange(1, len(ends) + 1)
+    return ends, places
 
 
 class Aligner:
@@ -71,24 +69,49 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("some pieces span several words")
+        self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         ]
-        self.known: dict[str, tuple | None] = {}
-
-    def words(self, words: list[str]) -> list[tuple | None]:
-        """Per word (without the space before it) ``n_a``, ``n_b``, groups and links; None if the bytes differ."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
-        for word, b in zip(new, self.b.encode(new, num_threads=1) if new else []):
-            a, text = self.a.encode_ordinary(f" {word}"), f" {word}".encode()
-            a_bytes, b_bytes = [self.a.decode_single_token_bytes(i) for i in a], [self.b_bytes[i] for i in b]
-            same = b"".join(a_bytes) == text == b"".join(b_bytes)
-            self.known[word] = (len(a), len(b), *slices(a, b, [*map(len, a_bytes)], [*map(len, b_bytes)])) if same else None
-        return [self.known[w] for w in words]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        # Every id followed by each separator.
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.names = [b"%d%c" % (i, mark) for i in ids for mark in b",|;"]
+        self.name_sizes = np.array([*map(len, self.names)])
+
+    def words(self, words: list[str]) -> AlignedWords:
+        """Align words, each with a space before it."""
+        a, b = [ordinary_ids(self.a, f" {w}") for w in words], self.b.encode(words, num_threads=1) if words else []
+        text = "".join([f" {w}" for w in words]).encode()
+        if any(b"".join([tokens[i] for own in ids for i in own]) != text for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            for k, word in enumerate(words):
+                a_text, b_text = (b"".join([tokens[i] for i in ids[k]]) for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+                if not a_text == b_text == f" {word}".encode():
+                    a[k] = b[k] = []
+        n_a, n_b = (np.array([*map(len, ids)], np.int64) for ids in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64, n) for ids, n in ((a, n_a.sum()), (b, n_b.sum())))
+        (a_ends, a_places), (b_ends, b_places) = _ends(a_ids, self.a_sizes), _ends(b_ids, self.b_sizes)
+        common = np.flatnonzero((a_places > 0) & (b_places > 0))
+        last_a, last_b = a_places[common], b_places[common]
+        # Each end of any token closes the overlap of one token of A with one of B.
+        ends = np.flatnonzero((a_places > 0) | (b_places > 0))
+        links = a_ids[np.searchsorted(a_ends, ends)] << 32 | b_ids[np.searchsorted(b_ends, ends)]
+
+        # A group lists its tokens of A, then those of B.
+        of_a, of_b = (np.searchsorted(last, np.arange(1, len(ids) + 1)) for last, ids in ((last_a, a_ids), (last_b, b_ids)))
+        listed = np.zeros(len(a_ids) + len(b_ids), np.int64)
+        before = np.append(0, last_b)
+        listed[np.arange(len(a_ids)) + before[of_a]] = 3 * a_ids + (last_a[of_a] == np.arange(1, len(a_ids) + 1))
+        listed[np.arange(len(b_ids)) + last_a[of_b]] = 3 * b_ids + 2 * (last_b[of_b] == np.arange(1, len(b_ids) + 1))
+        written = b"".join([self.names[k] for k in listed.tolist()])
+        cuts = np.append(0, np.cumsum(self.name_sizes[listed]))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+        # Both tokenizers end a token where a word ends.
+        word_ends = np.append(0, np.append(0, a_ends)[np.cumsum(n_a)])
+        counts = [np.diff(np.searchsorted(found, word_ends, "right")) for found in (common, ends)]
+        return AlignedWords(
+            np.stack([n_a, n_b, *counts], axis=1), [written[i:j] for i, j in zip(cuts, cuts[1:])], links
+        )
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -98,29 +121,33 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return totals[ends] - totals[ends - sizes]
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+
 def _block(aligner: Aligner, rows: list[int], ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
     """One row for all these documents: their words by number, and the id pairs of each word."""
     numbers: dict[str, int] = {}
     docs = [[numbers.setdefault(w, len(numbers)) for w in _CUT.split(t)] if t else [] for t in texts]
-    units = aligner.words(list(numbers))
-    docs = [[] if any(units[k] is None for k in own) else own for own in docs]
-    of_doc, order = np.array([*map(len, docs)], np.int64), np.array([k for own in docs for k in own], np.int64)
-    known = [u or (0, 0, "", []) for u in units]
-    of_unit = np.array([len(u[3]) for u in known], np.int64)
-    links = np.array([a << 32 | b for u in known for a, b in u[3]], np.int64)
-    pairs, unit_pairs = np.unique(links, return_inverse=True)
+    words = aligner.words(list(numbers))
+    lost = {k for k in np.flatnonzero(words.sizes[:, 0] == 0).tolist()}
+    docs = [[] if lost and not lost.isdisjoint(own) else own for own in docs]
+    of_doc = np.array([*map(len, docs)], np.int64)
+    order = np.fromiter(chain.from_iterable(docs), np.int64, of_doc.sum())
+    of_unit = words.sizes[:, 3]
+    pairs, unit_pairs = np.unique(words.links, return_inverse=True)
 
     # How many of the documents hold each pair.
-    words = np.unique(np.repeat(np.arange(len(docs)), of_doc) << 32 | order)
-    word = words & 0xFFFFFFFF
+    own_words = _distinct(np.repeat(np.arange(len(docs)), of_doc) << 32 | order)
+    word = own_words & 0xFFFFFFFF
     starts = np.cumsum(of_unit) - of_unit
     held = gathered(unit_pairs, starts[word], of_unit[word])
-    held = np.unique(np.repeat(words >> 32, of_unit[word]) << 32 | held) & 0xFFFFFFFF
-    groups = [hashlib.sha256(";".join([known[k][2] for k in own]).encode()).hexdigest() if own else "" for own in docs]
-    sizes = np.array([(u[0], u[1], u[2].count(";") + 1 if u[2] else 0, len(u[3])) for u in known], np.int64).reshape(-1, 4)
+    held = _distinct(np.repeat(own_words >> 32, of_unit[word]) << 32 | held) & 0xFFFFFFFF
+    groups = [hashlib.sha256(b"".join([words.groups[k] for k in own])[:-1]).hexdigest() if own else "" for own in docs]
     lists = {
         "doc_id": pa.array(ids, pa.int64()), "groups_sha256": pa.array(groups, pa.string()),
-        **{c: _sums(sizes[order, k], of_doc) for k, c in enumerate(_COUNTS)},
+        **{c: _sums(words.sizes[order, k], of_doc) for k, c in enumerate(_COUNTS)},
         "of_doc": of_doc, "doc_units": order, "unit_pairs": unit_pairs, "of_unit": of_unit, "pairs": pairs,
         "holding": np.bincount(held, minlength=len(pairs)),
     }

@@ -8,6 +8,7 @@ count now is added. The totals are the sum over all committed batches.
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -32,6 +33,22 @@ def token_counter(ranks: bytes, name: str = "counter") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+#: White space so long that the pattern can't be matched against it; the last character goes with what follows.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+def ordinary_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text in which names of special tokens are plain text, however long its gaps are."""
+    if len(text) < 10_000:
+        return encoding.encode_ordinary(text)
+    ids, at = [], 0
+    for gap in _LONG_BLANK.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : gap.start()]) + encoding._encode_single_piece(text[gap.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def with_token_counts(changes: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``deleted`` and ``n_tokens`` (null and deleted texts: 0)."""
     columns = ["doc_id", "source", "lang", "deleted"]
@@ -39,7 +56,7 @@ def with_token_counts(changes: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = token_counter(ranks)
         for batch in batches:
-            counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column("text")]
+            counts = [len(ordinary_ids(encoding, t.as_py() or "")) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(columns).columns, pa.array(counts, pa.int64())], [*columns, "n_tokens"]
             )
