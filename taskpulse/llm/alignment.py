@@ -27,7 +27,7 @@ from taskpulse.llm.token_totals import ordinary_ids, token_counter
 from taskpulse.operators.numbering import stored_once
 
 #: Bytes of text whose documents share one row between the steps; a longer text is alone in one.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
