@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm.rows import keyed_documents
 from taskpulse.llm.words import mix
+from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_count_at_most
 
 #: Groups in a profile, and those of a text that are compared.
 PROFILE_SIZE = 300
@@ -103,6 +104,8 @@ def language_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str
     """
     known = labelled.where("lang is not null and text <> ''")
     share = known.groupBy("lang").agg((F.lit(float(fit_rows)) / F.count(F.lit(1))).alias("share"))
+    # Few rows: one per language.
+    share = broadcast_if(share, row_count_at_most(share, BROADCAST_ROW_LIMIT))
     picked = known.join(share, "lang").where(F.pmod(F.xxhash64("row"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     counts = picked.select("lang", "text").mapInArrow(_counted, "lang string, letters long, n long")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), F.asc("letters"))
