@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from taskpulse.llm.rows import free_name, saved, texts_of, with_row_key
 
@@ -46,6 +48,17 @@ def site_spread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return found.unionByName(spread.join(exact, "line_hash").select("line_hash", "first"))
 
 
+@F.pandas_udf(StringType())
+def _other_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    """Each text without the lines at the removed positions."""
+
+    def rest(text: str, positions: list[int]) -> str:
+        gone = set(positions)
+        return "\n".join([line for k, line in enumerate(text.split("\n")) if k not in gone])
+
+    return pd.Series([None if t is None else rest(t, p) for t, p in zip(texts, removed)], dtype=object)
+
+
 def without_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` without the lines that at least ``min_sites`` sites share, and two counts.
 
@@ -74,7 +87,7 @@ def without_boilerplate(documents: DataFrame, site: str = "source", min_sites: i
     gone = free_name(keyed.columns, "removed")
     out = keyed.join(removed.select(F.col("row").alias(key), F.col("removed").alias(gone)), key, "left")
     old = F.split("text", "\n")
-    kept = F.array_join(F.filter(old, lambda _, k: ~F.array_contains(gone, k)), "\n")
+    kept = _other_lines(F.when(F.col(gone).isNotNull(), F.col("text")), F.col(gone))
     n_lines, n_removed = free_name(documents.columns, "n_lines"), free_name(documents.columns, "n_removed")
     return out.select(
         *[F.when(F.col(gone).isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else F.col(c) for c in documents.columns],

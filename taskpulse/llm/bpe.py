@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm.lexicon import Lexicon
 from taskpulse.llm.rows import keyed_documents
+from taskpulse.operators.numbering import stored_once
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -222,12 +223,24 @@ def _counted(description: str):
 
 
 def frequent_lexicon(docs: DataFrame, description: str, words: int = LEXICON_WORDS) -> Lexicon:
-    """The corpus's ``words`` most frequent pieces (ties in order of the piece) and their ids."""
+    """The corpus's most frequent pieces, at most ``words``, and their ids.
+
+    Pieces are cut off at a count, which a histogram of counts gives: at most a
+    few hundred sums go to the driver before the pieces themselves.
+    """
     counts = docs.select("text").mapInArrow(_counted(description), "piece string, n long")
-    top = counts.groupBy("piece").agg(F.sum("n").alias("n")).where("length(piece) <= 64")
+    # Pieces found once gain nothing from being known.
+    top = counts.groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1 and length(piece) <= 64")
+    top = stored_once(top.withColumn("level", F.floor(8 * F.log2("n")).cast("int")), "pieces")
+    level, held = None, 0
+    for row in top.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > words:
+            break
+        level = row["level"]
+    rows = top.where(F.col("level") >= level).select("piece").collect() if level is not None else []
     bpe = ByteBpe(description)
-    rows = top.orderBy(F.desc("n"), "piece").limit(words).collect()
-    return Lexicon.build({r.piece.encode(): bpe.encode_piece(r.piece) for r in rows})
+    return Lexicon.build({piece.encode(): bpe.encode_piece(piece) for piece in sorted(r.piece for r in rows)})
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

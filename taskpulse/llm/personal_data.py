@@ -34,6 +34,10 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_
 GAZETTEER = ("password", "passwd", "pwd", "passphrase", "token", "secret", "key", "apikey", "credential", "auth")
 _ANNOUNCED = re.compile(rf"(?:{'|'.join(GAZETTEER)})\W{{1,5}}$", re.IGNORECASE)
 _ASSIGNED = re.compile(r"[=:]\s?[\"']?$")
+#: What a gazetteer word and an assignment sign introduce, whatever its length.
+_STATED = re.compile(
+    rf"(?:{'|'.join(GAZETTEER)})[\"']?\s?[=:]\s?[\"']?([^\s\"',;]*[^\s\"',;.!?)])", re.IGNORECASE
+)
 _KEY_SHAPE = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,}")
 LABELERS = 5
 
@@ -55,7 +59,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             spans.append((start, 0, match.end()))
             last = match.end()
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.groups()):
+        parts = [part.lstrip("0") or "0" for part in match.groups()]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = re.sub(r"[ -]", "", match[0]) if match.end() - match.start() <= 40 else ""
@@ -67,6 +72,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places of the strings that labelers vote on: what is stated as a secret, and what looks random."""
+    stated = [match.span(1) for match in _STATED.finditer(text)]
+    found, at = [], 0
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        while at < len(stated) and stated[at][1] <= start:
+            at += 1
+        if at == len(stated) or stated[at][0] >= end:
+            found.append((start, end))
+    return sorted(stated + found)
+
+
 def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     """Each labeler's vote on a string: 0 no, 1 abstains, 2 yes."""
     own, ahead = text[start:end], text[max(0, start - 20) : start]
@@ -96,7 +114,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = batch.column("text")
         for texts in text_chunks(column):
-            marks = np.concatenate([[0], np.cumsum((texts.data >= 48) & (texts.data <= 57) | (texts.data == 64))])
+            # Digits, @, and the signs that assign something.
+            marks = np.concatenate([[0], np.cumsum((texts.data >= 48) & (texts.data <= 58) | (texts.data == 61) | (texts.data == 64))])
             marked = np.diff(marks[texts.offsets]) > 0
             exact, maybe = [], []
             for k, any_mark in enumerate(marked.tolist()):
@@ -104,11 +123,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans = pattern_spans(text) if any_mark else []
                 exact.append([{"start": s, "kind": kind, "end": e} for s, kind, e in spans])
                 found, at = [], 0
-                for match in _CANDIDATE.finditer(text) if any_mark else ():
-                    start, end = match.span()
+                for start, end in candidates(text) if any_mark else ():
                     while at < len(spans) and max(e for _, _, e in spans[at : at + 1]) <= start:
                         at += 1
-                    if not any(s < end and e > start for s, _, e in spans[at : at + 4]) and not match[0].isdigit():
+                    if not any(s < end and e > start for s, _, e in spans[at : at + 4]) and not text[start:end].isdigit():
                         found.append({"start": start, "kind": _code(text, start, end), "end": end})
                 maybe.append(found)
             rows = batch.column("row").slice(texts.first, len(texts))

@@ -44,6 +44,12 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def hashed_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``frame``, picked by a hash of ``key``; all of them if there are no more."""
+    share = min(1.0, rows / max(frame.count(), 1))
+    return frame.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def free_name(columns: list[str], wanted: str) -> str:
     """``wanted``, with underscores in front until no column has that name."""
     taken = {c.lower() for c in columns}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.llm.calibration import best_threshold
-from taskpulse.llm.rows import keyed_documents, saved, texts_of, with_row_key
+from taskpulse.llm.rows import hashed_sample, keyed_documents, saved, texts_of, with_row_key
 from taskpulse.llm.words import find_words, lower_ascii, range_hashes, text_chunks
 
 #: Labelled documents of each class (toxic, not toxic) that the model is fitted on.
@@ -157,10 +157,9 @@ def severity_grades(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> OrdinalModel:
-    """A model from at most ``fit_rows`` toxic and as many other labelled documents, picked by a hash."""
+    """A model from about ``fit_rows`` toxic and as many other labelled documents, picked by a hash."""
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    sides = [known.where(F.col("toxic") == t).orderBy(*order).limit(fit_rows) for t in (0, 1)]
+    sides = [hashed_sample(known.where(F.col("toxic") == t), "doc_id", fit_rows) for t in (0, 1)]
     sample = saved(sides[0].unionByName(sides[1]))
     rows = docs.join(F.broadcast(sample), "doc_id").select("toxic", "text")
     found = rows.mapInArrow(_distinct_words, "toxic int, words array<long>").toArrow()

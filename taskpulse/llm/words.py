@@ -13,10 +13,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Bytes of text handled at once; a longer text is handled alone.
 CHUNK_BYTES = 1 << 20
 
+#: Bytes from which a range gets a hash of its own.
+LONG_RANGE = 500
+
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -68,12 +72,20 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, equal for equal content wherever it lies."""
+    """A 64-bit hash of each byte range, equal for equal content wherever it lies.
+
+    The running sums serve short ranges. Long texts with regular patterns of
+    letters can have equal sums, so ranges of over ``LONG_RANGE`` bytes are
+    hashed one by one.
+    """
     size = 1 << max(int(len(data)).bit_length(), 16)
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > LONG_RANGE).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(data[starts[k] : ends[k]].tobytes())
+    return hashes
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
