@@ -16,6 +16,7 @@ from taskpulse.llm.bpe import decoding, encode_documents
 from taskpulse.llm.decontamination import without_benchmark
 from taskpulse.llm.jobs import table, tokenizer_file
 from taskpulse.llm.near_duplicates import without_near_duplicates
+from taskpulse.llm.rows import free_name
 from taskpulse.llm.toxicity import without_toxic
 from taskpulse.operators.numbering import work_dir
 
@@ -27,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Texts without lines that many sources share; documents of nothing else go."""
-    rest = without_boilerplate(docs.select("doc_id", "text", "lang", "source"))
-    rest = rest.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    rest = rest.withColumn("n_chars", F.length("text").cast("bigint"))
+    removed = free_name(docs.columns, "n_removed")
+    rest = without_boilerplate(docs).where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.length("text").cast("bigint"))
     return rest.select(docs.columns)
 
 
