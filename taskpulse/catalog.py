@@ -675,7 +675,6 @@ def stage_changes_per_day(spark: SparkSession, location: str) -> DataFrame:
 
 
 def status_lines_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Keep a stored lines table current by upserting changed groups per micro-batch."""
+    """Keep stored lines current by adding what changed in the groups that each micro-batch touches."""
     tables = read_task_tables(spark, location)
-    state = work_dir(spark, "lines-merge")
-    return ST.status_lines_merge(tables, _feed(location), state, f"{state}/lines", _periods())
+    return ST.status_lines_merge(tables, _feed(location), work_dir(spark, "lines-merge"), _periods())

@@ -1,27 +1,17 @@
 """Keeping reports current while the task change feed arrives as a stream.
 
-The feed is read with Structured Streaming and every micro-batch goes through
-``foreachBatch``. Reports are kept as *tallies*, counts per key (the status
-counters per owner, project and company; active tasks per stage and owner),
-and each micro-batch only adds what its changes move:
-
-1. The batch's changes are reduced to one version per task (the merge rule
-   of :mod:`taskpulse.operators.feed` is a maximum, so repeated deliveries
-   cannot change anything) and stored as ``<state>/applied/batch_id=<n>``.
-2. The touched tasks' earlier versions are read from the task snapshot and
-   the earlier applied batches through a broadcast semi-join on the touched
-   ids (size-checked; the big task table is scanned once per batch, never
-   shuffled) and saved for the rest of the batch.
-3. The tally of the touched tasks after the batch minus their tally before
-   it is added to the previous tally version, and the result is stored as
-   ``<state>/<report>/batch_id=<n>``.
-
-Every write of batch ``n`` is a pure function of the stored inputs and of the
-versions before ``n``, and replaces that batch's own folder. A batch that is
-replayed after a failure (Spark re-runs a batch whose commit it has not
-recorded) therefore rewrites the same files, so results are exactly-once
-across stops and restarts. Late changes need no special care: versions are
-ordered by commit time, not arrival.
+Spark's streaming state keeps the latest change of every task (by commit time,
+so late and repeated changes don't matter). After each micro-batch the report
+is counted over the task table with these changes applied, and what differs
+from the stored report goes to its table as signed counts: only keys whose
+counts changed get a row. Reading sums them, and a key whose counts have all
+gone back to zero is no longer there.
+
+Each micro-batch has its own partition, which a replay after a stop writes
+again, so no change is lost or counted twice. The task table is read once for
+each micro-batch: on a large table, choose a trigger interval to match.
+Tables other than the feed are expected to stay as they are while a report is
+kept; a new report date or rule starts a table of its own from the whole feed.
 
 ``stage_changes_per_day`` stores each micro-batch's stage moves and counts them
 once per change id, so neither late nor repeated changes matter.
@@ -33,23 +23,18 @@ import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS, status_counters
-from taskpulse.operators.feed import (
-    TOUCHED_BROADCAST_ROWS,
-    change_versions,
-    live_versions,
-    row_versions,
-)
-from taskpulse.operators.joins import broadcast_if, row_count_at_most
+from taskpulse.operators.feed import merge_feed
 from taskpulse.operators.numbering import with_dense_ids
 from taskpulse.operators.stages import DEFAULT_RULE, ClosingRule, stage_table
 from taskpulse.operators.tasks import active_tasks, counted_tasks
-from taskpulse.plans.reports import line_order, overview_order, with_logins
-from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables, conform
+from taskpulse.plans.reports import numbered_lines, overview_order, with_logins
+from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in DECLARED_COLUMNS["project_task_log"].items())
 
@@ -72,309 +57,119 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(spark, path))
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's own folder; without rows it still holds the schema and counts as a version."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether a micro-batch has been written under ``path``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.globStatus(pattern))
 
 
-def _batches(spark: SparkSession, path: str) -> list[int]:
-    """The batches completely written under ``path``, in order."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-# Partition column of a task table stored by hash bucket of the task id.
-TASK_BUCKET = "task_bucket"
-
-
-def task_bucket(task_id: Column, buckets: int) -> Column:
-    """The hash bucket (0..buckets-1) of a task id."""
-    return F.pmod(F.xxhash64(task_id), F.lit(buckets)).cast("int")
-
-
-def write_tasks_by_bucket(tasks: DataFrame, path: str, buckets: int) -> None:
-    """Store a task table partitioned by the hash bucket of the task id.
-
-    Read from such a layout, a change-feed stream given the same
-    ``task_buckets`` reads, for each micro-batch, only the buckets holding the
-    tasks that the batch touches. ``path`` must not exist yet.
-    """
-    (
-        tasks.withColumn(TASK_BUCKET, task_bucket(F.col("id"), buckets))
-        .write.mode("errorifexists")
-        .partitionBy(TASK_BUCKET)
-        .parquet(path)
-    )
-
-
-def _version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The stored version with the highest batch id below ``batch_id``, if any."""
-    earlier = [b for b in _batches(spark, path) if b < batch_id]
-    return spark.read.parquet(f"{path}/batch_id={earlier[-1]}") if earlier else None
-
-
-def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/batch_id={_batches(spark, path)[-1]}")
+def latest_changes(feed: DataFrame) -> DataFrame:
+    """Each task's latest change as a feed row; of changes at one time, that with the greatest id."""
+    values = F.struct(*[c for c in feed.columns if c != "task_id"])
+    latest = feed.groupBy("task_id").agg(F.max_by(values, F.struct("write_date", "change_id")).alias("latest"))
+    return latest.select("task_id", "latest.*")
 
 
 @dataclass(frozen=True)
-class Tally:
-    """A report kept as counts per key.
+class KeptReport:
+    """A report as counts per key, kept in the folder ``name``.
 
-    ``count`` counts the live tasks of the given tables (keys plus count
-    columns); a key whose summed counts are all zero is dropped. ``settings``
-    names what the counts depend on besides the tasks; versions stored under
-    other settings are not added to.
+    ``count`` counts the tasks of the given tables: the keys, then bigint counts.
     """
 
+    name: str
     keys: tuple[str, ...]
     counts: tuple[str, ...]
     count: Callable[[TaskTables], DataFrame]
-    settings: str = ""
-
-    def folder(self, state_dir: str, name: str) -> str:
-        base = f"{state_dir.rstrip('/')}/{name}"
-        return f"{base}/{self.settings}" if self.settings else base
 
-    def signed(self, df: DataFrame, sign: int) -> DataFrame:
-        return df.select(*self.keys, *[(F.col(c) * sign).alias(c) for c in self.counts])
+    def summed(self, changes: DataFrame) -> DataFrame:
+        """Signed counts added up per key, without keys that have none left."""
+        totals = changes.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.counts])
+        return totals.where(F.greatest(F.lit(0), *[F.abs(c) for c in self.counts]) > 0)
 
-    def add(self, *parts: DataFrame) -> DataFrame:
-        stacked = parts[0]
-        for part in parts[1:]:
-            stacked = stacked.unionByName(part)
-        summed = stacked.groupBy(*self.keys).agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in self.counts]
-        )
-        nonzero: Column = F.lit(False)
-        for c in self.counts:
-            nonzero = nonzero | (F.col(c) != 0)
-        return summed.where(nonzero)
+    def stored(self, spark: SparkSession, state_dir: str) -> DataFrame:
+        """The signed counts of all micro-batches so far, with their ``batch_id``."""
+        columns = ", ".join(f"{c} bigint" for c in (*self.keys, *self.counts))
+        return spark.read.schema(f"{columns}, batch_id bigint").parquet(f"{state_dir}/{self.name}/changes")
 
 
-def lines_tally(periods: ReportPeriods, rule: ClosingRule = DEFAULT_RULE) -> Tally:
+def kept_lines(periods: ReportPeriods, rule: ClosingRule = DEFAULT_RULE) -> KeptReport:
     """The status counters per owner, project and company."""
     settings = hashlib.sha256(repr((periods, rule)).encode()).hexdigest()[:12]
-    return Tally(
-        GROUP_KEYS,
-        COUNTERS,
-        lambda t: status_counters(counted_tasks(t, rule), periods),
-        f"{periods.as_of}-{settings}",
-    )
 
+    def count(tables: TaskTables) -> DataFrame:
+        return status_counters(counted_tasks(tables, rule), periods)
 
-def owner_stage_tally() -> Tally:
-    """Active tasks per (stage, owner); the overview is the keys with a known stage."""
-    return Tally(
-        ("stage_id", "user_id"),
-        ("tasks",),
-        lambda t: active_tasks(t.tasks).groupBy("stage_id", "user_id").agg(
-            F.count(F.lit(1)).alias("tasks")
-        ),
-    )
+    return KeptReport(f"status_lines-{periods.as_of}-{settings}", GROUP_KEYS, COUNTERS, count)
 
 
-def collapse_changes(versions: DataFrame) -> DataFrame:
-    """One version per task from change versions: the winner, with the earliest change time."""
-    per_task = versions.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in versions.columns if c != "id"]), "key").alias("v"),
-        F.min("first_change").alias("_first"),
-    )
-    collapsed = per_task.select("id", "v.*", "_first").drop("first_change")
-    return collapsed.withColumnRenamed("_first", "first_change").select(*versions.columns)
+def kept_stage_owners() -> KeptReport:
+    """Active tasks per stage and owner, from which the overview follows."""
 
+    def count(tables: TaskTables) -> DataFrame:
+        pairs = active_tasks(tables.tasks).groupBy("stage_id", "user_id")
+        return pairs.agg(F.count(F.lit(1)).alias("tasks"))
 
-class FeedState:
-    """The applied change batches under ``state_dir`` on top of a task snapshot.
+    return KeptReport("stage_owners", ("stage_id", "user_id"), ("tasks",), count)
 
-    ``applied/batch_id=<n>`` holds batch ``n`` collapsed to one version per
-    task. Every ``compact_every`` batches, the batches so far are folded into
-    ``compacted/upto=<n>`` (again one version per task, since the merge rule
-    is associative), so reading the earlier versions of a batch's tasks costs
-    one compacted folder plus at most ``compact_every`` recent batches.
-    """
 
-    def __init__(
-        self,
-        tables: TaskTables,
-        state_dir: str,
-        compact_every: int = 50,
-        task_buckets: int | None = None,
-    ):
-        self.tables = tables
-        self.state_dir = state_dir.rstrip("/")
-        self.applied_path = f"{self.state_dir}/applied"
-        self.compacted_path = f"{self.state_dir}/compacted"
-        self.compact_every = compact_every
-        self.task_buckets = task_buckets
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.tables.tasks.sparkSession
-
-    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's winning version per task and return it as stored."""
-        _overwrite_batch(collapse_changes(change_versions(changes)), self.applied_path, batch_id)
-        applied = self.spark.read.parquet(self.applied_path)
-        return applied.where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def _compaction_before(self, batch_id: int) -> tuple[int, DataFrame | None]:
-        """The newest compaction covering only batches before ``batch_id``."""
-        if not _path_exists(self.spark, self.compacted_path):
-            return -1, None
-        stored = self.spark.read.parquet(self.compacted_path)
-        upto = stored.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
-        if upto is None:
-            return -1, None
-        return upto, stored.where(F.col("upto") == upto).drop("upto")
-
-    def changes_before(self, batch_id: int) -> DataFrame:
-        """Collapsed or per-batch change versions of every batch before ``batch_id``."""
-        upto, compacted = self._compaction_before(batch_id)
-        applied = self.spark.read.parquet(self.applied_path)
-        recent = applied.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id))
-        recent = recent.drop("batch_id")
-        return recent if compacted is None else compacted.unionByName(recent)
-
-    def compact(self, batch_id: int) -> None:
-        """Fold every batch up to ``batch_id`` into ``compacted/upto=<batch_id>``."""
-        applied = self.spark.read.parquet(self.applied_path)
-        this = applied.where(F.col("batch_id") == batch_id).drop("batch_id")
-        folded = collapse_changes(self.changes_before(batch_id).unionByName(this))
-        (
-            folded.withColumn("upto", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto")
-            .parquet(self.compacted_path)
-        )
-
-    def versions_before(self, ids: DataFrame, batch_id: int) -> DataFrame:
-        """The versions of the tasks in ``ids`` from the snapshot and earlier batches.
-
-        The range of touched ids is pushed to the task scan as literal bounds,
-        so Parquet statistics skip row groups outside it (changes tend to hit
-        recent tasks, whose ids are close together). A task table stored by
-        hash bucket (:func:`write_tasks_by_bucket`) is read only in the
-        buckets of the touched tasks.
-        """
-        lo, hi = ids.agg(F.min("id"), F.max("id")).first()
-        stored = self.tables.raw("project_task")
-        if self.task_buckets and TASK_BUCKET in stored.columns:
-            # At most task_buckets values, so collecting them is safe.
-            buckets = ids.select(task_bucket(F.col("id"), self.task_buckets).alias("b")).distinct()
-            touched = sorted(r.b for r in buckets.collect())
-            stored = stored.where(F.col(TASK_BUCKET).isin(touched))
-        snapshot = conform(stored, "project_task")
-        if lo is not None:
-            snapshot = snapshot.where(F.col("id").between(lo, hi))
-        rows = row_versions(snapshot.join(ids, "id", "left_semi"))
-        return rows.unionByName(self.changes_before(batch_id).join(ids, "id", "left_semi"))
-
-    def tables_before(self, batch_id: int) -> TaskTables:
-        """The tables with the task table as every batch before ``batch_id`` has left it."""
-        earlier = [b for b in _batches(self.spark, self.applied_path) if b < batch_id]
-        return self.tables.with_tasks(self.tasks(earlier[-1])) if earlier else self.tables
-
-    def tasks(self, upto_batch: int) -> DataFrame:
-        """The whole task table with every applied batch up to ``upto_batch`` merged in."""
-        applied = self.spark.read.parquet(self.applied_path)
-        this = applied.where(F.col("batch_id") == upto_batch).drop("batch_id")
-        versions = row_versions(self.tables.task_rows).unionByName(
-            self.changes_before(upto_batch).unionByName(this)
-        )
-        return live_versions(versions)
-
-
-def live_tasks(versions: DataFrame) -> DataFrame:
-    """Tasks whose winning version is not an unlink, as task rows."""
-    return live_versions(versions)
-
-
-def run_feed_stream(
+def follow_feed(
     tables: TaskTables,
     feed_path: str,
     state_dir: str,
-    tallies: dict[str, Tally],
+    report: KeptReport,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    on_batch: Callable[[dict[str, DataFrame], int], None] | None = None,
-    compact_every: int = 50,
-    task_buckets: int | None = None,
-):
-    """Apply the feed under ``feed_path`` and keep each tally current.
-
-    ``tallies`` maps an output name to the tally kept under
-    ``<state_dir>/<name>``; ``on_batch`` receives each batch's new tallies.
-    With ``available_now`` the call processes what is there and returns when
-    done; otherwise it returns the running query.
+    trigger: dict[str, object] | None = None,
+) -> StreamingQuery:
+    """Start keeping ``report`` current under ``state_dir`` as files arrive in ``feed_path``.
+
+    ``trigger`` holds the arguments of Spark's ``trigger``; without it, the query
+    ends when all files that are there now have been read.
     """
     spark = tables.tasks.sparkSession
-    state = FeedState(tables, state_dir, compact_every, task_buckets)
 
-    def each_batch(changes: DataFrame, batch_id: int) -> None:
-        batch = state.apply(changes, batch_id)
-        ids = batch.select("id")
-        ids = broadcast_if(ids, row_count_at_most(ids, TOUCHED_BROADCAST_ROWS))
-        # Saved once: finding the earlier versions scans the task table.
-        before = state.versions_before(ids, batch_id).checkpoint(eager=True)
-        old = tables.with_tasks(live_tasks(before))
-        new = tables.with_tasks(live_tasks(before.unionByName(batch)))
-        current = {}
-        for name, tally in tallies.items():
-            path = tally.folder(state.state_dir, name)
-            previous = _version_before(spark, path, batch_id)
-            if previous is None:
-                # No version under these settings: count the tasks as earlier batches left them.
-                previous = tally.count(state.tables_before(batch_id))
-            moved = tally.add(
-                previous.select(*tally.keys, *tally.counts),
-                tally.signed(tally.count(new), 1),
-                tally.signed(tally.count(old), -1),
-            )
-            # Saved first: the new version is written into the table it reads.
-            moved = moved.checkpoint(eager=True)
-            _overwrite_batch(moved, path, batch_id)
-            current[name] = moved
-        if on_batch is not None:
-            on_batch(current, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            state.compact(batch_id)
-
-    writer = (
-        read_feed_stream(spark, feed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{state.state_dir}/checkpoint")
+    def store(latest: DataFrame, batch_id: int) -> None:
+        # Merging reads the changes several times, the state should be read once.
+        latest.write.mode("overwrite").parquet(f"{state_dir}/{report.name}/latest")
+        changes = spark.read.schema(latest.schema).parquet(f"{state_dir}/{report.name}/latest")
+        now = report.count(tables.with_tasks(merge_feed(tables.task_rows, changes)))
+        if batch_id:
+            before = report.stored(spark, state_dir).where(F.col("batch_id") < batch_id)
+            now = now.unionByName(before.select(*report.keys, *[(-F.col(c)).alias(c) for c in report.counts]))
+        target = f"{state_dir}/{report.name}/changes/batch_id={batch_id}"
+        report.summed(now).write.mode("overwrite").parquet(target)
+
+    writer = latest_changes(read_feed_stream(spark, feed_path, max_files_per_trigger)).writeStream
+    return (
+        writer.outputMode("complete")
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{state_dir}/{report.name}/checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
 
 
-def current_tally(tables: TaskTables, state_dir: str, name: str, tally: Tally) -> DataFrame:
-    """The tally after every batch so far; counted anew where none is stored under its settings."""
-    state = FeedState(tables, state_dir)
-    path, done = tally.folder(state_dir, name), _batches(tables.tasks.sparkSession, state.applied_path)
-    stored = _batches(tables.tasks.sparkSession, path)
-    if stored and stored[-1] == done[-1]:
-        return _latest_batch(tables.tasks.sparkSession, path)
-    return tally.count(state.tables_before(done[-1] + 1) if done else tables)
+def current_report(tables: TaskTables, state_dir: str, report: KeptReport) -> DataFrame:
+    """The report after all micro-batches so far; before the first, that of the tables as they are."""
+    spark = tables.tasks.sparkSession
+    if not has_batches(spark, f"{state_dir}/{report.name}/changes"):
+        return report.count(tables)
+    return report.summed(report.stored(spark, state_dir))
 
 
-def current_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """The output of the latest processed batch, or None before the first batch."""
-    path = f"{state_dir.rstrip('/')}/{name}"
-    return _latest_batch(spark, path) if _batches(spark, path) else None
+def status_lines_merge(
+    tables: TaskTables,
+    feed_path: str,
+    state_dir: str,
+    periods: ReportPeriods,
+    rule: ClosingRule = DEFAULT_RULE,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bring the stored lines up to date with the feed and return them by their keys."""
+    report = kept_lines(periods, rule)
+    follow_feed(tables, feed_path, state_dir, report, max_files_per_trigger).awaitTermination()
+    return current_report(tables, state_dir, report)
 
 
 def status_lines_stream(
@@ -383,54 +178,23 @@ def status_lines_stream(
     state_dir: str,
     periods: ReportPeriods,
     rule: ClosingRule = DEFAULT_RULE,
-    **stream_options,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the feed stream keeping status lines current; return the current lines."""
-    tally = lines_tally(periods, rule)
-    run_feed_stream(tables, feed_path, state_dir, {"status_lines": tally}, **stream_options)
-    current = current_tally(tables, state_dir, "status_lines", tally)
-    return with_dense_ids(current, line_order()).select(
-        "id", "user_id", "project_id", *COUNTERS, "company_id"
-    )
-
-
-def overview_from_tally(tally: DataFrame, tables: TaskTables) -> DataFrame:
-    """Overview rows from active-task counts per (stage, owner): known stages only."""
-    pairs = tally.where(F.col("tasks") > 0).select("stage_id", "user_id")
-    staged = pairs.join(stage_table(tables), "stage_id")
-    return with_logins(staged, tables).select(
-        "stage_id", F.col("stage_name").alias("name"), "sequence", "user_id", "login"
-    )
+    """Bring the stored lines up to date with the feed and return them with ids."""
+    return numbered_lines(status_lines_merge(tables, feed_path, state_dir, periods, rule, max_files_per_trigger))
 
 
 def status_overview_stream(
-    tables: TaskTables, feed_path: str, state_dir: str, **stream_options
+    tables: TaskTables, feed_path: str, state_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the feed stream keeping the overview current; return the current overview.
-
-    Each micro-batch stores the active-task counts per (stage, owner) and the
-    overview rows derived from them under ``<state_dir>/status_overview``.
-    """
-    base = state_dir.rstrip("/")
-
-    def store_overview(current: dict[str, DataFrame], batch_id: int) -> None:
-        rows = overview_from_tally(current["owner_stage_tasks"], tables)
-        _overwrite_batch(rows, f"{base}/status_overview", batch_id)
-
-    run_feed_stream(
-        tables,
-        feed_path,
-        state_dir,
-        {"owner_stage_tasks": owner_stage_tally()},
-        on_batch=store_overview,
-        **stream_options,
-    )
-    rows = current_report(tables.tasks.sparkSession, state_dir, "status_overview")
-    if rows is None:
-        rows = overview_from_tally(owner_stage_tally().count(tables), tables)
-    return with_dense_ids(rows, overview_order()).select(
-        "id", "stage_id", "name", "user_id", "login"
+    """Bring the stored owners of each stage up to date with the feed and return the overview."""
+    report = kept_stage_owners()
+    follow_feed(tables, feed_path, state_dir, report, max_files_per_trigger).awaitTermination()
+    pairs = current_report(tables, state_dir, report).select("stage_id", "user_id")
+    rows = with_logins(pairs.join(stage_table(tables), "stage_id"), tables).select(
+        "stage_id", F.col("stage_name").alias("name"), "sequence", "user_id", "login"
     )
+    return with_dense_ids(rows, overview_order()).select("id", "stage_id", "name", "user_id", "login")
 
 
 def stage_moves(feed: DataFrame) -> DataFrame:
@@ -457,7 +221,8 @@ def stage_changes_per_day(
     out = f"{base}/stage_moves"
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(stage_moves(changes).dropDuplicates(["change_id"]), out, batch_id)
+        rows = stage_moves(changes).dropDuplicates(["change_id"])
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
         read_feed_stream(spark, feed_path, max_files_per_trigger)
@@ -467,119 +232,7 @@ def stage_changes_per_day(
         .start()
     )
     query.awaitTermination()
-    if not _batches(spark, out):
+    if not has_batches(spark, out):
         return spark.createDataFrame([], "day date, stage_id bigint, moves bigint")
     moves = spark.read.parquet(out).dropDuplicates(["change_id"])
     return moves.groupBy("day", "stage_id").agg(F.count(F.lit(1)).alias("moves"))
-
-
-def lines_bucket(n_buckets: int):
-    """Bucket of a lines key; NULL key parts hash as NULL, which xxhash64 skips."""
-    return F.pmod(F.xxhash64(*GROUP_KEYS), F.lit(n_buckets)).cast("int")
-
-
-def merge_lines(
-    stored_path: str,
-    fresh: DataFrame,
-    n_buckets: int = 64,
-) -> dict[str, int]:
-    """Upsert ``fresh`` lines into the stored lines table at ``stored_path``.
-
-    The stored table is partitioned by a hash bucket of the key. Groups are
-    compared NULL-safely; only buckets holding an inserted, updated or deleted
-    group are rewritten (dynamic partition overwrite), so a run that changes
-    a few groups rewrites a few buckets. A group removed from a bucket that
-    keeps no live group leaves a tombstone row so the bucket is replaced.
-    Returns the number of inserted, updated and deleted groups.
-    """
-    spark = fresh.sparkSession
-    fresh = fresh.select(*GROUP_KEYS, *COUNTERS).withColumn("bucket", lines_bucket(n_buckets))
-    if not _path_exists(spark, f"{stored_path}/_SUCCESS"):
-        # Nothing there yet, or a first write that stopped half way. A deleted row without
-        # a key keeps the schema readable when there are no lines.
-        anchor = spark.createDataFrame(
-            [(None,) * len(GROUP_KEYS) + (0,) * len(COUNTERS) + (0, True)],
-            ", ".join([f"{k} long" for k in (*GROUP_KEYS, *COUNTERS)] + ["bucket int", "deleted boolean"]),
-        )
-        fresh.withColumn("deleted", F.lit(False)).unionByName(anchor).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(stored_path)
-        return {"inserted": fresh.count(), "updated": 0, "deleted": 0}
-
-    stored = spark.read.parquet(stored_path).where(~F.col("deleted")).drop("deleted")
-    old = stored.select(*GROUP_KEYS, *[F.col(c).alias(f"old_{c}") for c in COUNTERS], "bucket")
-    cond = None
-    for k in GROUP_KEYS:
-        c = fresh[k].eqNullSafe(old[k])
-        cond = c if cond is None else cond & c
-    both = fresh.alias("n").join(old.alias("o"), cond, "full")
-    new_bucket = F.coalesce(F.col("n.bucket"), F.col("o.bucket"))
-    kind = (
-        F.when(F.col("o.bucket").isNull(), F.lit("inserted"))
-        .when(F.col("n.bucket").isNull(), F.lit("deleted"))
-        .when(
-            F.greatest(*[F.col(f"n.{c}") != F.col(f"o.old_{c}") for c in COUNTERS]),
-            F.lit("updated"),
-        )
-        .otherwise(F.lit("same"))
-    )
-    diff = both.select(
-        *[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in GROUP_KEYS],
-        *[F.col(f"n.{c}").alias(c) for c in COUNTERS],
-        new_bucket.alias("bucket"),
-        kind.alias("kind"),
-    )
-    # The diff reads the stored table that this run rewrites; saving it first
-    # keeps the rewrite from reading its own output.
-    diff = diff.checkpoint(eager=True)
-    touched = diff.where(F.col("kind") != "same").select("bucket").distinct()
-    rewrite = diff.join(F.broadcast(touched), "bucket", "left_semi")
-    rows = rewrite.select(
-        *GROUP_KEYS,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS],
-        (F.col("kind") == "deleted").alias("deleted"),
-        "bucket",
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(stored_path)
-    )
-    kinds = diff.groupBy("kind").agg(F.count("*").alias("n")).collect()
-    counts = {r["kind"]: r["n"] for r in kinds}
-    return {k: int(counts.get(k, 0)) for k in ("inserted", "updated", "deleted")}
-
-
-def read_stored_lines(spark: SparkSession, stored_path: str) -> DataFrame:
-    """The live rows of a stored lines table."""
-    return spark.read.parquet(stored_path).where(~F.col("deleted")).select(*GROUP_KEYS, *COUNTERS)
-
-
-def status_lines_merge(
-    tables: TaskTables,
-    feed_path: str,
-    state_dir: str,
-    stored_path: str,
-    periods: ReportPeriods,
-    rule: ClosingRule = DEFAULT_RULE,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Keep a stored lines table current: each micro-batch upserts changed groups."""
-
-    tally = lines_tally(periods, rule)
-
-    def upsert(current: dict[str, DataFrame], batch_id: int) -> None:
-        merge_lines(stored_path, current["status_lines"])
-
-    run_feed_stream(
-        tables,
-        feed_path,
-        state_dir,
-        {"status_lines": tally},
-        max_files_per_trigger=max_files_per_trigger,
-        on_batch=upsert,
-    )
-    # Without new feed files no batch has run, but the report date may have moved.
-    merge_lines(stored_path, current_tally(tables, state_dir, "status_lines", tally))
-    return read_stored_lines(tables.tasks.sparkSession, stored_path)

@@ -34,12 +34,12 @@ def test_stage_changes_count_in_any_order(spark, small_location, scratch_dir, fe
 
 
 def test_lines_follow_a_new_report_date(spark, small_location, scratch_dir, feed_files):
-    tables, state, stored = read_task_tables(spark, small_location), f"{scratch_dir}/state", f"{scratch_dir}/lines"
+    tables, state = read_task_tables(spark, small_location), f"{scratch_dir}/state"
     for date in ("2024-11-27", "2024-12-04"):
         periods = ReportPeriods(date)
         expected = rows_of(status_lines(merged_tables(tables), periods, with_id=False))
         assert rows_of(feed.status_lines_stream(tables, feed_files, state, periods).drop("id")) == expected
-        merged = feed.status_lines_merge(tables, feed_files, f"{state}-merge", stored, periods)
+        merged = feed.status_lines_merge(tables, feed_files, f"{state}-merge", periods)
         assert rows_of(merged.select("user_id", "project_id", *feed.COUNTERS, "company_id")) == expected
 
 
@@ -49,11 +49,6 @@ def test_reports_without_rows_replace_earlier_ones(spark, small_location, scratc
     periods = ReportPeriods("2024-12-04")
     assert status_report_snapshot(tables, periods, f"{scratch_dir}/daily").count() > 0
     assert status_report_snapshot(empty, periods, f"{scratch_dir}/daily").count() == 0
-    fresh = feed.lines_tally(periods).count(tables)
-    feed.merge_lines(f"{scratch_dir}/lines", fresh.limit(0))
-    assert feed.read_stored_lines(spark, f"{scratch_dir}/lines").count() == 0
-    feed.merge_lines(f"{scratch_dir}/lines", fresh)
-    assert rows_of(feed.read_stored_lines(spark, f"{scratch_dir}/lines")) == rows_of(fresh)
 
 
 def test_a_removed_task_starts_afresh(spark):

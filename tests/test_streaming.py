@@ -13,13 +13,15 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from taskpulse.functions.periods import ReportPeriods
 from taskpulse.operators.counters import COUNTERS, GROUP_KEYS
 from taskpulse.operators.feed import STAGE_CHANGES_PER_DAY_SQL, task_snapshot_upsert
+from taskpulse.operators.tasks import counted_tasks, open_tasks
 from taskpulse.plans import history
 from taskpulse.plans.reports import status_lines, status_overview
-from taskpulse.sources.tables import DECLARED_COLUMNS, TaskTables, read_task_tables
+from taskpulse.sources.tables import DECLARED_COLUMNS, read_task_tables
 from taskpulse.streaming import feed as ST
 from tests.conftest import assert_same, duck, rows_of
 
@@ -50,7 +52,7 @@ def split_feed(con, folder: str, parts: int) -> list[str]:
 def replay_last_batch(state_dir: str) -> None:
     """Forget the commit of the last batch, as if the job stopped before committing."""
     commits = sorted(
-        glob.glob(f"{state_dir}/checkpoint/commits/[0-9]*"), key=lambda p: int(os.path.basename(p))
+        glob.glob(f"{state_dir}/**/checkpoint/commits/[0-9]*", recursive=True), key=lambda p: int(os.path.basename(p))
     )
     last = commits[-1]
     os.remove(last)
@@ -111,52 +113,35 @@ def test_lines_merge_converges(spark, tables, small_location, scratch_dir):
     feed_dir = f"{scratch_dir}/feed"
     os.makedirs(feed_dir)
     state = f"{scratch_dir}/state"
-    stored = f"{scratch_dir}/lines"
     periods = ReportPeriods(AS_OF)
     os.rename(parts[0], f"{feed_dir}/part-0.parquet")
-    ST.status_lines_merge(tables, feed_dir, state, stored, periods)
+    ST.status_lines_merge(tables, feed_dir, state, periods)
     for i in (1, 2):
         os.rename(parts[i], f"{feed_dir}/part-{i}.parquet")
-    ST.status_lines_merge(tables, feed_dir, state, stored, periods, max_files_per_trigger=1)
+    ST.status_lines_merge(tables, feed_dir, state, periods, max_files_per_trigger=1)
     replay_last_batch(state)
-    final = ST.status_lines_merge(tables, feed_dir, state, stored, periods)
+    final = ST.status_lines_merge(tables, feed_dir, state, periods)
     assert_same(final, con, history.MERGED_STATUS_COUNTERS_SQL.format(as_of=AS_OF))
 
 
-def test_merge_rewrites_only_changed_buckets(spark, tables, scratch_dir):
-    periods = ReportPeriods(AS_OF)
-    lines = status_lines(tables, periods, with_id=False).select(*GROUP_KEYS, *COUNTERS)
-    stored = f"{scratch_dir}/lines"
-    assert ST.merge_lines(stored, lines)["inserted"] == lines.count()
-    assert ST.merge_lines(stored, lines) == {"inserted": 0, "updated": 0, "deleted": 0}
-    fewer = lines.where("user_id IS NULL OR user_id <> 2")
-    dropped = lines.count() - fewer.count()
-    assert ST.merge_lines(stored, fewer) == {"inserted": 0, "updated": 0, "deleted": dropped}
-    assert rows_of(ST.read_stored_lines(spark, stored)) == rows_of(fewer)
-    assert ST.merge_lines(stored, lines)["inserted"] == dropped
-    assert rows_of(ST.read_stored_lines(spark, stored)) == rows_of(lines)
-
-
-def test_lines_stream_with_compaction(spark, tables, small_location, scratch_dir):
-    con = duck(small_location)
-    parts = split_feed(con, f"{scratch_dir}/staging", 5)
-    feed_dir = f"{scratch_dir}/feed"
-    os.makedirs(feed_dir)
-    state = f"{scratch_dir}/state"
-    periods = ReportPeriods(AS_OF)
-    for i, part in enumerate(parts[:3]):
-        os.rename(part, f"{feed_dir}/part-{i}.parquet")
-    ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
-    for i, part in enumerate(parts[3:], start=3):
-        os.rename(part, f"{feed_dir}/part-{i}.parquet")
-    ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
-    replay_last_batch(state)
-    final = ST.status_lines_stream(tables, feed_dir, state, periods, max_files_per_trigger=1, compact_every=2)
-    assert os.path.isdir(f"{state}/compacted/upto=1") and os.path.isdir(f"{state}/compacted/upto=3")
-    assert_same(final, con, history.MERGED_STATUS_LINES_SQL.format(as_of=AS_OF))
-    last = max(int(p.split("=")[1]) for p in os.listdir(f"{state}/applied") if p.startswith("batch_id="))
-    merged = ST.FeedState(tables, state, compact_every=2).tasks(last)
-    assert rows_of(merged) == rows_of(task_snapshot_upsert(tables.task_rows, tables.task_log))
+def test_only_changed_groups_are_stored_again(spark, tables, scratch_dir):
+    """A task gets another owner and is then removed (both changes are made up)."""
+    periods, feed_dir, state = ReportPeriods(AS_OF), f"{scratch_dir}/feed", f"{scratch_dir}/state"
+    report = ST.kept_lines(periods)
+    task = open_tasks(counted_tasks(tables)).where("user_id > 1 AND project_id IS NOT NULL").first()
+    changes = tables.task_rows.where(F.col("id") == task.id).withColumn("task_id", F.col("id"))
+    changes = changes.withColumns({"user_id": F.lit(1), "received_at": F.lit(None)})
+    lines = []
+    for number, op in enumerate(["none", "write", "unlink"]):
+        at = F.lit(f"2030-01-0{number + 1}").cast("timestamp_ntz")
+        change = changes.withColumns({"change_id": F.lit(number), "op": F.lit(op), "write_date": at})
+        typed = [F.col(c).cast(t).alias(c) for c, t in DECLARED_COLUMNS["project_task_log"].items()]
+        change.select(typed).where("op <> 'none'").coalesce(1).write.mode("append").parquet(feed_dir)
+        lines.append(rows_of(ST.status_lines_merge(tables, feed_dir, state, periods)))
+    assert lines[0] == rows_of(report.count(tables)) and len({frozenset(found) for found in lines}) == 3
+    assert lines[2] == rows_of(report.count(tables.with_tasks(tables.task_rows.where(F.col("id") != task.id))))
+    sizes = {r.batch_id: r["count"] for r in report.stored(spark, state).groupBy("batch_id").count().collect()}
+    assert sizes == {0: len(lines[0]), 1: 2, 2: 1}
 
 
 def test_streams_before_any_change(spark, tables, scratch_dir):
@@ -167,29 +152,6 @@ def test_streams_before_any_change(spark, tables, scratch_dir):
     assert rows_of(lines) == rows_of(status_lines(tables, periods))
     overview = ST.status_overview_stream(tables, feed_dir, f"{scratch_dir}/b")
     assert rows_of(overview) == rows_of(status_overview(tables))
-    stored = ST.status_lines_merge(tables, feed_dir, f"{scratch_dir}/c", f"{scratch_dir}/lines", periods)
+    stored = ST.status_lines_merge(tables, feed_dir, f"{scratch_dir}/c", periods)
     expected = status_lines(tables, periods, with_id=False).select(*GROUP_KEYS, *COUNTERS)
     assert rows_of(stored) == rows_of(expected)
-
-
-def test_lines_stream_on_tasks_stored_by_bucket(spark, tables, small_location, scratch_dir):
-    con = duck(small_location)
-    stored = f"{scratch_dir}/tasks"
-    ST.write_tasks_by_bucket(tables.task_rows, stored, 16)
-    frames = {name: tables.raw(name) for name in DECLARED_COLUMNS if name != "project_task"}
-    frames["project_task"] = spark.read.parquet(stored)
-    bucketed = TaskTables.from_frames(frames)
-    feed_dir = f"{scratch_dir}/feed"
-    split_feed(con, feed_dir, 3)
-    state = f"{scratch_dir}/state"
-    periods = ReportPeriods(AS_OF)
-    final = ST.status_lines_stream(
-        bucketed, feed_dir, state, periods, max_files_per_trigger=1, task_buckets=16
-    )
-    assert_same(final, con, history.MERGED_STATUS_LINES_SQL.format(as_of=AS_OF))
-
-    touched = spark.createDataFrame([(1099511627777,), (1099511627800,)], "id bigint")
-    versions = ST.FeedState(bucketed, state, task_buckets=16).versions_before(touched, 99)
-    plan = versions._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.splitlines() if "PartitionFilters" in line and "task_bucket" in line]
-    assert scan and "task_bucket" in scan[0].split("PartitionFilters")[1].split("]")[0]
