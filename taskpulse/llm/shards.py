@@ -14,7 +14,7 @@ from taskpulse.llm.rows import keyed_documents, saved
 from taskpulse.operators.numbering import with_dense_ids
 
 #: Rounds after which propagation ends even if documents still want to move.
-ROUNDS = 8
+ROUNDS = 12
 
 
 def own_shard(shards: int) -> Column:
@@ -53,9 +53,10 @@ def propagate_shards(linked: DataFrame, shards: int, capacity: float, rounds: in
             swaps = min(n, asked.get((target, source), 0))
             room = max(0.0, capacity - load[target]) * n / wanted[target]
             granted.append((source, target, min(1.0, (swaps + room) / n)))
-        if number == rounds or not any(share for *_, share in granted):
+        refused = {target for _, target, share in granted if share < 1}
+        known, full = full, [s for s in range(shards) if load[s] >= capacity and (s in refused or s in full)]
+        if number == rounds or not asked or (full == known and not any(share for *_, share in granted)):
             break
-        full = sorted({target for _, target, share in granted if share < 1 and load[target] >= capacity})
         grants = labels.sparkSession.createDataFrame(granted, "shard int, home int, share double")
         luck = F.pmod(F.xxhash64("row", F.lit(number)), F.lit(1_000_000)) / 1_000_000
         moved = F.when(luck < F.col("share"), F.col("home")).otherwise(F.col("shard"))
@@ -116,9 +117,9 @@ def packed(blocks: list[tuple[int, int, int]], sizes: list[int]) -> list[tuple[i
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``, in shards whose sizes are at most one row apart.
 
-    ``rows`` has ``row``, ``hub`` (null without links), ``copies`` (size of the
-    group, 1 without links) and ``home`` (the shard it should be in, the same
-    for a whole group). See :func:`packed` for who goes elsewhere.
+    ``rows`` has ``row``, ``hub`` (null without links), ``home`` (the shard it
+    should be in) and ``copies`` (how many of its group should be there, 1
+    without links). See :func:`packed` for who goes elsewhere.
     """
     order = [F.desc("copies"), F.asc("home"), F.asc("hub"), F.asc("row")]
     placed = with_dense_ids(rows, order, id_col="number")
@@ -144,9 +145,13 @@ def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     return placed.select("number", *kept).mapInArrow(run, schema)
 
 
-def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int = 40, rounds: int = ROUNDS) -> DataFrame:
     """Shard and slot of every document; equal texts are linked and stay together where sizes allow.
 
+    Documents are placed where propagation has brought them after ``rounds``
+    rounds. Only what is too much for a shard goes elsewhere: single documents
+    first, else all that a shard has of a group.
+
     Returns ``doc_id``, ``size`` (bytes of the text plus 16), ``text_crc32``,
     ``shard`` and ``slot`` (0, 1, ... in each shard). Shards differ by at most
     one row. A null text counts as empty and is equal to other empty texts. An
@@ -163,9 +168,10 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     same = ["hash", "text_crc32", "size"]
     hubs = facts.groupBy(*same).agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     linked = saved(facts.join(hubs, same).select("row", "hub", "copies"))
-    labels = propagate_shards(linked, shards, facts.count() / shards).drop("shard")
-    rows = facts.drop("hash").join(labels, "row", "left").select(
+    labels = propagate_shards(linked, shards, facts.count() / shards, rounds).drop("copies", "home")
+    parts = labels.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("copies"))
+    rows = facts.drop("hash").join(labels.join(parts, ["hub", "shard"]), "row", "left").select(
         "row", "doc_id", "size", "text_crc32", "hub", F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.coalesce("home", own_shard(shards)).alias("home"),
+        F.coalesce("shard", own_shard(shards)).alias("home"),
     )
     return even_shards(rows, shards)
