@@ -28,6 +28,8 @@ from taskpulse.operators.numbering import stored_once
 
 #: Bytes of text whose documents share one row between the steps; a longer text is alone in one.
 BLOCK_BYTES = 1 << 20
+#: Bytes of such rows that a task holds at once when it stores or reads them.
+GROUP_BYTES = 8 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -215,7 +217,7 @@ def aligned_tokens(documents: DataFrame, ranks: bytes, model: bytes) -> DataFram
     as documents of their own. An empty table gives an empty result.
     """
     docs = keyed_documents(documents)
-    blocks = stored_once(docs.mapInArrow(_blocks(ranks, model), _BLOCK), "aligned")
+    blocks = stored_once(docs.mapInArrow(_blocks(ranks, model), _BLOCK), "aligned", GROUP_BYTES)
     counts = (
         blocks.select(F.inline(F.arrays_zip("pairs", "holding")))
         .groupBy(F.col("pairs").alias("pair"))

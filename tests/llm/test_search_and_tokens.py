@@ -5,15 +5,18 @@ from __future__ import annotations
 import collections
 import hashlib
 import random
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from taskpulse.llm import jobs, lexical_search
 from taskpulse.llm.alignment import Aligner, aligned_tokens
 from taskpulse.llm.language import letter_groups, predicted_languages
 from taskpulse.llm.lexical_search import RANKED_SEARCH_SQL, ranked_search
+from taskpulse.operators.numbering import require_checkpoint_dir
 from tests.conftest import data_root, rows_of
 
 ODD_TEXTS = [
@@ -130,6 +133,24 @@ def test_alignment_matches_all_pairs(documents, monkeypatch, block):
     assert sum(v[0] == 0 for v in expected.values()) == 3
 
 
+def test_aligned_blocks_are_stored_in_small_groups(spark, monkeypatch):
+    """Row groups must not grow with the table, as tasks hold them whole."""
+    from taskpulse.llm import alignment
+
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(alignment, "GROUP_BYTES", 40_000, raising=False)
+    folder = Path(require_checkpoint_dir(spark).removeprefix("file:"))
+    files = lambda: {*folder.glob("taskpulse-aligned-*/*.parquet")}
+    texts = spark.range(0, 90, 1, 1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 400), k -> sha1(string(k * id))), ' ') AS text")
+    before = files()
+    got = aligned_tokens(texts, jobs.tokenizer_file("byte_bpe_50k.tiktoken"), jobs.tokenizer_file("piece_bpe_32k.model"))
+    assert got.count() == 90
+    (stored,) = files() - before
+    meta = pq.ParquetFile(stored).metadata
+    sizes = [meta.row_group(k).total_byte_size for k in range(meta.num_row_groups)]
+    assert meta.num_rows == 90 and max(sizes) < sum(sizes) / 10
+
+
 def test_letter_groups():
     owner, group, counts = letter_groups(["Ab, ab!", "12 !?", "", "́"])
     # " ", which doesn't count alone; a, b; " a", "ab", "b "; " ab", "ab "; and "b a".
