@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.llm.calibration import best_threshold
-from taskpulse.llm.rows import hashed_sample, keyed_documents, saved
+from taskpulse.llm.rows import keyed_documents, saved
 from taskpulse.llm.words import Texts, find_words, mix, range_hashes, shingles, text_chunks
 
-#: Labelled rows that the forest and its threshold are fitted on.
-FIT_ROWS = 20_000
-TREES, TREE_ROWS = 100, 256
+#: Trees, and cuts on the way to each of their leaves.
+TREES, DEPTH = 100, 8
+#: Decimal places of scores, so that the threshold can be found from counts per score.
+PLACES = 4
 #: A document with fewer words, or a larger percentage of repeated ones, fails outright.
 MIN_WORDS, MAX_REPEATED = 20, 30
 #: Words in a repeated passage.
@@ -118,66 +119,122 @@ def features(c: dict[str, np.ndarray]) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random splits of small samples; rows that few splits set apart are anomalies.
+    """Random cuts; rows that few of them set apart from all good rows are anomalies.
 
-    Cuts are drawn from the range that ``population`` covers, not just from that
-    of ``rows``. So a value that no taught row has is still set apart, by a cut
-    that leaves no taught row on its side.
+    Cuts are drawn from the range between ``low`` and ``high``, which labelled
+    rows of either kind cover. So a value that no good row has is still set
+    apart, by a cut that leaves no good row on its side.
     """
 
-    def __init__(self, rows: np.ndarray, population: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 11):
-        random, self.depth = np.random.default_rng(seed), max(1, int(np.ceil(np.log2(max(2, min(tree_rows, len(rows)))))))
-        nodes = 2 ** (self.depth + 1) - 1
-        self.column, self.split = np.zeros((trees, nodes), np.int64), np.full((trees, nodes), np.inf)
-        self.length = np.zeros((trees, nodes))
-        low, high = np.quantile(population, [0.005, 0.995], axis=0)
+    def __init__(self, low: np.ndarray, high: np.ndarray, trees: int = TREES, depth: int = DEPTH, seed: int = 11):
+        random, self.depth = np.random.default_rng(seed), depth
+        self.column, self.split = np.zeros((trees, 2**depth - 1), np.int64), np.full((trees, 2**depth - 1), np.inf)
+        self.lengths, self.usual = np.zeros((trees, 2**depth)), 1.0
         for tree in range(trees):
-            held = {0: (rows[random.permutation(len(rows))[:tree_rows]], low, high)}
-            for node in range(nodes):
-                if node not in held:
-                    continue
-                part, left, right = held.pop(node)
-                level = int(np.log2(node + 1))
-                self.length[tree, node] = level + self.usual_path(len(part))
+            held = {0: (low, high)}
+            for node in range(2**depth - 1):
+                left, right = held.pop(node)
+                middle_high, middle_low = right.copy(), left.copy()
                 wide = np.flatnonzero(right > left)
-                if level == self.depth or len(part) < 2 or not len(wide):
-                    continue
-                column = random.choice(wide)
-                cut = random.uniform(left[column], right[column])
-                self.column[tree, node], self.split[tree, node] = column, cut
-                below, (middle_high, middle_low) = part[:, column] <= cut, (right.copy(), left.copy())
-                middle_high[column] = middle_low[column] = cut
-                held[2 * node + 1] = part[below], left, middle_high
-                held[2 * node + 2] = part[~below], middle_low, right
-        self.usual = self.usual_path(min(tree_rows, len(rows))) or 1.0
+                if len(wide):
+                    column = random.choice(wide)
+                    cut = random.uniform(left[column], right[column])
+                    self.column[tree, node], self.split[tree, node] = column, cut
+                    middle_high[column] = middle_low[column] = cut
+                held[2 * node + 1], held[2 * node + 2] = (left, middle_high), (middle_low, right)
 
     @staticmethod
-    def usual_path(n: int) -> float:
+    def usual_path(n: np.ndarray) -> np.ndarray:
         """Average splits that it takes to set one of ``n`` rows apart."""
-        return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
+        more = np.maximum(n, 3)
+        return np.where(n > 2, 2 * (np.log(more - 1) + 0.5772156649) - 2 * (more - 1) / more, n == 2)
+
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of every row."""
+        for column, split in zip(self.column, self.split):
+            node = np.zeros(len(rows), np.int64)
+            for _ in range(self.depth):
+                node = 2 * node + 1 + (rows[np.arange(len(rows)), column[node]] > split[node])
+            yield node - len(split)
+
+    def learn(self, good: np.ndarray) -> None:
+        """Set path lengths by the number of good rows in each leaf of each tree."""
+        self.lengths = self.depth + self.usual_path(good)
+        for level in reversed(range(self.depth)):
+            inside = good.reshape(len(good), 2**level, -1).sum(2)
+            self.lengths[np.repeat(inside < 2, 2 ** (self.depth - level), axis=1)] = level
+        self.usual = float(self.usual_path(good[0].sum())) or 1.0
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Between 0 and 1; anomalies are near 1."""
         total = np.zeros(len(rows))
-        for column, split, length in zip(self.column, self.split, self.length):
-            node, active = np.zeros(len(rows), np.int64), np.ones(len(rows), bool)
-            for _ in range(self.depth):
-                active &= np.isfinite(split[node])
-                right = rows[np.arange(len(rows)), column[node]] > split[node]
-                node = np.where(active, 2 * node + 1 + right, node)
-            total += length[node]
-        return 2 ** (-total / len(self.column) / self.usual)
+        for lengths, leaf in zip(self.lengths, self.leaves(rows)):
+            total += lengths[leaf]
+        return np.round(2 ** (-total / len(self.lengths) / self.usual), PLACES)
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = features({c: batch.column(c).to_numpy() for c in COUNTS})
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("good"), batch.column("teaches"), pa.array(list(values), pa.list_(pa.float64()))],
+            ["good", "teaches", "features"],
+        )
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def fitted_forest(labelled: DataFrame) -> tuple[IsolationForest | None, float]:
+    """A forest and the score above which documents are odd, from all rows of ``labelled``.
+
+    These have ``COUNTS``, ``good`` and ``teaches``: the forest learns from rows
+    that teach, the others set the threshold. Spark counts rows per leaf and
+    per score, and only these counts go to the driver.
+    """
+    rows = saved(labelled.select("good", "teaches", *COUNTS).mapInArrow(_measured, "good boolean, teaches boolean, features array<double>"))
+    taught, others = rows.where("teaches"), rows.where("not teaches")
+    if taught.where("good").limit(2).count() < 2:
+        return None, 1.0
+    # Rounded values are few, so exact quantiles take little memory.
+    number = len(features({c: np.ones(1) for c in COUNTS})[0])
+    ranges = taught.agg(*[F.percentile(F.round(F.col("features")[k], 3), [0.005, 0.995]) for k in range(number)]).first()
+    forest = IsolationForest(*np.array(ranges, float).T)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(forest.lengths.shape, np.int64)
+        for batch in batches:
+            for own, leaf in zip(counts, forest.leaves(_matrix(batch))):
+                own += np.bincount(leaf, minlength=len(own))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts.ravel()[used])], ["leaf", "n"])
+
+    found = taught.where("good").mapInArrow(counted, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+    good = np.zeros(forest.lengths.size, np.int64)
+    good[found["leaf"].to_numpy()] = found["n"].to_numpy()
+    forest.learn(good.reshape(forest.lengths.shape))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(forest.scores(_matrix(batch))), batch.column("good")], ["score", "good"])
+
+    verdicts = others.mapInArrow(scored, "score double, good boolean").groupBy("score")
+    verdicts = verdicts.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toArrow()
+    if not len(verdicts):
+        return forest, 1.0
+    return forest, best_threshold(*(verdicts[c].to_numpy() for c in ("score", "good", "bad")))
 
 
-def quality_verdicts(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts of every document, and whether it is kept.
 
     Returns ``doc_id``, ``COUNTS``, ``base_failed`` (fewer than 20 words, or
     over 30 % of them in 8-word passages that the text repeats), ``score`` of
     the isolation forest and ``kept``. ``labels`` has ``doc_id`` and
-    ``quality`` (1: good). The forest learns how good documents look from
-    about ``fit_rows`` labelled ones, picked by a hash of their id; their labels
-    also set the threshold. Without labelled rows, only the two rules decide.
+    ``quality`` (1: good). The forest learns how good documents look from one
+    half of all labelled ones, and the other half sets the threshold; a hash of
+    the id tells the halves apart. Without labelled rows, only the two rules decide.
     A null text counts as empty and fails.
     """
     docs = keyed_documents(documents)
@@ -185,16 +242,9 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, fit_rows: int = FI
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     ids = docs.select("row", "doc_id")
-    labelled = saved(known.join(ids, "doc_id").join(counts.where(~failed), "row"))
-    sample = hashed_sample(labelled, "doc_id", fit_rows).orderBy(F.xxhash64("doc_id"), "row").toPandas()
-    forest, threshold = None, 1.0
-    if len(sample):
-        rows, good = features({c: sample[c].to_numpy() for c in COUNTS}), sample["quality"].to_numpy() == 1
-        # Every other row calibrates what the rest has taught.
-        taught = rows[::2][good[::2]]
-        if len(taught) > 1:
-            forest = IsolationForest(taught, rows[::2])
-            threshold = best_threshold(forest.scores(rows[1::2]), good[1::2]) if len(rows) > 1 else 1.0
+    labelled = known.join(ids, "doc_id").join(counts.where(~failed), "row")
+    teaches = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    forest, threshold = fitted_forest(labelled.withColumns({"good": F.col("quality") == 1, "teaches": teaches}))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
