@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from taskpulse.llm.calibration import best_threshold
 from taskpulse.llm.rows import hashed_sample, keyed_documents, saved, texts_of, with_row_key
 from taskpulse.llm.words import find_words, lower_ascii, range_hashes, text_chunks
+from taskpulse.operators.numbering import stored_once
 
 #: Labelled documents of each class (toxic, not toxic) that the model is fitted on.
 FIT_ROWS = 5_000
@@ -62,7 +63,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         sets = [np.unique(s).view(np.int64) for s in _word_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("toxic"), pa.array(sets, pa.list_(pa.int64()))], ["toxic", "words"]
+            [batch.column("row"), batch.column("toxic"), pa.array(sets, pa.list_(pa.int64()))], ["row", "toxic", "words"]
         )
 
 
@@ -135,37 +136,59 @@ class OrdinalModel:
         return _sigmoid(scores[:, None] - self.thresholds)
 
 
-def severity_grades(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Grades 0 (not toxic), 1 and 2 from yes-or-no labels.
+def severity_grades(telltales: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Grades 0 (not toxic), 1 and 2 from yes-or-no labels and each document's number of telltale words.
 
-    The toxic documents with more telltale words than half of them get 2. A
-    telltale word is in at least 1 % of toxic documents and 20 times as common
-    there as in others.
+    The toxic documents with more telltale words than half of them get 2.
     """
     if not toxic.any() or toxic.all():
         return toxic.astype(np.int64)
-    shares = []
-    for side in (toxic, ~toxic):
-        words, n = np.unique(np.concatenate([s for s, own in zip(sets, side) if own]), return_counts=True)
-        shares.append((words, n / side.sum()))
-    (words, inside), (others, outside) = shares
-    at = np.minimum(np.searchsorted(others, words), max(len(others) - 1, 0))
-    elsewhere = np.where(others[at] == words, outside[at], 0) if len(others) else np.zeros(len(words))
-    telltale = words[(inside >= 0.01) & (inside >= 20 * elsewhere)]
-    found = np.array([np.isin(s, telltale).sum() for s in sets])
-    return toxic.astype(np.int64) + (toxic & (found > np.median(found[toxic])))
+    return toxic.astype(np.int64) + (toxic & (telltales > np.median(telltales[toxic])))
+
+
+def telling_words(listed: DataFrame, toxic: int, others: int) -> DataFrame:
+    """Words that come with toxic documents: ``word``, ``telltale`` and ``feature``.
+
+    ``listed`` has each document's distinct words (``toxic``, ``word``). A
+    telltale word is in at least 1 % of toxic documents and 20 times as common
+    there as in others. Features are what :meth:`OrdinalModel.fit` starts from.
+    """
+    n, part = toxic + others, toxic / max(toxic + others, 1)
+    share, inside = F.col("seen") / n, F.col("harsh") / max(toxic, 1)
+    outside = (F.col("seen") - F.col("harsh")) / max(others, 1)
+    spread = F.greatest(n * share * (1 - share) * part * (1 - part), F.lit(1e-9))
+    words = listed.groupBy("word").agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("harsh"))
+    words = words.select(
+        "word", "seen", ((F.col("harsh") - part * F.col("seen")) / F.sqrt(spread)).alias("surprise"),
+        ((inside >= 0.01) & (inside >= 20 * outside)).alias("telltale"),
+    )
+    words = stored_once(words.where(F.col("telltale") | (F.col("surprise") >= SURPRISE)), "telling-words")
+    best = words.where(F.col("surprise") >= SURPRISE).orderBy(F.desc("surprise"), "word").limit(FEATURES)
+    best = best.where(F.col("seen") >= MIN_DOCUMENTS).select("word", F.lit(True).alias("feature"))
+    return words.select("word", "telltale").join(best, "word", "left").na.fill(False, ["feature"])
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> OrdinalModel:
-    """A model from about ``fit_rows`` toxic and as many other labelled documents, picked by a hash."""
+    """A model from about ``fit_rows`` toxic and as many other labelled documents, picked by a hash.
+
+    Spark counts their words; the driver gets only those that can have a weight.
+    """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sides = [hashed_sample(known.where(F.col("toxic") == t), "doc_id", fit_rows) for t in (0, 1)]
     sample = saved(sides[0].unionByName(sides[1]))
-    rows = docs.join(F.broadcast(sample), "doc_id").select("toxic", "text")
-    found = rows.mapInArrow(_distinct_words, "toxic int, words array<long>").toArrow()
-    column = found["words"].combine_chunks()
-    sets = np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))[:-1]) if len(column) else []
-    return OrdinalModel.fit(sets, severity_grades(sets, found["toxic"].to_numpy() == 1))
+    rows = docs.join(F.broadcast(sample), "doc_id").select("row", "toxic", "text")
+    found = stored_once(rows.mapInArrow(_distinct_words, "row long, toxic int, words array<long>"), "word-sets")
+    sizes = {r.toxic: r["count"] for r in found.groupBy("toxic").count().collect()}
+    if not sizes:
+        return OrdinalModel.fit([], np.zeros(0, np.int64))
+    listed = found.select("row", "toxic", F.explode("words").alias("word"))
+    # There are at most a hundred times as many telltale words as a document has words.
+    marked = listed.join(F.broadcast(telling_words(listed, sizes.get(1, 0), sizes.get(0, 0))), "word").groupBy("row").agg(
+        F.count_if("telltale").alias("telltales"), F.collect_list(F.when(F.col("feature"), F.col("word"))).alias("features")
+    )
+    fitted = found.select("row", "toxic").join(marked, "row", "left").na.fill(0, ["telltales"]).toArrow().sort_by("row")
+    sets = [np.sort(np.array(s or [], np.int64).view(np.uint64)).view(np.int64) for s in fitted["features"].to_pylist()]
+    return OrdinalModel.fit(sets, severity_grades(fitted["telltales"].to_numpy(), fitted["toxic"].to_numpy() == 1))
 
 
 def severity_of_rows(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
