@@ -31,7 +31,9 @@ def handover_rank(tasks: DataFrame, log: DataFrame) -> DataFrame:
     ``rank`` averages 1. What givers hand on follows their handovers; the rest,
     with the ranks of those who never give, is spread evenly. Each step is a
     join and a sum over pairs of people, so it doesn't grow with the tasks, and
-    its ranks are stored, so a lost executor costs one step.
+    its ranks are stored, so a lost executor costs one step. As there can be a
+    hundred steps, people are joined by shuffles: broadcasts would pass through
+    the driver anew each time.
     """
     pairs = stored_once(handovers(tasks, log), "handovers")
     sides = pairs.select(F.col("giver").alias("user_id"), F.col("handovers").alias("given"), F.lit(0).alias("received"))
@@ -44,16 +46,16 @@ def handover_rank(tasks: DataFrame, log: DataFrame) -> DataFrame:
     number = people.count()
     givers = people.select(F.col("user_id").alias("giver"), "given")
     shares = stored_once(
-        pairs.join(givers, "giver").select("giver", "receiver", (F.col("handovers") / F.col("given")).alias("share")),
+        pairs.join(givers.hint("merge"), "giver").select("giver", "receiver", (F.col("handovers") / F.col("given")).alias("share")),
         "handover-shares",
     )
     ranks, moving = people.withColumn("rank", F.lit(1.0)), number > 0
     while moving:
         followed = F.sum(FOLLOWED * F.col("share") * F.col("rank")).alias("followed")
-        passed = shares.join(ranks.select(F.col("user_id").alias("giver"), "rank"), "giver").groupBy("receiver").agg(followed)
+        held = ranks.select(F.col("user_id").alias("giver"), "rank").hint("merge")
+        passed = shares.join(held, "giver").groupBy("receiver").agg(followed).withColumnRenamed("receiver", "user_id")
         stepped = stored_once(
-            ranks.join(passed.withColumnRenamed("receiver", "user_id"), "user_id", "left").na.fill(0.0, ["followed"]),
-            "handover-ranks",
+            ranks.join(passed.hint("merge"), "user_id", "left").na.fill(0.0, ["followed"]), "handover-ranks"
         )
         spread = 1 - stepped.agg(F.sum("followed")).first()[0] / number
         change = F.max(F.abs(F.col("followed") + spread - F.col("rank")))

@@ -203,6 +203,23 @@ def test_handover_rank_solves_its_equations(spark, location):
         assert row.rank == pytest.approx(0.15 + 0.85 * (arrived + lost), abs=1e-6)
 
 
+def test_handover_steps_broadcast_nothing(spark, small_location, monkeypatch, capsys):
+    """A broadcast passes through the driver, and there can be a hundred steps."""
+    store, steps = handovers.stored_once, []
+
+    def explained(frame, purpose):
+        if purpose.startswith("handover-"):
+            steps.append(purpose)
+            frame.explain()
+        return store(frame, purpose)
+
+    monkeypatch.setattr(handovers, "stored_once", explained)
+    tables = read_task_tables(spark, small_location)
+    assert handovers.handover_rank(tables.task_rows, tables.task_log).count() and steps.count("handover-ranks") > 1
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_pseudonymised_tables_keep_counters_and_joins(spark, location, scratch_dir):
     tables = read_task_tables(spark, location)
     pseudonyms.write_pseudonymised_tables(tables, f"{scratch_dir}/a", "made-up secret")
