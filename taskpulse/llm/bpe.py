@@ -10,9 +10,10 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -204,9 +205,15 @@ class ByteBpe:
         return out
 
 
+@lru_cache(maxsize=1)
+def loaded(description: str) -> ByteBpe:
+    """The tokenizer, read once per worker process and not for each task or step."""
+    return ByteBpe(description)
+
+
 def _counted(description: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, counts = ByteBpe(description), Counter()
+        bpe, counts = loaded(description), Counter()
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"piece": list(counts), "n": pa.array(counts.values(), pa.int64())})
@@ -269,15 +276,16 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(frequent_lexicon(docs, description, words).to_bytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, lexicon = ByteBpe(description), Lexicon.mapped(shared.value)
+        bpe, lexicon = loaded(description), Lexicon.mapped(shared.value)
+        bpe.known.clear()
         bounds, known_ids = lexicon.arrays["id_bounds"], lexicon.arrays["ids"]
 
         def encoded(ids: list, texts: list[str]) -> pa.RecordBatch:
-            numbers: dict[str, int] = {}
+            numbers: dict[str, int] = defaultdict(count().__next__)
             pieces, ends = [], [0]
             for text in texts:
                 own = bpe.split(text)
-                pieces.append(np.fromiter((numbers.setdefault(p, len(numbers)) for p in own), np.int64, len(own)))
+                pieces.append(np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)))
                 ends.append(ends[-1] + len(own))
             distinct = list(numbers)
             found = lexicon.numbers([p.encode() for p in distinct])
@@ -325,7 +333,7 @@ def decoding(description: str) -> BatchStep:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ByteBpe(description).tokens
+        tokens = loaded(description).tokens
         lengths = np.full(max(tokens) + 2, -1, np.int64)
         for i, token in tokens.items():
             lengths[i] = len(token)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tokenizers
 
+from taskpulse.llm import bpe
 from taskpulse.llm.bpe import ByteBpe, decode_documents, encode_documents
 from taskpulse.llm.lexicon import Lexicon
 
@@ -39,6 +41,14 @@ def test_ids_that_are_no_text(spark, description):
     assert {r.doc_id: r.text for r in decode_documents(frame, description).collect()} == {1: "�", 2: "", 3: ""}
 
 
+def test_tasks_of_a_worker_share_the_tokenizer(description, monkeypatch):
+    made = []
+    monkeypatch.setattr(bpe, "ByteBpe", lambda text: (made.append(1), ByteBpe(text))[1])
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "ids": [[0, 1]]})
+    texts = [next(bpe.decoding(description)(iter([batch]))).column("text") for _ in range(3)]
+    assert texts[0] == texts[1] == texts[2] and len(made) <= 1
+
+
 def test_lexicon_numbers_its_words():
     entries = {w: [k, k + 1] for k, w in enumerate(sorted([b"walked", b"talked", b"walks", b"talk", b"a", "é".encode()]))}
     lexicon = Lexicon.mapped(Lexicon.build(entries).to_bytes())
