@@ -59,6 +59,10 @@ def _other_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else rest(t, p) for t, p in zip(texts, removed)], dtype=object)
 
 
+# Otherwise each later filter or column that uses the new text runs the function again, in further Python workers.
+_other_lines = _other_lines.asNondeterministic()
+
+
 def without_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` without the lines that at least ``min_sites`` sites share, and two counts.
 

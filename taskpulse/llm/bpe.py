@@ -318,6 +318,8 @@ def encode_documents(
                     ids, texts, held = [], [], 0
             if ids:
                 yield encoded(ids, texts)
+        # The worker outlives this task, and what runs in it next may need the memory.
+        bpe.known.clear()
 
     def all_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return reduce(lambda done, step: step(done), then, run(batches))
