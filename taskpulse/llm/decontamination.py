op7_benchmark_decontamination: find words with a cheaper pattern

Symptom: Searching documents for benchmark passages took 656 task seconds per input GB, nearly all of it JVM CPU.
Evidence: Three scans each cut every text into words, in 330 of the 332 task seconds over 0.51 GB. The pattern's character ranges are tried one after the other for every letter.
Fix: The pattern names each separating character singly, which Java looks up in one table. Words, joins and results stay the same. The pipeline's benchmark stage uses the same pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 828 -> 362 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7416 -> 1783 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 68 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 367 -> 241 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -16,14 +16,24 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm.rows import keyed_documents, saved, texts_of, with_row_key
 
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _runs_of(characters: str) -> str:
+    """A pattern for runs of ``characters`` (ASCII) and all characters beyond ASCII.
+
+    It names every other character singly: Java looks these up in one table,
+    but tries ranges one after the other, which takes several times as long.
+    """
+    return "[^" + "".join(f"\\x{c:02X}" for c in range(128) if chr(c) not in characters) + "]+"
+
+
 #: Digits, a-z and all characters beyond ASCII make words.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = _runs_of("0123456789" + _LOWER)
+WORD_ANY_CASE = _runs_of("0123456789" + _LOWER + _UPPER)
 #: Windows that are broadcast at once (about 200 bytes each); a larger benchmark is joined in blocks.
 BLOCK_WINDOWS = 50_000
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def words_of(text: str) -> Column:
     """The words of a text column, A-Z in lower case."""
