work_sessions: complete most sessions within their owner's day

Symptom: The query wrote and read 122 MB of shuffle data for 0.04 GB of input.
Evidence: The change log was read and shuffled twice to remove repeated deliveries, and every change was then shuffled twice more to count the tasks of its session, though few sessions pass midnight.
Fix: Only sessions that come within the gap of midnight are compared with other days; all others are summed up where their owner's day already lies. Changes that can't count are dropped before the first shuffle, which all steps now share.
Effect: at 1 GB of input CPU 313 -> 315 s, shuffle 1.31 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.17 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 226 -> 161 MB; at 6 GB of input CPU 971 -> 948 s, shuffle 7.97 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.03 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 262 -> 342 s, shuffle 1.25 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.17 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 243 -> 187 MB.

@@ -45,9 +45,13 @@ _EARLIEST = dt.datetime(1, 1, 1)
 _NO_CHANGE = -(2**63)
 
 
-def task_log_dedup(log: DataFrame) -> DataFrame:
-    """One row per change_id; repeated deliveries are identical, so any copy serves."""
-    return log.dropDuplicates(["change_id"])
+def task_log_dedup(log: DataFrame, *alike: str) -> DataFrame:
+    """One row per change_id; repeated deliveries are identical, so any copy serves.
+
+    Copies agree in the columns ``alike`` too. Naming these keeps them in the
+    shuffle for every use of the result, so that Spark can reuse one shuffle.
+    """
+    return log.dropDuplicates(["change_id", *alike])
 
 
 def version_key(time: Column, is_change: Column, change_id: Column) -> Column:

@@ -114,6 +114,30 @@ def test_sessions_pass_midnight_and_end_after_the_gap(spark):
     assert got == [(5, times[0], times[2], 3, 2), (5, times[3], times[3], 1, 1)]
 
 
+@pytest.mark.parametrize("minutes", [1, 700, 1440, 5000])
+def test_sessions_with_other_gaps(spark, small_location, minutes):
+    got = sessions.work_sessions(read_task_tables(spark, small_location).task_log, dt.timedelta(minutes=minutes))
+    assert_same(got, duck(small_location), sessions.WORK_SESSIONS_SQL.format(gap_minutes=minutes))
+
+
+def test_sessions_of_odd_changes(spark):
+    """Made up for the test: copies, and changes without task, owner, kind or time."""
+    noon, late = dt.datetime(2024, 11, 30, 12), dt.datetime(2024, 11, 30, 23, 59, 59, 999999)
+    rows = [(1, None, "write", 5, noon), (2, 7, "write", 5, noon), (3, 7, "write", None, noon), (4, 7, None, 5, noon)]
+    rows += [(5, 7, "unlink", 5, noon), (6, 7, "write", 5, None), (7, 8, "create", 5, late), (8, 9, "write", 5, late + dt.timedelta(minutes=90))]
+    log = spark.createDataFrame(rows * 2, "change_id long, task_id long, op string, user_id long, write_date timestamp_ntz")
+    got = sorted(tuple(r) for r in sessions.work_sessions(log, dt.timedelta(minutes=90)).collect())
+    assert got == [(5, noon, noon, 2, 1), (5, late, late + dt.timedelta(minutes=90), 2, 2)]
+    assert sessions.work_sessions(log.limit(0), dt.timedelta(minutes=90)).count() == 0
+
+
+def test_sessions_read_changes_once(spark, small_location):
+    got = catalog.work_sessions(spark, small_location)
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+
+
 def stage_paths(location: str) -> dict[int, list[tuple]]:
     found = collections.defaultdict(list)
     sql = """SELECT DISTINCT l.task_id, l.write_date, l.change_id, l.stage_id FROM project_task_log l
