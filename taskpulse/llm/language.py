op12_language_id: count and rank letter groups with less work

Symptom: Telling the language of documents took 255 task seconds per input GB, 225 of them CPU of Python workers.
Evidence: One stage had nearly all of that. It sorted every text's letter groups by three 64-bit keys, one of them already in order, and worked on arrays too large for a processor's cache.
Fix: Groups are ranked by two keys in the smallest type that holds them, texts are predicted in smaller pieces, and several passes over all letters are gone. Results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 562 -> 410 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4011 -> 2466 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.20 GB, longest task 89 -> 48 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 276 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -24,8 +24,10 @@ from taskpulse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, row_cou
 PROFILE_SIZE = 300
 #: Labelled documents that a language's profile is learned from, about.
 FIT_ROWS = 2_000
-#: Letters that are handled at once; a longer text is handled alone.
-CHUNK_LETTERS = 1 << 20
+#: Letters that are handled at once, few enough for a processor's cache; a longer text is handled alone.
+CHUNK_LETTERS = 1 << 16
+#: The same where letter groups are added up: larger chunks give fewer rows.
+COUNTED_LETTERS = 1 << 20
 UNKNOWN = "und"
 
 # Groups are told apart by this many bits of a hash.
@@ -39,29 +41,33 @@ def _kinds() -> np.ndarray:
 
 
 def letter_groups(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, group and number of occurrences of the letter groups in each text, ordered by owner.
+    """Owner, group and number of occurrences of the letter groups in each text, ordered by owner, then group.
 
     Letters are taken in lower case. All between two words counts as one space.
     """
     codes = [np.frombuffer(f" {t.lower()} ".encode("utf-32-le"), np.uint32) for t in texts]
-    owner = np.repeat(np.arange(len(texts)), [*map(len, codes)])
-    letters = np.concatenate([*codes, np.zeros(0, np.uint32)]).astype(np.int64)
+    sizes = np.array([*map(len, codes)], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    letters = np.concatenate([*codes, np.zeros(0, np.uint32)])
     kinds = _kinds()[letters]
-    written = np.bincount(owner, kinds == 2, len(texts)) > 0
-    letters = np.where((kinds > 0) & written[owner], letters, 0)
-    keep = letters > 0
-    keep[:1] = True
-    keep[1:] |= (letters[:-1] > 0) | (owner[1:] != owner[:-1])
+    inside = kinds > 0
+    # Marks count only in a text that has letters.
+    written = np.logical_or.reduceat(kinds == 2, starts) if texts else np.zeros(0, bool)
+    if not written.all():
+        inside &= np.repeat(written, sizes)
+    keep = inside.copy()
+    keep[1:] |= inside[:-1]
+    keep[starts] = True
     # A space is 1, so that it counts at the beginning of a group.
-    letters, owner = letters[keep].astype(np.uint64) + np.uint64(1), owner[keep].astype(np.uint64)
-    keys = [np.zeros(0, np.uint64)]
+    letters = (letters * inside + np.uint32(1))[keep].astype(np.uint64)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64) << np.uint64(_BITS), sizes)[keep]
+    group, keys = letters, []
     for size in (1, 2, 3):
-        group = letters[: max(0, len(letters) - size + 1)]
-        for k in range(1, size):
-            group = group << np.uint64(21) | letters[k : len(group) + k]
-        inside = owner[: len(group)] == owner[len(owner) - len(group) :]
-        inside &= group > 1
-        keys.append(owner[: len(group)][inside] << np.uint64(_BITS) | mix(group[inside]) >> np.uint64(64 - _BITS))
+        if size > 1:
+            group = group[:-1] << np.uint64(21) | letters[size - 1 :]
+        own = owner[: len(group)]
+        whole = (own == owner[len(owner) - len(group) :]) & (group > 1)
+        keys.append((own | mix(group) >> np.uint64(64 - _BITS))[whole])
     keys = np.sort(np.concatenate(keys))
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     counts = np.diff(np.append(first, len(keys)))
@@ -69,12 +75,17 @@ def letter_groups(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return keys >> _BITS, keys & ((1 << _BITS) - 1), counts
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """``values`` in the smallest type that holds them; numpy sorts types of up to 16 bits in linear time."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _chunks(batch: pa.RecordBatch, letters: int) -> Iterator[tuple[int, list[str]]]:
     first, texts, size = 0, [], 0
     for k, text in enumerate(batch.column("text")):
         texts.append(text.as_py())
         size += len(texts[-1])
-        if size >= CHUNK_LETTERS:
+        if size >= letters:
             yield first, texts
             first, texts, size = k + 1, [], 0
     if texts:
@@ -84,7 +95,7 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Letter groups per language."""
     for batch in batches:
-        for first, texts in _chunks(batch):
+        for first, texts in _chunks(batch, COUNTED_LETTERS):
             names, place = np.unique(np.array(batch.column("lang").slice(first, len(texts)).to_pylist()), return_inverse=True)
             owner, group, counts = letter_groups(texts)
             keys, at = np.unique(place[owner] << _BITS | group, return_inverse=True)
@@ -126,11 +137,12 @@ def _predicted(profiles: dict[str, list[int]]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _chunks(batch):
+            for first, texts in _chunks(batch, CHUNK_LETTERS):
                 owner, group, counts = letter_groups(texts)
-                order = np.lexsort((group, -counts, owner))
+                # The sort is stable, so equally frequent groups stay in order.
+                order = np.lexsort((_narrow(counts.max(initial=0) - counts), _narrow(owner)))
                 owner, group = owner[order], group[order]
-                rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+                rank = np.arange(len(owner)) - np.searchsorted(owner, np.arange(len(texts)))[owner]
                 top = rank < PROFILE_SIZE
                 owner, group, rank = owner[top], group[top], rank[top]
                 at = np.minimum(np.searchsorted(groups, group), max(len(groups) - 1, 0))

@@ -9,10 +9,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from taskpulse.llm import jobs, lexical_search
+from taskpulse.llm import jobs, language, lexical_search
 from taskpulse.llm.alignment import Aligner, aligned_tokens
 from taskpulse.llm.language import letter_groups, predicted_languages
 from taskpulse.llm.lexical_search import RANKED_SEARCH_SQL, ranked_search
@@ -157,6 +158,26 @@ def test_letter_groups():
     assert set(owner.tolist()) == {0} and sorted(counts.tolist()) == [1, 2, 2, 2, 2, 2, 2, 2] and len(set(group.tolist())) == 8
 
 
+def test_groups_are_ranked_by_number_then_hash_in_small_pieces():
+    draw = random.Random(3)
+    texts = ["", "12", "\u0301", *("".join(draw.choices("abcdefghij \u00e9", k=draw.choice([3, 40, 3_000]))) for _ in range(150))]
+    ranked = []
+    for text in texts:
+        _, group, counts = letter_groups([text])
+        ranked.append([g for _, g in sorted(zip((-counts).tolist(), group.tolist()))][:300])
+    profiles = {"x": ranked[-1], "y": ranked[-2][:50]}
+    expected = []
+    for own in ranked:
+        far = {k: sum(abs(p.index(g) - r) if g in p else 300 for r, g in enumerate(own)) for k, p in profiles.items()}
+        best = min(far, key=far.get)
+        expected.append((best, 1 - far[best] / (300 * len(own))) if own else ("und", 0.0))
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "held_out": pa.array([False] * len(texts)), "text": texts})
+    got = [*language._predicted(profiles)(iter([batch]))]
+    assert [(r["lang_pred"], r["score"]) for b in got for r in b.to_pylist()] == expected
+    # Arrays over all letters of a batch don't fit a processor's cache.
+    assert sum(map(len, texts)) > 100_000 and len(got) > 1
+
+
 def test_languages_of_held_out_documents(spark):
     documents = spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet"))
     got = predicted_languages(documents).join(documents.select("doc_id", "lang", "text"), "doc_id").toPandas()
